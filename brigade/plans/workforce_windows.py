@@ -289,7 +289,9 @@ SELECT employee_id, salary, department_name,
     {round_ratio("salary", "total", 6, "DECIMAL(12,6)")} AS share FROM x"""
 
 
-SALARY_ORDER = [F.col("salary").desc_nulls_first(), F.col("employee_id").asc()]
+def salary_order() -> list:
+    """Salary descending with NULL above every number, ties by the smaller employee id."""
+    return [F.col("salary").desc_nulls_first(), F.col("employee_id").asc()]
 
 
 def hr_top_earners(
@@ -297,7 +299,7 @@ def hr_top_earners(
 ) -> DataFrame:
     """The best-paid ``fraction`` of all employees: the first floor(fraction x N) by salary."""
     e = open_source(spark, source).table("employees")
-    numbered, total = global_row_number(e, SALARY_ORDER, name="_rn")
+    numbered, total = global_row_number(e, salary_order(), name="_rn")
     keep = int((Decimal(fraction) * total).to_integral_value(rounding=ROUND_FLOOR))
     return numbered.where(F.col("_rn") <= keep).select(
         "employee_id",
@@ -347,7 +349,7 @@ def hr_salary_bands(spark: SparkSession, source, bands: int = 3) -> DataFrame:
                                       "department_id")
     d = src.table("departments").select("department_id", "department_name")
     joined = e.join(d, "department_id")
-    numbered, total = global_row_number(joined, SALARY_ORDER, name="_rn")
+    numbered, total = global_row_number(joined, salary_order(), name="_rn")
     ranked = dense_rank_by_value(numbered, "salary", descending=True, nulls_first=True,
                                  name="salary_rank")
     return ranked.select(
