@@ -1,10 +1,12 @@
 """Trees stored as adjacency lists (each row names its parent; a root's parent is NULL).
 
 A tree is walked one level at a time: the current frontier is joined to the rows whose parent
-it holds. Small frontiers near the roots are broadcast by Spark at run time; large ones go
-through a shuffle join whose skewed keys (a manager with a huge team) adaptive execution
-splits. Every level is checkpointed, so lineage stays one level deep and a lost executor
-recomputes at most one step. Depth is not capped: the walk ends when a level is empty.
+it holds. Each level is counted as it is materialized, so the next join knows the frontier's
+exact size: a frontier of at most ``broadcast_rows`` rows is broadcast and the child rows
+stream past it where they lie, with no shuffle; a larger one goes through a shuffle join,
+whose skewed keys (a manager with a huge team) adaptive execution splits. Every level is
+checkpointed, so lineage stays one level deep and a lost executor recomputes at most one
+step. Depth is not capped: the walk ends when a level is empty.
 
 With unique node ids every node has one parent row, so a walk from the roots reaches each
 node at most once and can never enter a cycle. Cycles and nodes below a missing parent are
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +25,10 @@ from pyspark.sql import types as T
 from brigade.sources.storage import checkpoint_dir
 
 
+# Largest frontier (in rows) sent whole to every task instead of shuffling the child rows.
+BROADCAST_ROWS = 500_000
+
+
 class HierarchyTooDeep(RuntimeError):
     """Raised when a walk exceeds the depth a caller allows (only repeated ids can loop)."""
 
@@ -34,6 +41,7 @@ def walk_down(
     carry: Sequence[str] = (),
     with_path: bool = False,
     max_depth: int | None = None,
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Every node reachable downward from ``starts``, with its level and start node.
 
@@ -43,19 +51,20 @@ def walk_down(
     column ``c`` in ``carry`` (the parent's value, NULL at level 0) and, with ``with_path``,
     ``path``: the node ids from the start down to the node.
     """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(nodes.sparkSession)
     types = dict(nodes.dtypes)
     node_type = types[node]
     cols = nodes.columns
-    frontier = starts.select(
-        *cols,
-        F.lit(0).cast(T.IntegerType()).alias("level"),
-        F.col(node).alias("root_id"),
-        *[F.lit(None).cast(types[c]).alias(f"parent_{c}") for c in carry],
-        *([F.array(F.col(node)).alias("path")] if with_path else []),
-    ).checkpoint(eager=True)
-    children = nodes.where(F.col(parent).isNotNull()).checkpoint(eager=True)
+    frontier, size = _materialize(
+        starts.select(
+            *cols,
+            F.lit(0).cast(T.IntegerType()).alias("level"),
+            F.col(node).alias("root_id"),
+            *[F.lit(None).cast(types[c]).alias(f"parent_{c}") for c in carry],
+            *([F.array(F.col(node)).alias("path")] if with_path else []),
+        )
+    )
+    children = nodes.where(F.col(parent).isNotNull())
     levels = [frontier]
     depth = 0
     while True:
@@ -68,19 +77,23 @@ def walk_down(
             *[F.col(c).alias(f"_carry_{c}") for c in carry],
             *([F.col("path").alias("_path")] if with_path else []),
         )
+        if size <= broadcast_rows:
+            step = F.broadcast(step)
         joined = children.join(step, children[parent] == step["_up"], "inner")
-        nxt = joined.select(
-            *[children[c] for c in cols],
-            F.lit(depth).cast(T.IntegerType()).alias("level"),
-            F.col("root_id").cast(node_type),
-            *[F.col(f"_carry_{c}").alias(f"parent_{c}") for c in carry],
-            *(
-                [F.concat(F.col("_path"), F.array(children[node])).alias("path")]
-                if with_path
-                else []
-            ),
-        ).checkpoint(eager=True)
-        if nxt.isEmpty():
+        nxt, size = _materialize(
+            joined.select(
+                *[children[c] for c in cols],
+                F.lit(depth).cast(T.IntegerType()).alias("level"),
+                F.col("root_id").cast(node_type),
+                *[F.col(f"_carry_{c}").alias(f"parent_{c}") for c in carry],
+                *(
+                    [F.concat(F.col("_path"), F.array(children[node])).alias("path")]
+                    if with_path
+                    else []
+                ),
+            )
+        )
+        if size == 0:
             break
         levels.append(nxt)
         frontier = nxt
@@ -90,6 +103,18 @@ def walk_down(
     return out
 
 
+def _materialize(df: DataFrame) -> tuple[DataFrame, int]:
+    """Compute a level once, checkpoint it (cutting lineage) and return it with its size."""
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    size = cached.count()
+    if size == 0:
+        cached.unpersist()
+        return cached, 0
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved, size
+
+
 def walk_forest(
     nodes: DataFrame,
     node: str,
@@ -97,10 +122,11 @@ def walk_forest(
     carry: Sequence[str] = (),
     with_path: bool = False,
     max_depth: int | None = None,
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """:func:`walk_down` from every root (a row whose parent is NULL)."""
     roots = nodes.where(F.col(parent).isNull())
-    return walk_down(nodes, roots, node, parent, carry, with_path, max_depth)
+    return walk_down(nodes, roots, node, parent, carry, with_path, max_depth, broadcast_rows)
 
 
 def unreachable_nodes(nodes: DataFrame, node: str, parent: str, reachable: DataFrame) -> DataFrame:

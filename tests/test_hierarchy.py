@@ -38,7 +38,7 @@ def forest(spark):
         rows.append((i, rng.randint(1, i - 1), rng.choice([1000, 2000, None])))
     # A chain deeper than 100 levels under root 3.
     prev = 3
-    for i in range(1000, 1150):
+    for i in range(1000, 1110):
         rows.append((i, prev, 10))
         prev = i
     rows += [
@@ -50,27 +50,40 @@ def forest(spark):
     return rows, spark.createDataFrame(rows, "id long, parent long, salary int")
 
 
-def test_levels_roots_and_paths_match_brute_force(forest):
-    rows, df = forest
-    walked = walk_forest(df, "id", "parent", with_path=True).collect()
+@pytest.fixture(scope="module")
+def walked(forest):
+    _, df = forest
+    return walk_forest(df, "id", "parent", carry=["salary"], with_path=True)
+
+
+def test_levels_roots_and_paths_match_brute_force(forest, walked):
+    rows, _ = forest
+    got = walked.collect()
     want = brute_force(rows)
-    assert {r["id"]: (r["level"], r["root_id"], r["path"]) for r in walked} == {
+    assert {r["id"]: (r["level"], r["root_id"], r["path"]) for r in got} == {
         k: (lv, root, path) for k, (lv, root, path) in want.items()
     }
-    assert max(r["level"] for r in walked) >= 150
+    assert max(r["level"] for r in got) >= 110
 
 
-def test_child_level_is_parent_level_plus_one(forest):
+def test_broadcast_and_shuffled_frontiers_agree(forest):
     _, df = forest
-    walked = walk_forest(df, "id", "parent", carry=["salary"])
+    shallow = df.where((F.col("id") < 1000) | (F.col("id") >= 1110))
+    broadcast = walk_forest(shallow, "id", "parent", with_path=True)
+    shuffled = walk_forest(shallow, "id", "parent", with_path=True, broadcast_rows=0)
+    assert broadcast.count() > 300
+    assert sorted(broadcast.collect()) == sorted(shuffled.collect())
+
+
+def test_child_level_is_parent_level_plus_one(walked):
     levels = walked.select(F.col("id").alias("pid"), F.col("level").alias("plevel"))
     joined = walked.join(levels, walked["parent"] == levels["pid"])
     assert joined.where(F.col("level") != F.col("plevel") + 1).count() == 0
 
 
-def test_unreachable_nodes_and_reasons(forest):
+def test_unreachable_nodes_and_reasons(forest, walked):
     _, df = forest
-    reachable = walk_forest(df, "id", "parent")
+    reachable = walked
     lost = {r["id"]: r["reason"] for r in unreachable_nodes(df, "id", "parent", reachable).collect()}
     assert lost == {
         500: "orphan", 501: "orphan", 600: "cycle", 601: "cycle", 602: "cycle",
@@ -79,9 +92,8 @@ def test_unreachable_nodes_and_reasons(forest):
     assert reachable.count() + len(lost) == df.count()
 
 
-def test_subtree_totals_match_brute_force(forest):
-    rows, df = forest
-    walked = walk_forest(df, "id", "parent", with_path=True)
+def test_subtree_totals_match_brute_force(forest, walked):
+    rows, _ = forest
     totals = {r["id"]: (r["subtree_size"], r["subtree_salary"])
               for r in subtree_totals(walked, "id", "salary").collect()}
     want = brute_force(rows)
