@@ -97,18 +97,40 @@ def dense_rank_by_value(
     descending: bool = True,
     nulls_first: bool = True,
     name: str = "dense_rank",
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Attach the dense rank of ``value`` (equal values share a rank, no gaps).
 
-    The distinct values are numbered with :func:`global_row_number` and joined back on a
-    NULL-safe match; the distinct-value table has one row per value, so the join is many to
-    one and Spark may broadcast it when its measured size is small.
+    With ``partition_by`` the rank restarts in every group. The distinct (group, value) pairs
+    are numbered with :func:`global_row_number` in group order, each group's first number is
+    subtracted, and the ranks are joined back on a NULL-safe match. The pair table has one
+    row per value, so the join is many to one; Spark broadcasts it when its measured size is
+    small and splits skewed partitions otherwise. No group is ever sorted in a single task.
     """
-    values = df.select(F.col(value).alias("_value")).distinct()
-    ranked, _ = global_row_number(
-        values, [value_sort("_value", descending, nulls_first)], name=name
-    )
-    return df.join(ranked, df[value].eqNullSafe(ranked["_value"]), "left").drop("_value")
+    keys = list(partition_by)
+    pairs = df.select(*keys, F.col(value).alias("_value")).distinct()
+    order = [F.col(k).asc_nulls_first() for k in keys] + [
+        value_sort("_value", descending, nulls_first)
+    ]
+    numbered, _ = global_row_number(pairs, order, name="_pos")
+    if keys:
+        firsts = numbered.groupBy(*keys).agg(F.min("_pos").alias("_first")).select(
+            *[F.col(k).alias(f"_f_{k}") for k in keys], "_first"
+        )
+        same_group = None
+        for k in keys:
+            c = numbered[k].eqNullSafe(firsts[f"_f_{k}"])
+            same_group = c if same_group is None else same_group & c
+        numbered = numbered.join(firsts, same_group).select(
+            *keys, "_value", (F.col("_pos") - F.col("_first") + 1).alias(name)
+        )
+    else:
+        numbered = numbered.withColumnRenamed("_pos", name)
+    ranked = numbered.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_value", name)
+    cond = df[value].eqNullSafe(ranked["_value"])
+    for k in keys:
+        cond = cond & df[k].eqNullSafe(ranked[f"_k_{k}"])
+    return df.join(ranked, cond, "left").drop("_value", *[f"_k_{k}" for k in keys])
 
 
 def count_at_least(df: DataFrame, value: str, name: str = "running_count") -> DataFrame:

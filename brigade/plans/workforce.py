@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from brigade.functions.numbers import as_wide, mean_rounded, rounded_ratio
 from brigade.functions.text import full_name
+from brigade.operators.ranking import dense_rank_by_value
 from brigade.plans.sqltext import full_name as sql_name
 from brigade.plans.sqltext import round_ratio
 from brigade.sources.catalog import TableSource, open_source
@@ -525,8 +526,6 @@ SALARY_OUTSIDE_JOB_RANGE_SQL = """SELECT e.employee_id, e.job_id, e.salary, j.mi
 
 def hr_department_rankings(spark: SparkSession, source) -> DataFrame:
     """Departments ranked by payroll within their region (dense, NULL totals last)."""
-    from pyspark.sql import Window
-
     src = _src(spark, source)
     places = department_places(src)
     pay = department_payroll(src.table("employees"))
@@ -537,10 +536,11 @@ def hr_department_rankings(spark: SparkSession, source) -> DataFrame:
         F.coalesce(F.col("headcount"), F.lit(0)).alias("headcount"),
         "total_salary",
     )
-    # One row per department, ranked within a region: the window holds one region's
-    # departments, which are bounded by the departments table, not by the employees.
-    w = Window.partitionBy("region_name").orderBy(F.col("total_salary").desc_nulls_last())
-    return rows.withColumn("payroll_rank", F.dense_rank().over(w).cast(T.LongType()))
+    ranked = dense_rank_by_value(
+        rows, "total_salary", descending=True, nulls_first=False, name="payroll_rank",
+        partition_by=["region_name"],
+    )
+    return ranked.withColumn("payroll_rank", F.col("payroll_rank").cast(T.LongType()))
 
 
 DEPARTMENT_RANKINGS_SQL = """WITH pay AS (

@@ -68,3 +68,19 @@ def test_empty_input(spark):
     empty = spark.createDataFrame([], "id long, v int")
     ours, n = global_row_number(empty, order())
     assert n == 0 and ours.count() == 0
+
+
+def test_grouped_dense_rank_matches_native(spark, salaries):
+    grouped = salaries.withColumn(
+        "g", F.when(F.col("id") % 5 == 0, F.lit(None)).otherwise(F.col("id") % 3)
+    )
+    ours = dense_rank_by_value(
+        grouped, "v", descending=True, nulls_first=False, name="r", partition_by=["g"]
+    ).select("id", "r")
+    native = grouped.select(
+        "id",
+        F.dense_rank()
+        .over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last()))
+        .alias("r"),
+    )
+    assert sorted(ours.collect()) == sorted(native.collect())
