@@ -43,6 +43,7 @@ class TableSource:
         self.spark = spark
         self.path = path.rstrip("/") if path else None
         self.frames = dict(frames or {})
+        self._typed: dict[str, DataFrame] = {}
 
     @classmethod
     def from_path(cls, spark: SparkSession, path: str) -> "TableSource":
@@ -61,10 +62,16 @@ class TableSource:
         return self.spark.read.parquet(f"{self.path}/{name}.parquet")
 
     def table(self, name: str) -> DataFrame:
-        """The table with its declared column types (undeclared tables come back as stored)."""
-        df = self.raw(name)
-        schema = SCHEMAS.get(name)
-        return conform(df, schema) if schema is not None else df
+        """The table with its declared column types (undeclared tables come back as stored).
+
+        A source resolves each table once, so a report that reads a table several times
+        lists its files and reads its schema once.
+        """
+        if name not in self._typed:
+            df = self.raw(name)
+            schema = SCHEMAS.get(name)
+            self._typed[name] = conform(df, schema) if schema is not None else df
+        return self._typed[name]
 
     def with_table(self, name: str, df: DataFrame) -> "TableSource":
         """A source that answers ``name`` with ``df`` and everything else as before."""
