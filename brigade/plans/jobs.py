@@ -9,6 +9,7 @@ replaces what it wrote before. Each job returns what it wrote, read back from st
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -289,19 +290,31 @@ def dl_order_facts(spark: SparkSession, source, output: str | None = None) -> Da
 
 
 def _write_reports(
-    spark: SparkSession, src: TableSource, reports: Mapping[str, tuple], out: str
+    spark: SparkSession, src: TableSource, reports: Mapping[str, tuple], out: str,
+    parallel: int = 4,
 ) -> DataFrame:
-    rows = []
-    for name, (report, _) in reports.items():
+    """Write each report to ``out/reports/<name>`` and a manifest of their row counts.
+
+    Reports are independent, so up to ``parallel`` of them are submitted at once; Spark
+    schedules their jobs side by side. Any failing report fails the run.
+    """
+
+    def write_one(name: str) -> tuple[str, int]:
+        report = reports[name][0]
         path = f"{out}/reports/{name}"
         write_table(report(spark, src), path)
-        rows.append((name, read_table(spark, path).count()))
+        return name, read_table(spark, path).count()
+
+    with ThreadPoolExecutor(max_workers=max(parallel, 1)) as pool:
+        rows = list(pool.map(write_one, list(reports)))
     manifest = spark.createDataFrame(rows, "report string, rows bigint")
     write_table(manifest.coalesce(1), f"{out}/manifest")
     return read_table(spark, f"{out}/manifest")
 
 
-def hr_lab_run(spark: SparkSession, source, output: str | None = None) -> DataFrame:
+def hr_lab_run(
+    spark: SparkSession, source, output: str | None = None, parallel: int = 4
+) -> DataFrame:
     """Load and check the workforce tables, then write every workforce report.
 
     Returns a manifest: one row per report with the number of rows it wrote.
@@ -309,10 +322,12 @@ def hr_lab_run(spark: SparkSession, source, output: str | None = None) -> DataFr
     out = _out(spark, "hr_lab_run", source, output)
     hr_load(spark, source, f"{out}/tables")
     loaded = TableSource.from_path(spark, f"{out}/tables")
-    return _write_reports(spark, loaded, catalog.WORKFORCE_RUN, out)
+    return _write_reports(spark, loaded, catalog.WORKFORCE_RUN, out, parallel)
 
 
-def dl_case_study_run(spark: SparkSession, source, output: str | None = None) -> DataFrame:
+def dl_case_study_run(
+    spark: SparkSession, source, output: str | None = None, parallel: int = 4
+) -> DataFrame:
     """Load the delivery tables, clean orders once into a snapshot, then write every report.
 
     The cleaned snapshot is written before any report runs, and every report reads it.
@@ -321,7 +336,9 @@ def dl_case_study_run(spark: SparkSession, source, output: str | None = None) ->
     dl_load(spark, source, f"{out}/tables")
     loaded = TableSource.from_path(spark, f"{out}/tables")
     clean = write_clean_orders(spark, loaded.table("runner_orders"), f"{out}/{CLEAN_TABLE}")
-    return _write_reports(spark, loaded.with_table(CLEAN_TABLE, clean), catalog.DELIVERY_RUN, out)
+    return _write_reports(
+        spark, loaded.with_table(CLEAN_TABLE, clean), catalog.DELIVERY_RUN, out, parallel
+    )
 
 
 def _manifest_sql(reports: Mapping[str, tuple]) -> str:
