@@ -85,6 +85,7 @@ WORKFORCE_EXTRA: dict[str, tuple[Report, str | None]] = {
     "geo_country_codes_union": (checks.geo_country_codes_union, checks.COUNTRY_CODES_UNION_SQL),
     "check_not_null": (checks.check_not_null, checks.NOT_NULL_SQL),
     "check_primary_key": (checks.check_primary_key, checks.PRIMARY_KEY_SQL),
+    "hr_salary_percentiles": (workforce.hr_salary_percentiles, None),
 }
 
 # The delivery case study's first questions: orders, runners and customers.
@@ -134,6 +135,7 @@ DELIVERY_EXTRA: dict[str, tuple[Report, str | None]] = {
     "check_length": (checks.check_length, checks.LENGTH_SQL),
     "dl_order_count_approx": (delivery.dl_order_count_approx, None),
     "dl_weekday_volume_approx": (delivery.dl_weekday_volume_approx, None),
+    "dl_runner_wait_distribution": (delivery.dl_runner_wait_distribution, None),
 }
 
 WORKFORCE_RUN = {**WORKFORCE_AGGREGATES, **WORKFORCE_WINDOWS, **WORKFORCE_STRUCTURE}

@@ -767,3 +767,30 @@ SELECT r.runner_id, coalesce(agg.orders, 0) AS orders, coalesce(agg.delivered, 0
     agg.total_km, wt.mean_wait_minutes, agg.mean_speed
 FROM runners r LEFT JOIN agg ON r.runner_id = agg.runner_id
 LEFT JOIN wt ON r.runner_id = wt.runner_id""")
+
+
+WAIT_QUANTILES = (0.5, 0.9)
+
+
+def dl_runner_wait_distribution(
+    spark: SparkSession, source, quantiles: Sequence[float] = WAIT_QUANTILES,
+    accuracy: int = 10000,
+) -> DataFrame:
+    """Per runner: picked-up orders and the median and 90th percentile of the pickup wait.
+
+    Waits are in minutes, each picked-up order counted once as in the mean-wait reports; the
+    percentiles come from a mergeable quantile sketch, so a runner with a third of all orders
+    is summarised map-side.
+    """
+    waits = _picked_up_waits(open_source(spark, source)).withColumn(
+        "_minutes", F.col("_wait_us").cast(T.DoubleType()) / MICROS_PER_MINUTE
+    )
+    per_runner = waits.groupBy("runner_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.percentile_approx("_minutes", list(quantiles), accuracy).alias("_q"),
+    )
+    return per_runner.select(
+        "runner_id",
+        "orders",
+        *[F.col("_q")[i].alias(f"p{round(q * 100)}_minutes") for i, q in enumerate(quantiles)],
+    )

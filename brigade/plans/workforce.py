@@ -552,3 +552,31 @@ DEPARTMENT_RANKINGS_SQL = """WITH pay AS (
     GROUP BY r.region_name, d.department_id, d.department_name)
 SELECT *, CAST(DENSE_RANK() OVER (PARTITION BY region_name ORDER BY total_salary DESC NULLS LAST)
     AS BIGINT) AS payroll_rank FROM pay"""
+
+
+SALARY_QUANTILES = (0.25, 0.5, 0.75, 0.9)
+
+
+def hr_salary_percentiles(
+    spark: SparkSession, source, quantiles: Sequence[float] = SALARY_QUANTILES,
+    accuracy: int = 10000,
+) -> DataFrame:
+    """Salary distribution per department: quartiles and the 90th percentile.
+
+    ``percentile_approx`` keeps a mergeable quantile sketch per group, so a department with a
+    third of all staff is summarised map-side like any other; a value's rank is off by at
+    most ``1 / accuracy`` of the group's size.
+    """
+    src = _src(spark, source)
+    e = src.table("employees").where(F.col("salary").isNotNull())
+    per_dept = e.groupBy("department_id").agg(
+        F.count(F.lit(1)).alias("salaries"),
+        F.percentile_approx("salary", list(quantiles), accuracy).alias("_q"),
+    )
+    d = src.table("departments").select("department_id", "department_name")
+    return per_dept.join(d, "department_id", "left").select(
+        "department_id",
+        "department_name",
+        "salaries",
+        *[F.col("_q")[i].alias(f"p{round(q * 100)}") for i, q in enumerate(quantiles)],
+    )

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from brigade.functions.cleaning import clean_runner_orders
 from brigade.plans import delivery
 from brigade.plans.catalog import REPORTS
 from oracle import assert_same, duckdb_over
@@ -86,3 +87,48 @@ def test_top_customer_is_empty_when_nothing_is_delivered(spark, sf001):
     src = src.with_table("runner_orders", cancelled)
     assert delivery.dl_top_customer(spark, src).count() == 0
     assert delivery.dl_revenue(spark, src).first()["revenue"] is None
+
+
+def _rank_ok(values, v, q, accuracy=10000):
+    """The returned value's rank brackets q * n within the sketch's error."""
+    n = len(values)
+    below = sum(1 for x in values if x < v)
+    at_most = sum(1 for x in values if x <= v)
+    slack = n / accuracy + 1
+    return v in values and below - slack <= q * n <= at_most + slack
+
+
+def test_salary_percentiles_against_sorted_salaries(spark, sf01):
+    from brigade.plans import workforce
+
+    e = spark.read.parquet(f"{sf01}/employees.parquet").where(F.col("salary").isNotNull())
+    groups: dict = {}
+    for r in e.select("department_id", "salary").collect():
+        groups.setdefault(r[0], []).append(r[1])
+    got = workforce.hr_salary_percentiles(spark, sf01).collect()
+    assert {r["department_id"] for r in got} == set(groups)
+    for r in got:
+        values = groups[r["department_id"]]
+        assert r["salaries"] == len(values)
+        for q in (0.25, 0.5, 0.75, 0.9):
+            assert _rank_ok(values, r[f"p{round(q * 100)}"], q), (r, q)
+
+
+def test_wait_percentiles_against_sorted_waits(spark, sf01):
+    items = spark.read.parquet(f"{sf01}/customer_orders.parquet")
+    orders = clean_runner_orders(spark.read.parquet(f"{sf01}/runner_orders.parquet"))
+    waits = (
+        items.select("order_id", "customer_id", "order_time").distinct()
+        .join(orders.where(F.col("pickup_time").isNotNull()), "order_id")
+        .select("runner_id", (F.timestamp_diff("MICROSECOND", F.col("order_time"),
+                                               F.col("pickup_time")) / 60_000_000).alias("w"))
+    )
+    groups: dict = {}
+    for r in waits.collect():
+        groups.setdefault(r[0], []).append(r[1])
+    got = delivery.dl_runner_wait_distribution(spark, sf01).collect()
+    assert {r["runner_id"] for r in got} == set(groups)
+    for r in got:
+        values = groups[r["runner_id"]]
+        assert r["orders"] == len(values)
+        assert _rank_ok(values, r["p50_minutes"], 0.5) and _rank_ok(values, r["p90_minutes"], 0.9)
