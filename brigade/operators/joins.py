@@ -1,0 +1,28 @@
+"""Joining per-group figures back onto detail rows.
+
+A report that puts a group's figure beside each row aggregates the detail rows to one row per
+group and joins the result back. When the figures are few, broadcasting them lets the detail
+rows stay where they are; planning cannot know that in advance, because an aggregate's size is
+estimated from its input. So the figures are materialized and counted first, and broadcast only
+when the exact count is within a limit; past it, the join shuffles as usual and adaptive
+execution splits any skewed key.
+"""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest per-group table (in rows) that is broadcast to every task.
+BROADCAST_ROWS = 1_000_000
+
+
+def small_side(df: DataFrame, limit_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast if it holds at most ``limit_rows`` rows.
+
+    The rows are kept (memory, spilling to disk) so the count and the join read them once; a
+    lost block is recomputed from the aggregate's lineage.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return F.broadcast(kept) if kept.count() <= limit_rows else kept

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brigade.functions.numbers import int_div
+from brigade.operators.joins import small_side
 from brigade.sources.storage import checkpoint_dir
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the partition id above these bits
@@ -126,7 +127,9 @@ def dense_rank_by_value(
         )
     else:
         numbered = numbered.withColumnRenamed("_pos", name)
-    ranked = numbered.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_value", name)
+    ranked = small_side(
+        numbered.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_value", name)
+    )
     cond = df[value].eqNullSafe(ranked["_value"])
     for k in keys:
         cond = cond & df[k].eqNullSafe(ranked[f"_k_{k}"])
@@ -144,7 +147,7 @@ def count_at_least(df: DataFrame, value: str, name: str = "running_count") -> Da
     per_value = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     numbered, _ = global_row_number(per_value, [F.col(value).desc()], name="_pos")
     cumulative = running_total(numbered, "_pos", "_n", name)
-    return df.join(cumulative.select(value, name), value, "left")
+    return df.join(small_side(cumulative.select(value, name)), value, "left")
 
 
 def running_total(df: DataFrame, position: str, amount: str, name: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from brigade.functions.numbers import as_wide, mean_rounded, rounded_ratio
 from brigade.functions.text import full_name
+from brigade.operators.joins import small_side
 from brigade.operators.ranking import dense_rank_by_value
 from brigade.plans.sqltext import full_name as sql_name
 from brigade.plans.sqltext import round_ratio
@@ -401,7 +402,7 @@ def _team_means(e: DataFrame) -> DataFrame:
 
 def _above_team_mean(e: DataFrame, chosen: DataFrame) -> DataFrame:
     """Reports of the chosen managers paid strictly above their team's mean."""
-    means = _team_means(e).join(chosen, "manager_id", "left_semi")
+    means = small_side(_team_means(e).join(chosen, "manager_id", "left_semi"))
     return (
         e.join(means, "manager_id")
         .where(F.col("salary") > F.col("avg_salary"))

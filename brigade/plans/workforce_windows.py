@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from brigade.functions.numbers import as_wide, int_div, mean_rounded, rounded_ratio
 from brigade.functions.text import full_name
+from brigade.operators.joins import small_side
 from brigade.operators.ranking import (
     count_at_least,
     dense_rank_by_value,
@@ -62,7 +63,7 @@ def hr_job_context(spark: SparkSession, source) -> DataFrame:
     )
     rows = e.select("employee_id", "job_id").join(j, "job_id")
     return (
-        rows.join(per_title, "job_title")
+        rows.join(small_side(per_title), "job_title")
         .select("employee_id", "job_title", F.col("headcount").cast(T.LongType()), "avg_salary")
         .orderBy("job_title", "employee_id")
     )
@@ -237,8 +238,8 @@ def hr_peer_counts(spark: SparkSession, source) -> DataFrame:
     same_job = joined.groupBy("department_id", "job_id").agg(F.count(F.lit(1)).alias("same_job"))
     same_dept = joined.groupBy("department_id").agg(F.count(F.lit(1)).alias("same_department"))
     return (
-        joined.join(same_job, ["department_id", "job_id"])
-        .join(same_dept, "department_id")
+        joined.join(small_side(same_job), ["department_id", "job_id"])
+        .join(small_side(same_dept), "department_id")
         .select("employee_id", "job_title", "department_name", "same_job", "same_department")
     )
 
@@ -256,7 +257,7 @@ def _department_totals(src) -> DataFrame:
     d = src.table("departments").select("department_id", "department_name")
     joined = e.join(d, "department_id")
     totals = joined.groupBy("department_id").agg(F.sum("salary").alias("_total"))
-    return joined.join(totals, "department_id")
+    return joined.join(small_side(totals), "department_id")
 
 
 def hr_salary_share(spark: SparkSession, source) -> DataFrame:
