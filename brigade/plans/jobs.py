@@ -351,3 +351,47 @@ def _manifest_sql(reports: Mapping[str, tuple]) -> str:
 
 LAB_RUN_SQL = _manifest_sql(catalog.WORKFORCE_RUN)
 CASE_STUDY_RUN_SQL = _manifest_sql(catalog.DELIVERY_RUN)
+
+
+def _load_sql(schemas: tuple[TableSchema, ...]) -> str:
+    """The load manifest over the raw tables, written out from the declared schemas."""
+    parts = []
+    for s in schemas:
+        if s.key is None:
+            keys = "CAST(NULL AS BIGINT)"
+        else:
+            keys = (
+                f"(SELECT CAST(coalesce(SUM(n), 0) AS BIGINT) FROM (SELECT {s.key}, COUNT(*) AS n"
+                f" FROM {s.name} GROUP BY {s.key}) WHERE {s.key} IS NULL OR n > 1)"
+            )
+        orphans = " OR ".join(
+            f"({fk.column} IS NOT NULL AND {fk.column} NOT IN (SELECT {fk.parent_column} "
+            f"FROM {fk.parent} WHERE {fk.parent_column} IS NOT NULL))"
+            for fk in s.foreign_keys
+        ) or "false"
+        longs = " OR ".join(
+            f"coalesce(length(rtrim({c})) > {n}, false)" for c, n in sorted(s.limits.items())
+        ) or "false"
+        parts.append(
+            f"SELECT '{s.name}' AS table_name, CAST(COUNT(*) AS BIGINT) AS rows, {keys} AS "
+            f"key_violations, CAST(COUNT(CASE WHEN {orphans} THEN 1 END) AS BIGINT) AS "
+            f"orphan_rows, CAST(COUNT(CASE WHEN {longs} THEN 1 END) AS BIGINT) AS "
+            f"length_violations FROM {s.name}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+WORKFORCE_LOAD_SQL = _load_sql(WORKFORCE_TABLES)
+DELIVERY_LOAD_SQL = _load_sql(DELIVERY_TABLES)
+
+ORDER_FACTS_SQL = f"""WITH {CLEAN_ORDERS_CTE},
+i AS (SELECT order_id, COUNT(*) AS items, MIN(customer_id) AS customer_id,
+    MIN(order_time) AS order_time, SUM(CASE WHEN pizza_id = 1 THEN 12 ELSE 10 END) AS value
+    FROM customer_orders GROUP BY order_id)
+SELECT o.order_id, o.runner_id, i.customer_id, i.order_time,
+    CAST(coalesce(i.items, 0) AS BIGINT) AS items, o.cancellation IS NULL AS delivered,
+    o.pickup_time, CAST(epoch(o.pickup_time) - epoch(i.order_time) AS BIGINT) AS wait_seconds,
+    o.distance, o.duration,
+    CAST(CASE WHEN o.cancellation IS NULL THEN coalesce(i.value, 0) ELSE 0 END AS BIGINT)
+        AS revenue
+FROM clean_orders o LEFT JOIN i ON o.order_id = i.order_id"""

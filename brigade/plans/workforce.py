@@ -28,9 +28,6 @@ from brigade.plans.sqltext import full_name as sql_name
 from brigade.plans.sqltext import round_ratio
 from brigade.sources.catalog import TableSource, open_source
 
-Source = "str | TableSource"
-
-
 def _src(spark: SparkSession, source) -> TableSource:
     return open_source(spark, source)
 

@@ -37,12 +37,6 @@ from brigade.sources.catalog import open_source
 DEC2 = T.DecimalType(16, 2)
 
 
-def _employees_with_titles(src) -> DataFrame:
-    e = src.table("employees")
-    j = src.table("jobs").select("job_id", "job_title")
-    return e.join(j, "job_id")
-
-
 def hr_job_context(spark: SparkSession, source) -> DataFrame:
     """Beside each employee, headcount and mean salary of everyone with the same job title."""
     src = open_source(spark, source)
@@ -91,7 +85,7 @@ PAYROLL_CONTEXT_SQL = """SELECT employee_id, first_name, last_name, salary,
     CAST(SUM(salary) OVER () AS BIGINT) AS total_salary FROM employees"""
 
 
-def _deviation(rows: DataFrame, total, count) -> F.Column:
+def _deviation(total, count) -> F.Column:
     """salary - total/count, computed exactly and rounded once to two places."""
     return rounded_ratio(
         as_wide(F.col("salary")) * count - total, count, 2
@@ -110,7 +104,7 @@ def hr_company_deviation(spark: SparkSession, source) -> DataFrame:
         "last_name",
         "salary",
         mean_rounded(total, count, 2).cast(DEC2).alias("avg_salary"),
-        _deviation(e, total, count).alias("deviation"),
+        _deviation(total, count).alias("deviation"),
     )
 
 
@@ -133,7 +127,7 @@ def hr_department_deviation(
     count = stats.select("n").scalar()
     return kept.select(
         "employee_id", "first_name", "last_name", "salary",
-        _deviation(kept, total, count).alias("deviation"),
+        _deviation(total, count).alias("deviation"),
     )
 
 

@@ -10,7 +10,6 @@ none is one chosen under the warehouse, never a machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
-import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,10 +58,3 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
-
-
-def write_json_marker(spark: SparkSession, path: str, payload: dict) -> None:
-    """Record a small JSON document (for example declared column limits) next to a table."""
-    spark.createDataFrame([(json.dumps(payload, sort_keys=True),)], "value string").coalesce(
-        1
-    ).write.mode("overwrite").text(path)

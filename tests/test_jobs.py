@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from brigade.plans import jobs
 from brigade.sources.catalog import TableSource
+from brigade.sources.schemas import CLEAN_RUNNER_ORDERS
 from oracle import assert_same, duckdb_over
 
 
@@ -19,6 +20,12 @@ def fresh() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
+def test_load_manifests_match_sql(spark, odd_dir):
+    con = duckdb_over(odd_dir)
+    assert_same(jobs.hr_load(spark, odd_dir, fresh()), con, jobs.WORKFORCE_LOAD_SQL, "hr_load")
+    assert_same(jobs.dl_load(spark, odd_dir, fresh()), con, jobs.DELIVERY_LOAD_SQL, "dl_load")
+
+
 def test_workforce_load_writes_typed_tables_and_reports_violations(spark, sf001):
     out = fresh()
     first = {r["table_name"]: r for r in jobs.hr_load(spark, sf001, out).collect()}
@@ -48,6 +55,9 @@ def test_clean_snapshot_matches_sql_and_is_idempotent(spark, sf001, con001):
     out = fresh()
     clean = jobs.dl_clean(spark, sf001, out)
     assert_same(clean, con001, jobs.CLEAN_SQL, "dl_clean")
+    assert [(f.name, f.dataType) for f in clean.schema] == [
+        (f.name, f.dataType) for f in CLEAN_RUNNER_ORDERS
+    ]
     src = TableSource.from_frames(spark, {"runner_orders": clean})
     again = jobs.dl_clean(spark, src, fresh())
     assert sorted(again.collect()) == sorted(clean.collect())
@@ -106,6 +116,7 @@ def test_fact_tables(spark, sf001, con001):
     facts = jobs.hr_employee_facts(spark, sf001, fresh())
     assert_same(facts, con001, jobs.EMPLOYEE_FACTS_SQL, "employee facts")
     orders = jobs.dl_order_facts(spark, sf001, fresh())
+    assert_same(orders, con001, jobs.ORDER_FACTS_SQL, "order facts")
     raw = spark.read.parquet(f"{sf001}/runner_orders.parquet")
     assert orders.count() == raw.count()
     not_delivered = orders.where(~F.col("delivered"))
