@@ -11,6 +11,39 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from brigade.sources.catalog import conform
+from brigade.sources.schemas import TableSchema
+
+
+def insert_rows(table: DataFrame, rows: DataFrame, schema: TableSchema) -> DataFrame:
+    """``INSERT INTO table (cols) VALUES ...``: append rows matched by column name.
+
+    Columns the new rows lack become NULL and values are converted to the declared types as an
+    insert converts them (see :func:`brigade.sources.catalog.coerce`); repeated rows stay
+    separate rows.
+    """
+    return conform(table, schema).unionByName(conform(rows, schema))
+
+
+def alter_column(
+    df: DataFrame,
+    schema: TableSchema,
+    column: str,
+    dtype: T.DataType | None = None,
+    limit: int | None = None,
+) -> tuple[DataFrame, TableSchema]:
+    """``ALTER TABLE ... ALTER COLUMN ... TYPE``: a new type and/or a new declared text limit.
+
+    Returns the converted rows and the table's new declaration.
+    """
+    columns = tuple((c, dtype if c == column and dtype is not None else t) for c, t in
+                    schema.columns)
+    changed = TableSchema(schema.name, columns, schema.key, schema.limits, schema.foreign_keys)
+    if limit is not None:
+        changed = changed.with_limit(column, limit)
+    return conform(df, changed), changed
 
 
 def update_where(df: DataFrame, assignments: Mapping[str, Column], predicate: Column) -> DataFrame:

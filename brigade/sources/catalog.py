@@ -13,12 +13,31 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from brigade.sources.schemas import SCHEMAS, TableSchema
 
 
+_FRACTIONAL = ("float", "double", "decimal")
+
+
+def coerce(column: str, stored: str, dtype: T.DataType):
+    """A column converted to a declared type the way a SQL insert converts it.
+
+    Fractional values stored into an integer column are rounded (halves away from zero) rather
+    than truncated; text is cast under the session's ANSI rules, so unreadable text fails.
+    """
+    c = F.col(column)
+    if isinstance(dtype, T.IntegralType) and stored.startswith(_FRACTIONAL):
+        c = F.round(c.cast(T.DecimalType(38, 10)), 0)
+    return c.cast(dtype).alias(column)
+
+
 def conform(df: DataFrame, schema: TableSchema) -> DataFrame:
-    """Select the declared columns in declared order, casting only those typed differently."""
+    """Select the declared columns in declared order, converting only those typed differently.
+
+    Missing columns come back as typed NULLs.
+    """
     stored = dict(df.dtypes)
     cols = []
     for name, dtype in schema.columns:
@@ -27,7 +46,7 @@ def conform(df: DataFrame, schema: TableSchema) -> DataFrame:
         elif stored[name] == dtype.simpleString():
             cols.append(F.col(name))
         else:
-            cols.append(F.col(name).cast(dtype).alias(name))
+            cols.append(coerce(name, stored[name], dtype))
     return df.select(*cols)
 
 
