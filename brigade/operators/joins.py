@@ -21,8 +21,12 @@ BROADCAST_ROWS = 1_000_000
 def small_side(df: DataFrame, limit_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast if it holds at most ``limit_rows`` rows.
 
-    The rows are kept (memory, spilling to disk) so the count and the join read them once; a
-    lost block is recomputed from the aggregate's lineage.
+    A small table is kept (memory, spilling to disk) so the count and the join read it once; a
+    lost block is recomputed from the aggregate's lineage. A larger one is released again and
+    joined as an ordinary shuffle input, so no large table stays cached.
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return F.broadcast(kept) if kept.count() <= limit_rows else kept
+    if kept.count() <= limit_rows:
+        return F.broadcast(kept)
+    kept.unpersist()
+    return df

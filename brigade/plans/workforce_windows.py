@@ -293,7 +293,9 @@ def hr_top_earners(
     spark: SparkSession, source, fraction: Decimal = Decimal("0.2"), sep: str = ""
 ) -> DataFrame:
     """The best-paid ``fraction`` of all employees: the first floor(fraction x N) by salary."""
-    e = open_source(spark, source).table("employees")
+    e = open_source(spark, source).table("employees").select(
+        "employee_id", "first_name", "last_name", "salary"
+    )
     numbered, total = global_row_number(e, salary_order(), name="_rn")
     keep = int((Decimal(fraction) * total).to_integral_value(rounding=ROUND_FLOOR))
     return numbered.where(F.col("_rn") <= keep).select(

@@ -37,3 +37,16 @@ def test_filters_reach_the_scan(spark, sf001):
 def test_scans_read_only_needed_columns(spark, sf001):
     text = plan_text(REPORTS["hr_payroll"][0](spark, sf001))
     assert "ReadSchema: struct<salary:int>" in text
+
+
+def test_small_side_broadcasts_within_its_limit_only(spark):
+    from pyspark.sql import functions as F
+
+    from brigade.operators.joins import small_side
+
+    df = spark.range(1000).withColumn("k", F.col("id") % 10)
+    figures = df.groupBy("k").count()
+    within = df.join(small_side(figures, 100), "k")
+    beyond = df.join(small_side(figures, 5), "k")
+    assert "BroadcastExchange" in plan_text(within)
+    assert sorted(within.collect()) == sorted(beyond.collect())
