@@ -28,10 +28,8 @@ def test_no_full_table_funnel(spark, sf001, name):
 
 def test_filters_reach_the_scan(spark, sf001):
     df = REPORTS["hr_hires_in_month"][0](spark, sf001)
-    text = plan_text(df)
-    assert "PushedFilters: [IsNotNull(city), Not(EqualTo(city,Port Averly))" in text or (
-        "EqualTo(city,Port Averly)" in text
-    )
+    pushed = [part for part in plan_text(df).split("PushedFilters: ")[1:]]
+    assert any("Port Averly" in part.split("]")[0] for part in pushed)
 
 
 def test_scans_read_only_needed_columns(spark, sf001):
