@@ -8,13 +8,15 @@ Two jobs read ``customer_orders`` with Structured Streaming and survive restarts
   row.
 * :func:`hourly_volume` keeps per-hour item and order counts. Distinct order counts cannot be
   kept as streaming state without holding every order id forever, so each micro-batch writes
-  its (hour, order) partial counts to its own folder — rewritten whole if the batch is
-  replayed — and then recomputes only the months the batch touched. Late items, however late,
+  its (hour, order) partial counts to its own folders under each month — rewritten whole if
+  the batch is replayed — and then reads back and recomputes only the months it touched, so
+  a batch's work does not grow with the stream's history. Late items, however late,
   land in their own hour; nothing is dropped by a watermark.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,6 +94,10 @@ ITEMS_STREAM_INGEST_SQL = """SELECT order_id, customer_id, pizza_id,
     order_time FROM customer_orders"""
 
 
+# Folder name Spark gives a NULL partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 def _hour_partials(batch: DataFrame) -> DataFrame:
     hour = F.date_trunc("hour", F.col("order_time")).cast("timestamp_ntz")
     return batch.groupBy(
@@ -115,20 +121,29 @@ def hourly_volume(
     counts_path = f"{output}/hourly"
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        partials = _hour_partials(batch)
-        partials.write.mode("overwrite").partitionBy("month").parquet(
-            f"{partial_root}/batch_id={batch_id}"
+        partials = _hour_partials(batch).withColumn("batch_id", F.lit(batch_id)).persist(
+            StorageLevel.MEMORY_AND_DISK
         )
-        written = spark.read.parquet(f"{partial_root}/batch_id={batch_id}")
-        touched = [r["month"] for r in written.select("month").distinct().collect()]
+        try:
+            # A replayed batch rewrites exactly its own (month, batch_id) folders.
+            (
+                partials.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("month", "batch_id")
+                .parquet(partial_root)
+            )
+            touched = [r["month"] for r in partials.select("month").distinct().collect()]
+        finally:
+            partials.unpersist()
         if not touched:
             return
-        every = spark.read.parquet(partial_root)
-        months = F.col("month").isin(*[m for m in touched if m is not None])
-        if None in touched:
-            months = months | F.col("month").isNull()
+        folders = [
+            f"{partial_root}/month={m.isoformat() if m is not None else NULL_PARTITION}"
+            for m in touched
+        ]
+        every = spark.read.option("basePath", partial_root).parquet(*folders)
         (
-            hour_counts(every.where(months))
+            hour_counts(every)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("month")
