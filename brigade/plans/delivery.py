@@ -93,9 +93,10 @@ def dl_order_count_approx(spark: SparkSession, source, rsd: float = 0.01) -> Dat
 
 
 def dl_runner_deliveries(spark: SparkSession, source) -> DataFrame:
-    """Delivered orders per runner, filtering after a left join as the lab query does.
+    """Delivered orders per runner, counted after a left join of runners to their orders.
 
-    A runner with no orders survives with 0; one whose every order is cancelled vanishes.
+    The cancellation filter applies after the join, so a runner with no orders survives with
+    0 while one whose every order is cancelled vanishes.
     """
     src = open_source(spark, source)
     per_runner = clean_orders(src).groupBy("runner_id").agg(
@@ -448,7 +449,7 @@ TOP_EXCLUSION_SQL = _most_used_sql("exclusions")
 
 
 def dl_ingredient_usage(spark: SparkSession, source) -> DataFrame:
-    """Use of each recipe topping over delivered items, as the lab query computes it.
+    """Use of each recipe topping: recipe uses plus extras minus exclusions.
 
     Recipe uses come from items of delivered orders; extras and exclusions from every item
     whose order is not cancelled (items of missing orders included); toppings never in a
@@ -597,8 +598,8 @@ def dl_revenue_with_extras(
 ) -> DataFrame:
     """Delivered revenue plus ``per_extra`` per extra topping.
 
-    As in the lab query, the extras sum is NULL when no delivered item has extras, and then
-    so is the revenue.
+    The extras sum is NULL when no delivered item has extras, and NULL propagates, so then
+    the revenue is NULL too.
     """
     items = delivered_items(open_source(spark, source))
     extras = lists.list_length(lists.parse_id_list(F.col("extras")))
