@@ -21,7 +21,7 @@ def test_no_python_in_report_plans(spark, sf001, name):
 @pytest.mark.parametrize("name", sorted(REPORTS))
 def test_no_full_table_funnel(spark, sf001, name):
     text = plan_text(REPORTS[name][0](spark, sf001))
-    assert "CartesianProduct" not in text
+    assert "CartesianProduct" not in text and "NestedLoopJoin" not in text
     if name not in SMALL_GLOBAL_STEPS:
         assert "SinglePartition" not in text or "Window" not in text, name
 
