@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -172,21 +172,48 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+MERGE_BUCKETS = 64
+BUCKET = "_bucket"
+
+
+def key_bucket(keys: list[str], buckets: int) -> Column:
+    """The storage bucket of a row: a stable hash of its key, modulo ``buckets``."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast(T.IntegerType())
+
+
+def write_bucketed(df: DataFrame, path: str, keys: list[str], buckets: int) -> None:
+    """Write a keyed table as one folder per key bucket, so merges can replace single buckets."""
+    write_table(df.withColumn(BUCKET, key_bucket(keys, buckets)), path, [BUCKET])
+
+
 def merge_into_snapshot(
     spark: SparkSession, target_path: str, feed: DataFrame, keys: list[str],
-    latest_by: str | None = None,
+    latest_by: str | None = None, buckets: int = MERGE_BUCKETS,
 ) -> DataFrame:
-    """Upsert ``feed`` into the table at ``target_path`` and write the result in its place.
+    """Upsert ``feed`` into the bucketed table at ``target_path``, replacing touched buckets.
 
-    The merged rows are staged first, so the snapshot being read is never the one being
-    overwritten.
+    Only the buckets that hold a feed key are read, merged and rewritten, so a merge costs in
+    proportion to the feed rather than the table. The merged buckets are staged first, so the
+    files being read are never the ones being overwritten; the staged buckets then replace
+    their counterparts through dynamic partition overwrite, leaving other buckets untouched.
     """
-    target = read_table(spark, target_path)
-    merged = upsert(target, feed, keys, latest_by)
+    feed = feed.withColumn(BUCKET, key_bucket(keys, buckets))
+    touched = [r[0] for r in feed.select(BUCKET).distinct().collect()]
+    if not touched:
+        return read_table(spark, target_path).drop(BUCKET)
+    target = read_table(spark, target_path).where(F.col(BUCKET).isin(*touched))
+    merged = upsert(target, feed, keys + [BUCKET], latest_by)
     staging = f"{target_path}__staged"
-    write_table(merged, staging)
-    write_table(read_table(spark, staging), target_path)
-    return read_table(spark, target_path)
+    write_table(merged, staging, [BUCKET])
+    (
+        read_table(spark, staging)
+        .select(*target.columns)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(target_path)
+    )
+    return read_table(spark, target_path).drop(BUCKET)
 
 
 def dl_runner_orders_merge(spark: SparkSession, source, output: str | None = None) -> DataFrame:
@@ -194,14 +221,20 @@ def dl_runner_orders_merge(spark: SparkSession, source, output: str | None = Non
 
     The first load holds the orders not yet picked up; the feed is every order's current
     status. Later statuses replace earlier ones, and merging the same feed again changes
-    nothing.
+    nothing. The table is stored in order_id buckets so a merge rewrites only the buckets
+    its feed touches.
     """
     out = _out(spark, "dl_runner_orders_merge", source, output)
     raw = open_source(spark, source).table("runner_orders")
     target_path = f"{out}/runner_orders_clean"
     if not _table_exists(spark, target_path):
         waiting = raw.where(F.col("pickup_time").isNull() | (F.col("pickup_time") == "null"))
-        write_table(clean_runner_orders(waiting), target_path)
+        write_bucketed(clean_runner_orders(waiting), target_path, ["order_id"], MERGE_BUCKETS)
+    elif BUCKET not in read_table(spark, target_path).columns:
+        # A target stored without buckets is re-laid out once, through a staged copy.
+        staging = f"{target_path}__staged"
+        write_table(read_table(spark, target_path), staging)
+        write_bucketed(read_table(spark, staging), target_path, ["order_id"], MERGE_BUCKETS)
     feed = clean_runner_orders(raw)
     return merge_into_snapshot(spark, target_path, feed, ["order_id"])
 

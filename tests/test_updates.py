@@ -85,3 +85,26 @@ def test_upsert_refuses_or_resolves_repeated_keys(spark):
         upsert(target, feed, ["id"])
     latest = upsert(target, feed, ["id"], latest_by="qty").collect()
     assert [tuple(r) for r in latest] == [(1, 7, "b")]
+
+
+def test_bucketed_merge_rewrites_only_touched_buckets(spark, tmp_path_factory):
+    import os
+
+    from brigade.plans.jobs import merge_into_snapshot, write_bucketed
+
+    path = str(tmp_path_factory.mktemp("merge") / "orders")
+    base = spark.createDataFrame([(i, i, "old") for i in range(200)],
+                                 "id long, qty int, note string")
+    write_bucketed(base, path, ["id"], 16)
+    folders = sorted(d for d in os.listdir(path) if d.startswith("_bucket="))
+    stamps = {d: os.path.getmtime(os.path.join(path, d)) for d in folders}
+    feed = spark.createDataFrame([(5, 50, "new"), (500, 5, "add")],
+                                 "id long, qty int, note string")
+    merged = sorted(merge_into_snapshot(spark, path, feed, ["id"], buckets=16).collect())
+    got = {r["id"]: (r["qty"], r["note"]) for r in merged}
+    assert len(got) == 201 and got[5] == (50, "new") and got[500] == (5, "add")
+    assert got[6] == (6, "old")
+    changed = [d for d in folders if os.path.getmtime(os.path.join(path, d)) != stamps[d]]
+    assert 1 <= len(changed) <= 2
+    again = merge_into_snapshot(spark, path, feed, ["id"], buckets=16)
+    assert sorted(again.collect()) == merged
