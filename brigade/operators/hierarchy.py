@@ -30,7 +30,7 @@ BROADCAST_ROWS = 500_000
 
 
 class HierarchyTooDeep(RuntimeError):
-    """Raised when a walk exceeds the depth a caller allows (only repeated ids can loop)."""
+    """Raised when a walk exceeds the depth a caller allows, or loops through repeated ids."""
 
 
 def walk_down(
@@ -65,6 +65,10 @@ def walk_down(
         )
     )
     children = nodes.where(F.col(parent).isNotNull())
+    # With unique ids a walk yields each row at most once; more rows than the input holds
+    # means repeated ids lead the walk around a loop, which would never end.
+    rows_in = nodes.count()
+    produced = size
     levels = [frontier]
     depth = 0
     while True:
@@ -95,6 +99,9 @@ def walk_down(
         )
         if size == 0:
             break
+        produced += size
+        if produced > rows_in:
+            raise HierarchyTooDeep("repeated ids lead the walk around a loop")
         levels.append(nxt)
         frontier = nxt
     out = levels[0]

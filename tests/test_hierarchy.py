@@ -130,3 +130,10 @@ def test_management_tree_names(spark):
     }
     anomalies = org.hr_hierarchy_anomalies(spark, src).collect()
     assert [tuple(r) for r in anomalies] == [(4, 9, "orphan")]
+
+
+def test_repeated_ids_that_loop_raise(spark):
+    # Made-up rows: id 1 appears twice, once as a root and once below its own report.
+    df = spark.createDataFrame([(1, None), (2, 1), (1, 2)], "id long, parent long")
+    with pytest.raises(HierarchyTooDeep):
+        walk_forest(df, "id", "parent")
