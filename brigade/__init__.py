@@ -1,0 +1 @@
+"""Workforce and food-delivery analytics on Spark: typed loads, checks, cleaning and reports."""

@@ -1,0 +1 @@
+"""Column expressions: exact numbers, text, dates, id lists and cleaning rules."""

@@ -1,0 +1 @@
+"""Distributed building blocks: checks, ranks, tree walks, joins, updates and merges."""

@@ -1,0 +1 @@
+"""Table declarations, typed reads and storage locations."""
