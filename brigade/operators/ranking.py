@@ -105,8 +105,9 @@ def dense_rank_by_value(
     With ``partition_by`` the rank restarts in every group. The distinct (group, value) pairs
     are numbered with :func:`global_row_number` in group order, each group's first number is
     subtracted, and the ranks are joined back on a NULL-safe match. The pair table has one
-    row per value, so the join is many to one; Spark broadcasts it when its measured size is
-    small and splits skewed partitions otherwise. No group is ever sorted in a single task.
+    row per value, so the join is many to one; it is broadcast when its exact row count is
+    within the limit of :func:`brigade.operators.joins.small_side`, and shuffled (with skewed
+    partitions split) otherwise. No group is ever sorted in a single task.
     """
     keys = list(partition_by)
     pairs = df.select(*keys, F.col(value).alias("_value")).distinct()
