@@ -54,16 +54,39 @@ def with_declared_limits(df: DataFrame, schema: TableSchema) -> DataFrame:
     )
 
 
+def load_waves(schemas: tuple[TableSchema, ...]) -> list[list[TableSchema]]:
+    """Tables grouped so that every table comes after all of its parents.
+
+    A table's wave is one past the latest wave of the tables its foreign keys name (a key
+    into the table itself does not count), so tables of one wave can be written together.
+    """
+    wave: dict[str, int] = {}
+    for s in schemas:
+        parents = [wave[fk.parent] for fk in s.foreign_keys if fk.parent != s.name]
+        wave[s.name] = 1 + max(parents, default=-1)
+    out: list[list[TableSchema]] = [[] for _ in range(max(wave.values(), default=-1) + 1)]
+    for s in schemas:
+        out[wave[s.name]].append(s)
+    return out
+
+
 def _load(
     spark: SparkSession, source, schemas: tuple[TableSchema, ...], out: str
 ) -> DataFrame:
-    """Write each table typed, parents first, then report its violations against the copies."""
+    """Write each table typed, parents first, then report its violations against the copies.
+
+    Tables whose parents are all written are written side by side.
+    """
     src = open_source(spark, source)
-    written: dict[str, DataFrame] = {}
-    for schema in schemas:
+
+    def write_one(schema: TableSchema) -> None:
         typed = with_declared_limits(conform(src.raw(schema.name), schema), schema)
         write_table(typed, f"{out}/{schema.name}.parquet")
-        written[schema.name] = read_table(spark, f"{out}/{schema.name}.parquet")
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for wave in load_waves(schemas):
+            list(pool.map(write_one, wave))
+    written = {s.name: read_table(spark, f"{out}/{s.name}.parquet") for s in schemas}
     reports = [table_violations(written[s.name], s, written) for s in schemas]
     manifest = reports[0]
     for r in reports[1:]:

@@ -130,3 +130,15 @@ def test_end_to_end_runs_write_every_report(spark, sf001, con001):
     assert spark.read.parquet(f"{out}/reports/hr_bonus").count() > 0
     delivery = jobs.dl_case_study_run(spark, sf001, out)
     assert_same(delivery, con001, jobs.CASE_STUDY_RUN_SQL, "case study run")
+
+
+def test_load_waves_put_parents_first():
+    from brigade.sources.schemas import DELIVERY_TABLES, WORKFORCE_TABLES
+
+    for schemas in (WORKFORCE_TABLES, DELIVERY_TABLES):
+        seen: set = set()
+        for wave in jobs.load_waves(schemas):
+            for s in wave:
+                assert {fk.parent for fk in s.foreign_keys} - {s.name} <= seen
+            seen |= {s.name for s in wave}
+        assert seen == {s.name for s in schemas}
