@@ -25,8 +25,10 @@ from pyspark.sql import types as T
 from brigade.sources.storage import checkpoint_dir
 
 
-# Largest frontier (in rows) sent whole to every task instead of shuffling the child rows.
+# Largest frontier (in rows) sent whole to every task instead of shuffling the child rows; a
+# session can change it with the setting below.
 BROADCAST_ROWS = 500_000
+BROADCAST_ROWS_SETTING = "brigade.frontier.broadcast.rows"
 
 
 class HierarchyTooDeep(RuntimeError):
@@ -41,7 +43,7 @@ def walk_down(
     carry: Sequence[str] = (),
     with_path: bool = False,
     max_depth: int | None = None,
-    broadcast_rows: int = BROADCAST_ROWS,
+    broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Every node reachable downward from ``starts``, with its level and start node.
 
@@ -52,6 +54,10 @@ def walk_down(
     ``path``: the node ids from the start down to the node.
     """
     checkpoint_dir(nodes.sparkSession)
+    if broadcast_rows is None:
+        broadcast_rows = int(
+            nodes.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS))
+        )
     types = dict(nodes.dtypes)
     node_type = types[node]
     cols = nodes.columns
@@ -129,7 +135,7 @@ def walk_forest(
     carry: Sequence[str] = (),
     with_path: bool = False,
     max_depth: int | None = None,
-    broadcast_rows: int = BROADCAST_ROWS,
+    broadcast_rows: int | None = None,
 ) -> DataFrame:
     """:func:`walk_down` from every root (a row whose parent is NULL)."""
     roots = nodes.where(F.col(parent).isNull())

@@ -14,17 +14,24 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest per-group table (in rows) that is broadcast to every task.
+# Largest per-group table (in rows) that is broadcast to every task; a session can change it
+# with the setting below.
 BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS_SETTING = "brigade.broadcast.rows"
 
 
-def small_side(df: DataFrame, limit_rows: int = BROADCAST_ROWS) -> DataFrame:
+def small_side(df: DataFrame, limit_rows: int | None = None) -> DataFrame:
     """``df`` marked for broadcast if it holds at most ``limit_rows`` rows.
 
+    Without ``limit_rows`` the session setting ``brigade.broadcast.rows`` applies, else
+    :data:`BROADCAST_ROWS`.
+
     A small table is kept (memory, spilling to disk) so the count and the join read it once; a
     lost block is recomputed from the aggregate's lineage. A larger one is released again and
     joined as an ordinary shuffle input, so no large table stays cached.
     """
+    if limit_rows is None:
+        limit_rows = int(df.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     if kept.count() <= limit_rows:
         return F.broadcast(kept)
