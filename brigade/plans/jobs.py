@@ -195,7 +195,7 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-MERGE_BUCKETS = 64
+MERGE_BUCKETS = 16
 BUCKET = "_bucket"
 
 
