@@ -113,6 +113,44 @@ def hour_counts(partials: DataFrame) -> DataFrame:
     )
 
 
+def apply_hour_batch(
+    spark: SparkSession, batch: DataFrame, batch_id: int, partial_root: str, counts_path: str
+) -> None:
+    """Fold one micro-batch of items into the partial counts and the hourly counts table.
+
+    Applying the same batch id again (a replay after a failure) rewrites that batch's own
+    partials and leaves the counts as they were.
+    """
+    partials = _hour_partials(batch).withColumn("batch_id", F.lit(batch_id)).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        # A replayed batch rewrites exactly its own (month, batch_id) folders.
+        (
+            partials.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month", "batch_id")
+            .parquet(partial_root)
+        )
+        touched = [r["month"] for r in partials.select("month").distinct().collect()]
+    finally:
+        partials.unpersist()
+    if not touched:
+        return
+    folders = [
+        f"{partial_root}/month={m.isoformat() if m is not None else NULL_PARTITION}"
+        for m in touched
+    ]
+    every = spark.read.option("basePath", partial_root).parquet(*folders)
+    (
+        hour_counts(every)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("month")
+        .parquet(counts_path)
+    )
+
+
 def hourly_volume(
     spark: SparkSession, source, output: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -121,34 +159,7 @@ def hourly_volume(
     counts_path = f"{output}/hourly"
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        partials = _hour_partials(batch).withColumn("batch_id", F.lit(batch_id)).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        try:
-            # A replayed batch rewrites exactly its own (month, batch_id) folders.
-            (
-                partials.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("month", "batch_id")
-                .parquet(partial_root)
-            )
-            touched = [r["month"] for r in partials.select("month").distinct().collect()]
-        finally:
-            partials.unpersist()
-        if not touched:
-            return
-        folders = [
-            f"{partial_root}/month={m.isoformat() if m is not None else NULL_PARTITION}"
-            for m in touched
-        ]
-        every = spark.read.option("basePath", partial_root).parquet(*folders)
-        (
-            hour_counts(every)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month")
-            .parquet(counts_path)
-        )
+        apply_hour_batch(spark, batch, batch_id, partial_root, counts_path)
 
     query = (
         item_stream(spark, source, files_per_batch)

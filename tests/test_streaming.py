@@ -40,3 +40,19 @@ def test_hourly_counts_match_counts_at_rest(spark, sf001):
     split_items(spark, sf001, source, [1, 2])
     final = items.hourly_volume(spark, source, out, files_per_batch=1)
     assert_same(final, duckdb_over(sf001), items.STREAM_HOURLY_VOLUME_SQL, "hourly")
+
+
+def test_replayed_batch_leaves_counts_unchanged(spark, sf001):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    df = spark.read.parquet(f"{sf001}/customer_orders.parquet")
+    first = df.where(F.col("pizza_id") == 1)
+    second = df.where((F.col("pizza_id") != 1) | F.col("pizza_id").isNull())
+    partials, counts = f"{out}/partials", f"{out}/hourly"
+    items.apply_hour_batch(spark, first, 0, partials, counts)
+    items.apply_hour_batch(spark, second, 1, partials, counts)
+    once = sorted(spark.read.parquet(counts).select("hour_start", "items", "orders").collect())
+    items.apply_hour_batch(spark, second, 1, partials, counts)  # the same batch, replayed
+    again = sorted(spark.read.parquet(counts).select("hour_start", "items", "orders").collect())
+    assert once == again
+    assert_same(spark.read.parquet(counts).select("hour_start", "items", "orders"),
+                duckdb_over(sf001), items.STREAM_HOURLY_VOLUME_SQL, "replay")
