@@ -56,3 +56,17 @@ def test_replayed_batch_leaves_counts_unchanged(spark, sf001):
     assert once == again
     assert_same(spark.read.parquet(counts).select("hour_start", "items", "orders"),
                 duckdb_over(sf001), items.STREAM_HOURLY_VOLUME_SQL, "replay")
+
+
+def test_ingest_fails_on_a_list_part_that_is_not_an_integer(spark, sf001):
+    import pytest
+
+    source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # One item with a mangled extras list: made up for this test.
+    bad = spark.read.parquet(f"{sf001}/customer_orders.parquet").limit(5).withColumn(
+        "extras", F.lit("1, two")
+    )
+    bad.write.parquet(f"{source}/customer_orders.parquet")
+    with pytest.raises(Exception, match="not a list of integer ids"):
+        items.ingest_items(spark, source, out)
