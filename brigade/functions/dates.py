@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brigade.functions.numbers import int_div
+
 
 def day_name_padded(ts: Column) -> Column:
     """English weekday name padded with spaces to 9 characters ('Monday   ', 'Wednesday')."""
@@ -26,10 +28,28 @@ def weeks_since(d: Column, anchor: dt.date | str) -> Column:
 
 
 def micros_between(start: Column, end: Column) -> Column:
-    """``end - start`` in whole microseconds (negative when ``end`` is earlier)."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """``end - start`` in whole microseconds of wall-clock time (negative when ``end`` is earlier).
+
+    Timestamps without a time zone differ by their wall-clock reading, whatever the session's
+    zone: the difference is taken as a day-time interval and read field by field, so a time
+    that a daylight-saving switch skips in the session's zone is not moved by an hour.
+    """
+    iv = end - start
+    return (
+        F.extract(F.lit("DAY"), iv).cast(T.LongType()) * 86_400_000_000
+        + F.extract(F.lit("HOUR"), iv).cast(T.LongType()) * 3_600_000_000
+        + F.extract(F.lit("MINUTE"), iv).cast(T.LongType()) * 60_000_000
+        + (F.extract(F.lit("SECOND"), iv) * 1_000_000).cast(T.LongType())
+    )
 
 
 def seconds_between(start: Column, end: Column) -> Column:
-    """``end - start`` in whole seconds, truncated toward zero."""
-    return F.timestamp_diff("SECOND", start, end)
+    """``end - start`` in whole seconds of wall-clock time, truncated toward zero."""
+    return int_div(micros_between(start, end), F.lit(1_000_000))
+
+
+def hour_start(ts: Column) -> Column:
+    """The timestamp truncated to its hour, built from its wall-clock fields (no zone)."""
+    return F.make_timestamp_ntz(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
+    )

@@ -20,6 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brigade.functions.dates import hour_start
 from brigade.functions.lists import parse_id_list
 from brigade.sources.catalog import TableSource
 from brigade.sources.schemas import CUSTOMER_ORDERS
@@ -99,7 +100,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _hour_partials(batch: DataFrame) -> DataFrame:
-    hour = F.date_trunc("hour", F.col("order_time")).cast("timestamp_ntz")
+    hour = hour_start(F.col("order_time"))
     return batch.groupBy(
         hour.alias("hour_start"), F.trunc(F.to_date(hour), "month").alias("month"), "order_id"
     ).agg(F.count(F.lit(1)).alias("items"))

@@ -150,3 +150,20 @@ def test_unit_normalization_is_idempotent(spark):
         ("20 km", "32 mins"), ("23.4 km", "32 mins"), ("20 km", "32 mins"), (None, None),
     ]
     assert once.collect() == twice.collect()
+
+
+def test_time_arithmetic_ignores_the_session_zone(spark):
+    rows = [(dt.datetime(2021, 3, 13, 23, 59, 59), dt.datetime(2021, 3, 14, 2, 1, 14, 500000))]
+    df = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # 2021-03-14 02:01 does not exist in this zone: clocks jump from 02:00 to 03:00.
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = df.select(
+            dates.micros_between(F.col("a"), F.col("b")),
+            dates.seconds_between(F.col("a"), F.col("b")),
+            dates.hour_start(F.col("b")),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert tuple(got) == (7275500000, 7275, dt.datetime(2021, 3, 14, 2, 0))
