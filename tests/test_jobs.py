@@ -142,3 +142,12 @@ def test_load_waves_put_parents_first():
                 assert {fk.parent for fk in s.foreign_keys} - {s.name} <= seen
             seen |= {s.name for s in wave}
         assert seen == {s.name for s in schemas}
+
+
+def test_rerunning_a_run_replaces_its_outputs(spark, sf001):
+    out = fresh()
+    first = {r["report"]: r["rows"] for r in jobs.dl_case_study_run(spark, sf001, out).collect()}
+    again = {r["report"]: r["rows"] for r in jobs.dl_case_study_run(spark, sf001, out).collect()}
+    assert first == again
+    for name, rows in first.items():
+        assert spark.read.parquet(f"{out}/reports/{name}").count() == rows
