@@ -23,14 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brigade.llm.shared import create_file, new_folder, open_file, stored
+from brigade.llm.shared import create_file, new_folder, read_ranges, stored
 from brigade.llm.text import text_blocks
 from brigade.llm.tokens import encoder, tokenizer_definition
 
 INDEX = "doc_id long, file string, place long, size long, ids_before long, n_ids long"
 NO_ID = -(1 << 63)
-# Most bytes fetched by one read of neighbouring records.
-READ_BYTES = 1 << 24
 
 
 def masked(data: bytes) -> int:
@@ -99,29 +97,9 @@ def read_sequences(index: DataFrame, folder: str) -> DataFrame:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        opened, source = None, None
-        for batch in batches:
-            batch = pa.Table.from_batches([batch]).sort_by([("file", "ascending"), ("place", "ascending")])
-            files = batch["file"].to_pylist()
-            places, sizes = batch["place"].to_numpy(), batch["size"].to_numpy()
-            first = 0
-            while first < len(files):
-                last = first + 1
-                while (
-                    last < len(files)
-                    and files[last] == files[first]
-                    and places[last] == places[last - 1] + sizes[last - 1]
-                    and places[last] + sizes[last] - places[first] <= READ_BYTES
-                ):
-                    last += 1
-                if opened != files[first]:
-                    opened, source = files[first], open_file(f"{folder}/{files[first]}")
-                source.seek(int(places[first]))
-                data = source.read(int(places[last - 1] + sizes[last - 1] - places[first]))
-                at = places[first:last] - places[first]
-                ids = [unframe(data[a : a + n])[1].astype("<u4").tobytes() for a, n in zip(at.tolist(), sizes[first:last].tolist())]
-                yield from batch.slice(first, last - first).append_column("ids", pa.array(ids, pa.binary())).to_batches()
-                first = last
+        for rows, records in read_ranges(batches, folder):
+            ids = [unframe(record)[1].astype("<u4").tobytes() for record in records]
+            yield from rows.append_column("ids", pa.array(ids, pa.binary())).to_batches()
 
     return index.mapInArrow(read, index.withColumn("ids", F.lit(b"")).schema)
 

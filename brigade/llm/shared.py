@@ -10,13 +10,19 @@ lost executor costs its own tasks and nothing earlier.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from typing import BinaryIO
 
+import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
 from brigade.sources.storage import checkpoint_dir
 
+# Most bytes fetched by one read, and most unwanted bytes read rather than skipped.
+READ_BYTES = 1 << 24
+GAP_BYTES = 1 << 16
+
 
 def new_folder(spark: SparkSession, job: str) -> str:
     """A folder in shared storage that no other run uses."""
@@ -44,9 +50,39 @@ def create_file(folder: str, suffix: str) -> tuple[str, BinaryIO]:
     system, inside = file_system(folder)
     system.create_dir(inside, recursive=True)
     name = f"{uuid.uuid4().hex}{suffix}"
-    return name, system.open_output_stream(f"{inside}/{name}")
+    return name, system.open_output_stream(f"{inside}/{name}", compression=None)
 
 
 def open_file(path: str) -> BinaryIO:
     system, inside = file_system(path)
     return system.open_input_file(inside)
+
+
+def read_ranges(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[tuple[pa.Table, list[bytes]]]:
+    """The bytes that rows with ``file``, ``place`` and ``size`` point to, with those rows.
+
+    The rows of a batch are sorted by place, and ranges that lie near each other in a file are
+    fetched by one read.
+    """
+    opened, source = None, None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch]).sort_by([("file", "ascending"), ("place", "ascending")])
+        files, places, sizes = (rows[name].to_pylist() for name in ("file", "place", "size"))
+        first = 0
+        while first < len(files):
+            last, end = first + 1, places[first] + sizes[first]
+            while (
+                last < len(files)
+                and files[last] == files[first]
+                and places[last] <= end + GAP_BYTES
+                and places[last] + sizes[last] <= places[first] + READ_BYTES
+            ):
+                end = max(end, places[last] + sizes[last])
+                last += 1
+            if opened != files[first]:
+                opened, source = files[first], open_file(f"{folder}/{files[first]}")
+            source.seek(places[first])
+            data = source.read(end - places[first])
+            spans = zip(places[first:last], sizes[first:last])
+            yield rows.slice(first, last - first), [data[at - places[first] : at - places[first] + size] for at, size in spans]
+            first = last
