@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brigade.functions.numbers import int_div
-from brigade.operators.joins import small_side
 from brigade.sources.storage import checkpoint_dir
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the partition id above these bits
@@ -105,9 +104,8 @@ def dense_rank_by_value(
     With ``partition_by`` the rank restarts in every group. The distinct (group, value) pairs
     are numbered with :func:`global_row_number` in group order, each group's first number is
     subtracted, and the ranks are joined back on a NULL-safe match. The pair table has one
-    row per value, so the join is many to one; it is broadcast when its exact row count is
-    within the limit of :func:`brigade.operators.joins.small_side`, and shuffled (with skewed
-    partitions split) otherwise. No group is ever sorted in a single task.
+    row per value, so the join is many to one; Spark broadcasts it or shuffles (with skewed
+    partitions split) by its measured size. No group is ever sorted in a single task.
     """
     keys = list(partition_by)
     pairs = df.select(*keys, F.col(value).alias("_value")).distinct()
@@ -128,9 +126,7 @@ def dense_rank_by_value(
         )
     else:
         numbered = numbered.withColumnRenamed("_pos", name)
-    ranked = small_side(
-        numbered.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_value", name)
-    )
+    ranked = numbered.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_value", name)
     cond = df[value].eqNullSafe(ranked["_value"])
     for k in keys:
         cond = cond & df[k].eqNullSafe(ranked[f"_k_{k}"])
@@ -148,7 +144,7 @@ def count_at_least(df: DataFrame, value: str, name: str = "running_count") -> Da
     per_value = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     numbered, _ = global_row_number(per_value, [F.col(value).desc()], name="_pos")
     cumulative = running_total(numbered, "_pos", "_n", name)
-    return df.join(small_side(cumulative.select(value, name)), value, "left")
+    return df.join(cumulative.select(value, name), value, "left")
 
 
 def running_total(df: DataFrame, position: str, amount: str, name: str) -> DataFrame:

@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 
 from brigade.functions.numbers import as_wide, mean_rounded, rounded_ratio
 from brigade.functions.text import full_name
-from brigade.operators.joins import small_side
 from brigade.operators.ranking import dense_rank_by_value
 from brigade.plans.sqltext import full_name as sql_name
 from brigade.plans.sqltext import round_ratio
@@ -45,7 +44,7 @@ def department_payroll(employees: DataFrame) -> DataFrame:
 
 def managers(employees: DataFrame) -> DataFrame:
     """Employees whose id is some employee's manager_id (each once)."""
-    bosses = employees.select(F.col("manager_id").alias("_boss")).where(F.col("_boss").isNotNull())
+    bosses = employees.select(F.col("manager_id").alias("_boss")).where(F.col("_boss").isNotNull()).distinct()
     return employees.join(bosses, employees["employee_id"] == bosses["_boss"], "left_semi")
 
 
@@ -399,7 +398,7 @@ def _team_means(e: DataFrame) -> DataFrame:
 
 def _above_team_mean(e: DataFrame, chosen: DataFrame) -> DataFrame:
     """Reports of the chosen managers paid strictly above their team's mean."""
-    means = small_side(_team_means(e).join(chosen, "manager_id", "left_semi"))
+    means = _team_means(e).join(chosen, "manager_id", "left_semi")
     return (
         e.join(means, "manager_id")
         .where(F.col("salary") > F.col("avg_salary"))

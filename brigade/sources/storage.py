@@ -34,7 +34,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def source_tag(source: object) -> str:
-    """A short stable name for an input, so outputs of different inputs never collide."""
+    """A short stable name for an input folder, so outputs of different inputs never collide.
+
+    DataFrames have no name to tell them apart by, so a source that holds some is refused.
+    """
+    if getattr(source, "frames", None):
+        raise ValueError("this source holds DataFrames: name the output folder of the job")
     text = getattr(source, "path", None) or str(source)
     stem = re.sub(r"[^A-Za-z0-9]+", "_", str(text).rstrip("/").split("/")[-1]).strip("_")
     digest = hashlib.sha1(str(text).encode()).hexdigest()[:10]

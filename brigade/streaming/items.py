@@ -172,15 +172,18 @@ def hourly_volume(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return read_table(spark, counts_path).select("hour_start", "items", "orders")
+    return read_table(spark, counts_path).where("hour_start IS NOT NULL").select("hour_start", "items", "orders")
 
 
 def dl_stream_hourly_volume(spark: SparkSession, source, output: str | None = None) -> DataFrame:
-    """Per-hour item and distinct-order counts, kept current as items stream in."""
+    """Per-hour item and distinct-order counts, kept current as items stream in.
+
+    Items without an order time belong to no hour and are left out.
+    """
     out = (output or output_dir(spark, "dl_stream_hourly_volume", source)).rstrip("/")
     return hourly_volume(spark, source, out)
 
 
 STREAM_HOURLY_VOLUME_SQL = """SELECT CAST(date_trunc('hour', order_time) AS TIMESTAMP)
     AS hour_start, COUNT(*) AS items, COUNT(DISTINCT order_id) AS orders
-FROM customer_orders GROUP BY 1"""
+FROM customer_orders WHERE order_time IS NOT NULL GROUP BY 1"""

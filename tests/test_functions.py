@@ -167,3 +167,15 @@ def test_time_arithmetic_ignores_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert tuple(got) == (7275500000, 7275, dt.datetime(2021, 3, 14, 2, 0))
+
+
+def test_id_lists_take_every_int_and_nothing_larger(spark):
+    from brigade.functions.lists import parse_id_list
+
+    def parse(text):
+        return spark.createDataFrame([(text,)], "t string").select(parse_id_list(F.col("t"))).first()[0]
+
+    assert parse("2147483647, 01") == [2147483647, 1]
+    for text in ("2147483648", "1, two"):
+        with pytest.raises(Exception, match="not a list of integer ids"):
+            parse(text)

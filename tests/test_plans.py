@@ -1,5 +1,7 @@
 """Physical plans stay on the JVM, keep filters at the scan and never funnel a fact table."""
 
+from pathlib import Path
+
 import pytest
 
 from brigade.plans.catalog import REPORTS
@@ -37,14 +39,28 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<salary:int>" in text
 
 
-def test_small_side_broadcasts_within_its_limit_only(spark):
-    from pyspark.sql import functions as F
+def test_group_figures_follow_replaced_files(spark, scratch_dir):
+    """Another program may rewrite the files between two reports of one session."""
+    import pandas as pd
+
+    from brigade.plans.workforce_windows import hr_salary_share_exact
+
+    folder = Path(scratch_dir) / "replaced"
+    folder.mkdir()
+    people = {"employee_id": [1, 2], "department_id": [7, 7]}
+    pd.DataFrame({"department_id": [7]}).to_parquet(folder / "departments.parquet")
+    for salaries in ([100, 300], [900, 100]):
+        pd.DataFrame({**people, "salary": salaries}).astype({"salary": "int32"}).to_parquet(folder / "employees.parquet")
+        total = sum(salaries)
+        shares = {float(share) for *_, share in hr_salary_share_exact(spark, str(folder)).collect()}
+        assert shares == {s / total for s in salaries}
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
 
-    from brigade.operators.joins import small_side
+def test_a_source_of_dataframes_needs_an_output_folder(spark):
+    from brigade.plans.jobs import dl_clean
+    from brigade.sources.catalog import TableSource
 
-    df = spark.range(1000).withColumn("k", F.col("id") % 10)
-    figures = df.groupBy("k").count()
-    within = df.join(small_side(figures, 100), "k")
-    beyond = df.join(small_side(figures, 5), "k")
-    assert "BroadcastExchange" in plan_text(within)
-    assert sorted(within.collect()) == sorted(beyond.collect())
+    source = TableSource.from_frames(spark, {"runner_orders": spark.range(1)})
+    with pytest.raises(ValueError, match="output folder"):
+        dl_clean(spark, source)
