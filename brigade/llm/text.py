@@ -18,7 +18,7 @@ import pyarrow as pa
 
 # Bytes of text handled together. Arrays take some 60 bytes for each; a longer single document
 # makes a block of its own.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 WHITE = np.zeros(256, bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True
