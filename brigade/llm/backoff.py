@@ -28,7 +28,7 @@ CELL_BITS = 23
 # Counts above this are trusted as they are.
 LARGEST_DISCOUNTED = 5
 # Words and documents that a task gathers before it sends them.
-GATHERED, MOST_DOCS = 3_000_000, 60_000
+GATHERED, MOST_DOCS = 1_500_000, 60_000
 END = mix(np.array([7], np.uint64))[0]
 START = 1 << CELL_BITS
 
