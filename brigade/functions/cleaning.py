@@ -101,14 +101,16 @@ def normalize_duration_text(raw: Column) -> Column:
     )
 
 
-def clean_runner_orders(raw: DataFrame) -> DataFrame:
+def clean_runner_orders(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Raw order statuses to typed columns in one projection.
 
     ``pickup_time`` becomes a timestamp, ``distance`` kilometres as ``decimal(10,2)``,
     ``duration`` whole minutes, and ``cancellation`` keeps only the two real reasons. An
-    order is delivered when its cleaned cancellation is NULL.
+    order is delivered when its cleaned cancellation is NULL. The columns in ``keep`` are passed
+    on as they are, before the others.
     """
     return raw.select(
+        *keep,
         F.col("order_id").cast(T.LongType()).alias("order_id"),
         F.col("runner_id").cast(T.LongType()).alias("runner_id"),
         parse_pickup(F.col("pickup_time")).alias("pickup_time"),

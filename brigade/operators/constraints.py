@@ -58,7 +58,12 @@ def table_violations(
     key is checked by a left join against the parent's distinct keys, so the table keeps its
     row count and every row is judged once, however many keys it breaks.
     """
-    flagged = df
+    length_flags = [
+        trimmed_length(F.col(name)) > limit for name, limit in sorted(schema.limits.items())
+    ]
+    # Text is judged before the joins, so only keys and one flag travel through them.
+    keys_only = dict.fromkeys(fk.column for fk in schema.foreign_keys)
+    flagged = df.select(*keys_only, _any(length_flags).alias("_long"))
     orphan_flags: list[Column] = []
     for i, fk in enumerate(schema.foreign_keys):
         tag = f"_fk{i}"
@@ -72,16 +77,12 @@ def table_violations(
         flagged = flagged.join(keys, flagged[fk.column] == keys[tag], "left")
         orphan_flags.append(F.col(fk.column).isNotNull() & F.col(f"{tag}_hit").isNull())
 
-    length_flags = [
-        trimmed_length(F.col(name)) > limit for name, limit in sorted(schema.limits.items())
-    ]
     any_orphan = _any(orphan_flags)
-    any_long = _any(length_flags)
 
     totals = flagged.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(any_orphan, 1)).alias("orphan_rows"),
-        F.count(F.when(any_long, 1)).alias("length_violations"),
+        F.count(F.when(F.col("_long"), 1)).alias("length_violations"),
     )
     if schema.key is None:
         key_violations = F.lit(None).cast("bigint")
@@ -102,6 +103,42 @@ def table_violations(
     )
 
 
+def constraint_violations(
+    df: DataFrame, schema: TableSchema, parents: dict[str, DataFrame]
+) -> DataFrame:
+    """How many rows violate each declared constraint: ``table_name``, ``constraint_name``, ``rows``.
+
+    Constraints that hold have no row. A row that breaks several counts under each. All text
+    limits share one scan, and each key travels alone.
+    """
+    def named(counts: DataFrame, kind: str, column: str) -> DataFrame:
+        total = counts.agg(F.sum("rows").alias("rows"))
+        return total.select(F.lit(f"{kind} {column}").alias("constraint_name"), "rows")
+
+    found = []
+    if schema.key is not None:
+        found.append(named(check_primary_key(df, schema.key), "primary key", schema.key))
+    for fk in schema.foreign_keys:
+        orphans = check_foreign_key(df, fk.column, parents[fk.parent], fk.parent_column)
+        found.append(named(orphans, "foreign key", fk.column))
+    if schema.limits:
+        counts = df.agg(*[
+            F.count(F.when(trimmed_length(F.col(c)) > limit, 1)).alias(c)
+            for c, limit in schema.limits.items()
+        ])
+        each = F.array(*[
+            F.struct(F.lit(f"length {c}").alias("constraint_name"), F.col(c).alias("rows"))
+            for c in schema.limits
+        ])
+        found.append(counts.select(F.inline(each)))
+    out = found[0]
+    for rows in found[1:]:
+        out = out.unionByName(rows)
+    return out.where("rows > 0").select(
+        F.lit(schema.name).alias("table_name"), "constraint_name", "rows"
+    )
+
+
 def _any(flags: list[Column]) -> Column:
     if not flags:
         return F.lit(False)

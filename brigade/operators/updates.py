@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brigade.operators.hierarchy import walk_down
 from brigade.sources.catalog import conform
 from brigade.sources.schemas import TableSchema
+from brigade.sources.storage import checkpoint_dir, read_table, read_version, write_table, write_version
 
 
 def insert_rows(table: DataFrame, rows: DataFrame, schema: TableSchema) -> DataFrame:
@@ -93,3 +95,61 @@ def upsert(
         raise DuplicateKeys(f"change feed repeats keys {keys}")
     kept = target.join(feed.select(*keys), keys, "left_anti")
     return kept.unionByName(feed.select(*target.columns))
+
+
+def merge_version(
+    spark: SparkSession, path: str, feed: DataFrame, keys: Sequence[str], latest_by: str | None = None
+) -> DataFrame:
+    """Upsert ``feed`` into the versioned table at ``path``; a missing table starts empty."""
+    target = read_version(spark, path)
+    if target is None:
+        target = feed.limit(0)
+    return write_version(upsert(target, feed, keys, latest_by), path)
+
+
+def append_checked(
+    spark: SparkSession, path: str, rows: DataFrame, schema: TableSchema,
+    parents: Mapping[str, DataFrame], refused_path: str,
+) -> DataFrame:
+    """Append new rows to the stored table at ``path`` and return the table.
+
+    Values are converted as an insert converts them. Rows whose key is already stored change
+    nothing, so a repeated or interrupted append never adds a row twice. A row is refused if its
+    key is NULL or repeated, if a foreign key matches neither a row of ``parents`` nor, for a key
+    into the table itself, a stored or appended row. Refusals are written to ``refused_path``
+    with their ``reason``, replacing those of the run before. Stored rows are never rewritten.
+    """
+    checkpoint_dir(spark)
+    key = schema.key
+    stored = read_table(spark, path)
+    new = conform(rows, schema).distinct().join(stored.select(key), key, "left_anti").checkpoint()
+    counts = new.groupBy(key).agg((F.count(F.lit(1)) > 1).alias("_repeated"))
+    new = new.join(counts, new[key].eqNullSafe(counts[key]), "left").drop(counts[key])
+    reason = F.when(F.col(key).isNull() | F.col("_repeated"), F.lit(f"{key} missing or repeated"))
+    own = None
+    for i, fk in enumerate(schema.foreign_keys):
+        if fk.parent == schema.name:
+            own = fk.column
+            ids = stored.select(key).union(new.select(key))
+        else:
+            ids = parents[fk.parent].select(fk.parent_column)
+        ids = ids.distinct().toDF(f"_parent{i}").withColumn(f"_found{i}", F.lit(True))
+        new = new.join(ids, F.col(fk.column) == F.col(f"_parent{i}"), "left")
+        unknown = F.col(fk.column).isNotNull() & F.col(f"_found{i}").isNull()
+        reason = F.coalesce(reason, F.when(unknown, F.lit(f"unknown {fk.column}")))
+    judged = new.select(*schema.column_names, reason.alias("reason")).checkpoint()
+    if own is not None:
+        # A refused row refuses the new rows that refer to it, and theirs in turn.
+        refused = judged.where(F.col("reason").isNotNull() & F.col(key).isNotNull()).select(
+            key, F.lit(None).cast(dict(judged.dtypes)[own]).alias(own)
+        ).distinct()
+        fine = judged.where("reason IS NULL").select(key, own)
+        below = walk_down(fine.union(refused), refused, key, own).where("level > 0").select(
+            F.col(key).alias("_below")
+        )
+        judged = judged.join(below, F.col(key) == F.col("_below"), "left").withColumn(
+            "reason", F.coalesce("reason", F.when(F.col("_below").isNotNull(), F.lit(f"refused {own}")))
+        ).drop("_below")
+    write_table(judged.where("reason IS NOT NULL"), refused_path)
+    judged.where("reason IS NULL").drop("reason").write.mode("append").parquet(path)
+    return read_table(spark, path)

@@ -8,10 +8,9 @@ replaces what it wrote before. Each job returns what it wrote, read back from st
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +23,7 @@ from brigade.functions.cleaning import (
 )
 from brigade.functions.dates import seconds_between
 from brigade.operators.constraints import table_violations
-from brigade.operators.updates import update_returning, update_where, upsert
+from brigade.operators.updates import merge_version, update_returning, update_where
 from brigade.plans import catalog
 from brigade.plans.delivery import CLEAN_TABLE, clean_orders, item_price
 from brigade.plans.sqltext import CLEAN_ORDERS_CTE
@@ -70,10 +69,10 @@ def load_waves(schemas: tuple[TableSchema, ...]) -> list[list[TableSchema]]:
     return out
 
 
-def _load(
+def write_tables(
     spark: SparkSession, source, schemas: tuple[TableSchema, ...], out: str
-) -> DataFrame:
-    """Write each table typed, parents first, then report its violations against the copies.
+) -> dict[str, DataFrame]:
+    """Write each table typed, parents first; returns the copies by name.
 
     Tables whose parents are all written are written side by side.
     """
@@ -86,7 +85,14 @@ def _load(
     with ThreadPoolExecutor(max_workers=4) as pool:
         for wave in load_waves(schemas):
             list(pool.map(write_one, wave))
-    written = {s.name: read_table(spark, f"{out}/{s.name}.parquet") for s in schemas}
+    return {s.name: read_table(spark, f"{out}/{s.name}.parquet") for s in schemas}
+
+
+def _load(
+    spark: SparkSession, source, schemas: tuple[TableSchema, ...], out: str
+) -> DataFrame:
+    """Write each table typed, then report its violations against the copies."""
+    written = write_tables(spark, source, schemas, out)
     reports = [table_violations(written[s.name], s, written) for s in schemas]
     manifest = reports[0]
     for r in reports[1:]:
@@ -187,79 +193,17 @@ NORMALIZE_UNITS_SQL = """SELECT order_id,
 FROM runner_orders"""
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
-
-
-MERGE_BUCKETS = 16
-BUCKET = "_bucket"
-
-
-def key_bucket(keys: list[str], buckets: int) -> Column:
-    """The storage bucket of a row: a stable hash of its key, modulo ``buckets``."""
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast(T.IntegerType())
-
-
-def write_bucketed(df: DataFrame, path: str, keys: list[str], buckets: int) -> None:
-    """Write a keyed table as one folder per key bucket, so merges can replace single buckets."""
-    write_table(df.withColumn(BUCKET, key_bucket(keys, buckets)), path, [BUCKET])
-
-
-def merge_into_snapshot(
-    spark: SparkSession, target_path: str, feed: DataFrame, keys: list[str],
-    latest_by: str | None = None, buckets: int = MERGE_BUCKETS,
-) -> DataFrame:
-    """Upsert ``feed`` into the bucketed table at ``target_path``, replacing touched buckets.
-
-    Only the buckets that hold a feed key are read, merged and rewritten, so a merge costs in
-    proportion to the feed rather than the table. The merged buckets are staged first, so the
-    files being read are never the ones being overwritten; the staged buckets then replace
-    their counterparts through dynamic partition overwrite, leaving other buckets untouched.
-    """
-    feed = feed.withColumn(BUCKET, key_bucket(keys, buckets))
-    touched = [r[0] for r in feed.select(BUCKET).distinct().collect()]
-    if not touched:
-        return read_table(spark, target_path).drop(BUCKET)
-    target = read_table(spark, target_path).where(F.col(BUCKET).isin(*touched))
-    merged = upsert(target, feed, keys + [BUCKET], latest_by)
-    staging = f"{target_path}__staged"
-    write_table(merged, staging, [BUCKET])
-    (
-        read_table(spark, staging)
-        .select(*target.columns)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(target_path)
-    )
-    return read_table(spark, target_path).drop(BUCKET)
-
-
 def dl_runner_orders_merge(spark: SparkSession, source, output: str | None = None) -> DataFrame:
     """Upsert cleaned order statuses into the order table by order_id.
 
-    The first load holds the orders not yet picked up; the feed is every order's current
-    status. Later statuses replace earlier ones, and merging the same feed again changes
-    nothing. The table is stored in order_id buckets so a merge rewrites only the buckets
-    its feed touches.
+    The feed is every order's current status in ``runner_orders``. A status replaces the stored
+    one entirely, new orders are added, and orders absent from the feed stay; merging the same
+    feed again changes nothing. Each merge writes one complete new version of the table, and
+    readers go on with the version before until it is complete.
     """
     out = _out(spark, "dl_runner_orders_merge", source, output)
-    raw = open_source(spark, source).table("runner_orders")
-    target_path = f"{out}/runner_orders_clean"
-    if not _table_exists(spark, target_path):
-        waiting = raw.where(F.col("pickup_time").isNull() | (F.col("pickup_time") == "null"))
-        write_bucketed(clean_runner_orders(waiting), target_path, ["order_id"], MERGE_BUCKETS)
-    elif BUCKET not in read_table(spark, target_path).columns:
-        # A target stored without buckets is re-laid out once, through a staged copy.
-        staging = f"{target_path}__staged"
-        write_table(read_table(spark, target_path), staging)
-        write_bucketed(read_table(spark, staging), target_path, ["order_id"], MERGE_BUCKETS)
-    feed = clean_runner_orders(raw)
-    return merge_into_snapshot(spark, target_path, feed, ["order_id"])
+    feed = clean_runner_orders(open_source(spark, source).table("runner_orders"))
+    return merge_version(spark, f"{out}/runner_orders_clean", feed, ["order_id"])
 
 
 RUNNER_ORDERS_MERGE_SQL = f"WITH {CLEAN_ORDERS_CTE}\nSELECT * FROM clean_orders"
@@ -315,8 +259,11 @@ def order_facts(src: TableSource) -> DataFrame:
         F.min("order_time").alias("order_time"),
         F.sum(item_price(F.col("pizza_id"))).alias("_value"),
     )
-    orders = clean_orders(src)
-    joined = orders.join(items, "order_id", "left")
+    return fact_columns(clean_orders(src).join(items, "order_id", "left"))
+
+
+def fact_columns(joined: DataFrame, keep: Sequence[Column] = ()) -> DataFrame:
+    """The fact table's columns from a cleaned status and its items' totals, and those in ``keep``."""
     delivered = F.col("cancellation").isNull()
     return joined.select(
         "order_id",
@@ -332,6 +279,7 @@ def order_facts(src: TableSource) -> DataFrame:
         F.when(delivered, F.coalesce(F.col("_value"), F.lit(0))).otherwise(0)
         .cast(T.LongType())
         .alias("revenue"),
+        *keep,
     )
 
 

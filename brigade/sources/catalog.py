@@ -18,14 +18,15 @@ from pyspark.sql import types as T
 from brigade.sources.schemas import SCHEMAS, TableSchema
 
 
-_FRACTIONAL = ("float", "double", "decimal")
+_FRACTIONAL = ("float", "double", "decimal", "string")
 
 
 def coerce(column: str, stored: str, dtype: T.DataType):
     """A column converted to a declared type the way a SQL insert converts it.
 
     Fractional values stored into an integer column are rounded (halves away from zero) rather
-    than truncated; text is cast under the session's ANSI rules, so unreadable text fails.
+    than truncated, also when they come as text; unreadable text fails under the session's ANSI
+    rules.
     """
     c = F.col(column)
     if isinstance(dtype, T.IntegralType) and stored.startswith(_FRACTIONAL):

@@ -159,6 +159,16 @@ CUSTOMER_ORDERS = TableSchema(
     ),
 )
 
+# What arrives after a load: statuses and items in order of arrival, in the same raw text.
+STATUS_FEED = TableSchema(
+    "status_feed",
+    (("status_id", LONG), ("order_id", LONG), ("reported_at", TS), *RUNNER_ORDERS.columns[1:]),
+    "status_id",
+)
+ITEM_FEED = TableSchema(
+    "item_feed", (("item_id", LONG), ("arrived_at", TS), *CUSTOMER_ORDERS.columns), "item_id"
+)
+
 # Parents come before children, so a typed load can write them in this order.
 WORKFORCE_TABLES: tuple[TableSchema, ...] = (
     REGIONS,
@@ -176,7 +186,9 @@ DELIVERY_TABLES: tuple[TableSchema, ...] = (
     RUNNER_ORDERS,
     CUSTOMER_ORDERS,
 )
-SCHEMAS: dict[str, TableSchema] = {s.name: s for s in WORKFORCE_TABLES + DELIVERY_TABLES}
+SCHEMAS: dict[str, TableSchema] = {
+    s.name: s for s in (*WORKFORCE_TABLES, *DELIVERY_TABLES, STATUS_FEED, ITEM_FEED)
+}
 
 # The cleaned, typed form of runner_orders produced by the cleaning job.
 CLEAN_RUNNER_ORDERS = T.StructType(

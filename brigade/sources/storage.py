@@ -11,8 +11,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_SETTING = "brigade.output.dir"
 
@@ -63,3 +66,36 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True
+
+
+def write_version(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the newest version of the table at ``path`` and return it.
+
+    Every version has a folder of its own. It is listed in ``path/versions`` only once it is
+    complete, so a write that fails leaves the version before it in force.
+    """
+    spark = df.sparkSession
+    name = uuid.uuid4().hex
+    write_table(df, f"{path}/{name}")
+    listed = f"{path}/versions"
+    number = 1 + (spark.read.parquet(listed).agg(F.max("number")).first()[0] if table_exists(spark, listed) else 0)
+    spark.createDataFrame([(number, name)], "number long, name string").coalesce(1).write.mode("append").parquet(listed)
+    return read_table(spark, f"{path}/{name}")
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of the table at ``path``, or None if it has none."""
+    if not table_exists(spark, f"{path}/versions"):
+        return None
+    newest = spark.read.parquet(f"{path}/versions").orderBy(F.desc("number"), "name").first()
+    return read_table(spark, f"{path}/{newest['name']}")

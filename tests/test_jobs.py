@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from brigade.plans import jobs
 from brigade.sources.catalog import TableSource
 from brigade.sources.schemas import CLEAN_RUNNER_ORDERS
+from brigade.sources.storage import read_version
 from oracle import assert_same, duckdb_over
 
 
@@ -104,7 +105,7 @@ def test_unit_normalization_records_the_wider_limit_and_is_idempotent(spark, sf0
 def test_merge_equals_full_clean_and_rerun_is_a_no_op(spark, sf001, con001):
     out = fresh()
     merged = sorted(jobs.dl_runner_orders_merge(spark, sf001, out).collect())
-    assert_same(spark.read.parquet(f"{out}/runner_orders_clean").drop("_bucket"), con001,
+    assert_same(read_version(spark, f"{out}/runner_orders_clean"), con001,
                 jobs.RUNNER_ORDERS_MERGE_SQL, "merge")
     again = sorted(jobs.dl_runner_orders_merge(spark, sf001, out).collect())
     assert merged == again

@@ -1,5 +1,6 @@
 """Updates, inserts, type changes and upserts on small tables built here."""
 
+import tempfile
 from decimal import Decimal
 
 import pytest
@@ -9,12 +10,16 @@ from pyspark.sql import types as T
 from brigade.operators.updates import (
     DuplicateKeys,
     alter_column,
+    append_checked,
     insert_rows,
+    merge_version,
     update_returning,
     update_where,
     upsert,
 )
-from brigade.sources.schemas import TableSchema
+from brigade.sources.catalog import conform
+from brigade.sources.schemas import EMPLOYEES, TableSchema
+from brigade.sources.storage import read_version, write_table, write_version
 
 SCHEMA = TableSchema(
     "t", (("id", T.LongType()), ("qty", T.IntegerType()), ("note", T.StringType())), "id",
@@ -87,24 +92,55 @@ def test_upsert_refuses_or_resolves_repeated_keys(spark):
     assert [tuple(r) for r in latest] == [(1, 7, "b")]
 
 
-def test_bucketed_merge_rewrites_only_touched_buckets(spark, tmp_path_factory):
-    import os
-
-    from brigade.plans.jobs import merge_into_snapshot, write_bucketed
-
-    path = str(tmp_path_factory.mktemp("merge") / "orders")
-    base = spark.createDataFrame([(i, i, "old") for i in range(200)],
-                                 "id long, qty int, note string")
-    write_bucketed(base, path, ["id"], 16)
-    folders = sorted(d for d in os.listdir(path) if d.startswith("_bucket="))
-    stamps = {d: os.path.getmtime(os.path.join(path, d)) for d in folders}
-    feed = spark.createDataFrame([(5, 50, "new"), (500, 5, "add")],
-                                 "id long, qty int, note string")
-    merged = sorted(merge_into_snapshot(spark, path, feed, ["id"], buckets=16).collect())
-    got = {r["id"]: (r["qty"], r["note"]) for r in merged}
-    assert len(got) == 201 and got[5] == (50, "new") and got[500] == (5, "add")
-    assert got[6] == (6, "old")
-    changed = [d for d in folders if os.path.getmtime(os.path.join(path, d)) != stamps[d]]
-    assert 1 <= len(changed) <= 2
-    again = merge_into_snapshot(spark, path, feed, ["id"], buckets=16)
-    assert sorted(again.collect()) == merged
+def test_merge_replaces_adds_and_keeps_rows(spark):
+    path = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/table"
+    write_version(spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string"), path)
+    feed = spark.createDataFrame([(2, None), (3, "c")], "id long, v string")
+    for _ in range(2):  # merging the same feed again changes nothing
+        merged = merge_version(spark, path, feed, ["id"])
+        assert sorted(merged.collect()) == [(1, "a"), (2, None), (3, "c")]
+
+
+def test_an_interrupted_merge_leaves_the_table_as_it_was(spark):
+    path = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/table"
+    write_version(spark.createDataFrame([(1, "a")], "id long, v string"), path)
+    feed = spark.createDataFrame([(1, "b"), (2, "c")], "id long, v string")
+    broken = feed.withColumn("v", F.when(F.col("id") == 2, F.raise_error(F.lit("lost"))).otherwise(F.col("v")))
+    with pytest.raises(Exception, match="lost"):
+        merge_version(spark, path, broken, ["id"])
+    assert read_version(spark, path).collect() == [(1, "a")]
+    assert sorted(merge_version(spark, path, feed, ["id"]).collect()) == [(1, "b"), (2, "c")]
+
+
+def test_append_refuses_rows_that_break_keys_and_repeats_nothing(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    columns = "employee_id long, first_name string, job_id int, salary int, manager_id long, department_id long"
+    empty = spark.createDataFrame([], EMPLOYEES.struct)
+    stored = conform(spark.createDataFrame([(1, "Ada", 1, 10, None, 1)], columns), EMPLOYEES)
+    write_table(empty.unionByName(stored), f"{out}/employees")
+    # Made up for the test; every value is text, as delivered.
+    batch = spark.createDataFrame(
+        [
+            ("1", "Changed", "1", "99.00", None, "1"),  # stored already
+            ("2", "Bo", "1", "20.50", "1", None),
+            ("3", "Cy", "9", "30.00", None, "1"),  # no such job
+            ("4", "Di", "1", "40.00", "3", "1"),  # its manager is refused
+            ("5", "Ed", None, None, "4", "1"),  # and so is this one's
+            ("6", "Fe", "1", "60.00", "7", "1"),  # these two manage each other
+            ("7", "Gu", "1", "70.00", "6", "1"),
+            ("8", "Ha", "1", "80.00", "99", "1"),  # no such manager
+            ("9", "Io", "1", "90.00", None, "1"),
+            ("9", "Jo", "1", "90.00", None, "1"),  # one id for two people
+        ],
+        "employee_id string, first_name string, job_id string, salary string, manager_id string, department_id string",
+    )
+    parents = {"jobs": spark.createDataFrame([(1,)], "job_id int"), "departments": spark.createDataFrame([(1,)], "department_id long")}
+    for _ in range(2):
+        table = append_checked(spark, f"{out}/employees", batch, EMPLOYEES, parents, f"{out}/refused")
+        rows = sorted((r["employee_id"], r["first_name"], r["salary"]) for r in table.collect())
+        assert rows == [(1, "Ada", 10), (2, "Bo", 21), (6, "Fe", 60), (7, "Gu", 70)]
+        refused = {(r["employee_id"], r["reason"]) for r in spark.read.parquet(f"{out}/refused").collect()}
+        assert refused == {
+            (3, "unknown job_id"), (4, "refused manager_id"), (5, "refused manager_id"),
+            (8, "unknown manager_id"), (9, "employee_id missing or repeated"),
+        }
