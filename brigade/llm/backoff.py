@@ -5,10 +5,12 @@ A pair of words seen in training gets its Good-Turing discounted share of what f
 word. What the discounts leave over goes to all other words in proportion to their own
 probability, so that the chances after each word add up to one.
 
-Counts are never gathered in one place. Each task sends the words of some thousand documents to
-the partitions that own them, each distinct word or pair once, with the documents that hold it.
-The owner adds up the counts, works out the probabilities, and returns a sum per document. Only
-the table of single words, of a fixed size, is sent to every task.
+Counts are never gathered in one place. Each task sends the distinct words and word pairs of some
+thousand documents to the partitions that own them. A pair's owner depends on both of its words,
+so a word that begins a third of all pairs is spread like any other, and a frequent pair is sent
+once for each batch of documents. Owners of pairs answer with discounted counts, from which each
+batch then scores its documents. What every task needs to know about single words and about the
+weight left after each of them are tables of a fixed size.
 """
 
 from __future__ import annotations
@@ -32,8 +34,12 @@ GATHERED, MOST_DOCS = 1_500_000, 60_000
 END = mix(np.array([7], np.uint64))[0]
 START = 1 << CELL_BITS
 
-MESSAGE = "bucket int, batch string, docs binary, n_docs int, first binary, word binary, counts binary, uses binary, of_doc binary"
+WORDS = "bucket int, batch string, docs binary, n_docs int, word binary, counts binary, uses binary, of_doc binary"
 SUMS = "batch string, docs binary, sums binary, extra binary"
+PAIRS = "bucket int, batch string, first binary, word binary, counts binary, docs binary, sizes binary, text binary"
+ANSWERS = "bucket int, batch string, kept binary, docs binary, sizes binary, text binary, part int, history binary, total binary, left_over binary, seen binary"
+# The tables of histories are added up in parts of this many bits.
+PART_BITS = 18
 
 
 def discounts(counts: np.ndarray) -> np.ndarray:
@@ -62,42 +68,62 @@ def word_chances(counts: np.ndarray) -> np.ndarray:
     return kept / kept.sum()
 
 
-def _messages(pairs: bool, buckets: int):
-    """Distinct words (or pairs of word numbers) per batch of documents, for their owners."""
-
-    def pack(texts: list[tuple]) -> pa.RecordBatch:
-        docs = np.concatenate([t[0] for t in texts])
-        trained = np.concatenate([t[1] for t in texts])
-        words = np.concatenate([t[2] for t in texts])
-        sizes = np.concatenate([t[3] for t in texts])
-        doc = np.repeat(np.arange(len(docs)), sizes).astype(np.uint16)
-        if pairs:
-            word = (words >> np.uint64(64 - CELL_BITS)).astype(np.uint64)
-            first = np.r_[np.uint64(START), word[:-1]]
-            first[np.r_[0, np.cumsum(sizes)[:-1]]] = START
-            owner = (mix(first) % np.uint64(buckets)).astype(np.int64)
-            key = first << np.uint64(32) | word
-        else:
-            owner = (words >> np.uint64(64 - CELL_BITS)).astype(np.int64) * buckets >> CELL_BITS
-            key = words
-        order = np.lexsort((key, owner))
-        key, owner, doc = key[order], owner[order], doc[order]
-        begins = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])])
-        uses = np.diff(np.r_[begins, len(key)]).astype(np.uint32)
-        counts = np.add.reduceat(trained[doc].astype(np.uint32), begins, dtype=np.uint32)
-        kinds, tokens = (np.searchsorted(x, np.arange(buckets + 1)) for x in (owner[begins], owner))
-        key = key[begins]
-        columns = {"first": (key >> np.uint64(32)).astype(np.uint32), "word": key.astype(np.uint32), "counts": counts, "uses": uses}
-        name = uuid.uuid4().hex
-        head = [docs.tobytes()] + [None] * (buckets - 1)  # one owner passes the documents on
-        return pa.record_batch({
-            "bucket": pa.array(range(buckets), pa.int32()),
-            "batch": pa.array([name] * buckets),
-            "docs": pa.array(head, pa.binary()),
-            "n_docs": pa.array([len(docs)] * buckets, pa.int32()),
-            **{c: pa.array([v[a:b].tobytes() for a, b in zip(kinds, kinds[1:])], pa.binary()) for c, v in columns.items()},
-            "of_doc": pa.array([doc[a:b].tobytes() for a, b in zip(tokens, tokens[1:])], pa.binary()),
-        })
+def _pack_words(docs: np.ndarray, trained: np.ndarray, words: np.ndarray, sizes: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Distinct words of a batch of documents for their owners, with the documents that hold them."""
+    doc = np.repeat(np.arange(len(docs)), sizes).astype(np.uint16)
+    order = np.argsort(words, kind="stable")  # owners hold ranges of hashes
+    words, doc = words[order], doc[order]
+    owner = (words >> np.uint64(64 - CELL_BITS)).astype(np.int64) * buckets >> CELL_BITS
+    begins = np.flatnonzero(np.r_[True, words[1:] != words[:-1]])
+    uses = np.diff(np.r_[begins, len(words)]).astype(np.uint32)
+    counts = np.add.reduceat(trained[doc].astype(np.uint32), begins, dtype=np.uint32)
+    kinds, tokens = (np.searchsorted(x, np.arange(buckets + 1)) for x in (owner[begins], owner))
+    columns = {"word": words[begins], "counts": counts, "uses": uses}
+    return pa.record_batch({
+        "bucket": pa.array(range(buckets), pa.int32()),
+        "batch": pa.array([uuid.uuid4().hex] * buckets),
+        "docs": pa.array([docs.tobytes()] + [None] * (buckets - 1), pa.binary()),  # one owner passes them on
+        "n_docs": pa.array([len(docs)] * buckets, pa.int32()),
+        **{c: pa.array([v[a:b].tobytes() for a, b in zip(kinds, kinds[1:])], pa.binary()) for c, v in columns.items()},
+        "of_doc": pa.array([doc[a:b].tobytes() for a, b in zip(tokens, tokens[1:])], pa.binary()),
+    })
+
+
+def _pairs(text: np.ndarray, sizes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of word numbers, by owner: an order of the tokens that groups them, where
+    each pair begins in that order, the pairs, and their owners."""
+    word = text.astype(np.uint64)
+    first = np.r_[np.uint64(START), word[:-1]]
+    first[np.r_[0, np.cumsum(sizes)[:-1]]] = START
+    key = first << np.uint64(32) | word
+    owner = (mix(key) % np.uint64(buckets)).astype(np.int32)
+    order = np.lexsort((key, owner))
+    key = key[order]
+    begins = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+    return order, begins, key[begins], owner[order][begins]
+
+
+def _pack_pairs(docs: np.ndarray, trained: np.ndarray, words: np.ndarray, sizes: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Distinct pairs of a batch of documents for their owners; one of them also passes on the text."""
+    text = (words >> np.uint64(64 - CELL_BITS)).astype(np.uint32)
+    order, begins, key, owner = _pairs(text, sizes, buckets)
+    counts = np.add.reduceat(np.repeat(trained, sizes)[order].astype(np.uint32), begins, dtype=np.uint32)
+    cuts = np.searchsorted(owner, np.arange(buckets + 1))
+    name = uuid.uuid4()
+    keeper = name.int % buckets
+    to = [b for b in range(buckets) if cuts[b] < cuts[b + 1] or b == keeper]
+    columns = {"first": (key >> np.uint64(32)).astype(np.uint32), "word": key.astype(np.uint32), "counts": counts}
+    kept = {"docs": docs, "sizes": sizes.astype(np.uint32), "text": text}
+    return pa.record_batch({
+        "bucket": pa.array(to, pa.int32()),
+        "batch": pa.array([name.hex] * len(to)),
+        **{c: pa.array([v[cuts[b] : cuts[b + 1]].tobytes() for b in to], pa.binary()) for c, v in columns.items()},
+        **{c: pa.array([v.tobytes() if b == keeper else None for b in to], pa.binary()) for c, v in kept.items()},
+    })
+
+
+def _messages(pack, buckets: int):
+    """What ``pack`` makes of each batch of documents."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, n, n_docs = [], 0, 0
@@ -110,79 +136,109 @@ def _messages(pairs: bool, buckets: int):
                 for a in range(0, len(size), MOST_DOCS):
                     b = min(a + MOST_DOCS, len(size))
                     if texts and (n >= GATHERED or n_docs + b - a > MOST_DOCS):
-                        yield pack(texts)
+                        yield pack(*map(np.concatenate, zip(*texts)), buckets)
                         texts, n, n_docs = [], 0, 0
                     before, after = size[:a].sum(), size[:b].sum()
                     texts.append((keys[a:b], learn[a:b].astype(bool), words[before:after], size[a:b]))
                     n, n_docs = n + after - before, n_docs + b - a
         if texts:
-            yield pack(texts)
+            yield pack(*map(np.concatenate, zip(*texts)), buckets)
 
     return send
 
 
-def _read(table: pa.Table) -> tuple[np.ndarray, ...]:
-    """All messages of one owner: their keys, training counts, uses and message numbers."""
-    first, word, counts, uses = (
-        np.frombuffer(b"".join(x.as_py() for x in table[name]), np.uint32) for name in ("first", "word", "counts", "uses")
-    )
-    key = first.astype(np.uint64) << np.uint64(32) | word
-    distinct, which = np.unique(key, return_inverse=True)
-    return distinct, which, np.bincount(which, counts, len(distinct)).astype(np.int64), uses
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(x.as_py() for x in column), kind)
 
 
-def _returned(table: pa.Table, uses: np.ndarray, values: list[np.ndarray], extra: list[bytes | None]) -> pa.Table:
-    """For each message, the sums of ``values`` over the words of each of its documents."""
-    sums, at = [], 0
-    for message in range(len(table)):
-        n = table["n_docs"][message].as_py()
-        doc = np.frombuffer(table["of_doc"][message].as_py(), np.uint16)
-        kinds = len(table["uses"][message].as_py()) // 4
-        each = np.repeat(np.arange(at, at + kinds), uses[at : at + kinds])
-        sums.append(np.stack([np.bincount(doc, value[each], n) for value in values]).tobytes())
-        at += kinds
-    return pa.table({"batch": table["batch"], "docs": table["docs"], "sums": pa.array(sums, pa.binary()), "extra": pa.array(extra, pa.binary())})
+def _totals(key: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys, the place of each key among them, and their added counts."""
+    distinct, which = np.unique(key, return_inverse=True)
+    return distinct, which, np.bincount(which, counts, len(distinct)).astype(np.int64)
 
 
 def _score_words(table: pa.Table) -> pa.Table:
-    """Exact counts of single words: sums of log10(count + 1) and of known words."""
-    distinct, which, total, uses = _read(table)
+    """Exact counts of single words: for each batch and document, sums of log10(count + 1), of known
+    words and of words; and once, how many words were seen and the counts of their numbers."""
+    distinct, which, total = _totals(_joined(table["word"], np.uint64), _joined(table["counts"], np.uint32))
     seen = total > 0
     cells, places = np.unique((distinct[seen] >> np.uint64(64 - CELL_BITS)).astype(np.int64), return_inverse=True)
     facts = np.r_[int(seen.sum()), len(cells), cells, np.bincount(places, total[seen]).astype(np.int64)].astype(np.int64)
     values = [np.log10(total + 1.0)[which], seen.astype(float)[which], np.ones(len(which))]
-    return _returned(table, uses, values, [facts.tobytes()] + [None] * (len(table) - 1))
+    sums, at = [], 0
+    for n, uses, of_doc in zip(table["n_docs"].to_pylist(), table["uses"], table["of_doc"]):
+        uses, doc = np.frombuffer(uses.as_py(), np.uint32), np.frombuffer(of_doc.as_py(), np.uint16)
+        each = np.repeat(np.arange(at, at + len(uses)), uses)
+        sums.append(np.stack([np.bincount(doc, value[each], n) for value in values]).tobytes())
+        at += len(uses)
+    extra = [facts.tobytes()] + [None] * (len(table) - 1)
+    return pa.table({"batch": table["batch"], "docs": table["docs"], "sums": pa.array(sums, pa.binary()), "extra": pa.array(extra, pa.binary())})
 
 
-def _score_pairs(chances):
+def _count_pairs(chances):
+    """Discounted counts for each batch that asked, and what they add up to after each first word."""
+
+    def count(table: pa.Table) -> pa.Table:
+        first, word = _joined(table["first"], np.uint32), _joined(table["word"], np.uint32)
+        distinct, which, total = _totals(first.astype(np.uint64) << np.uint64(32) | word, _joined(table["counts"], np.uint32))
+        kept = total * discounts(total)[np.where(total <= LARGEST_DISCOUNTED, total, 0)]
+        sizes = [len(x.as_py()) // 4 for x in table["first"]]
+        ends = np.cumsum(sizes)
+        found = kept.astype(np.float32)[which]
+        answers = table.select(["bucket", "batch", "docs", "sizes", "text"]).append_column(
+            "kept", pa.array([found[b - n : b].tobytes() for n, b in zip(sizes, ends)], pa.binary())
+        )
+        seen = total > 0
+        history, words = (distinct[seen] >> np.uint64(32)).astype(np.uint32), (distinct[seen] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        begins = np.flatnonzero(np.r_[True, history[1:] != history[:-1]][: len(history)])
+        facts = {"history": history[begins]}
+        for name, values in (("total", total[seen]), ("left_over", (total - kept)[seen]), ("seen", chances.value[words])):
+            facts[name] = np.add.reduceat(values.astype(float), begins).astype(np.float32) if len(begins) else np.zeros(0, np.float32)
+        parts, cuts = np.unique(facts["history"] >> np.uint32(PART_BITS), return_index=True)
+        cuts = np.r_[cuts, len(begins)]
+        added = {c: pa.array([v[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for c, v in facts.items()}
+        both = pa.concat_tables([answers, pa.table({"part": pa.array(parts.astype(np.int32)), **added})], promote_options="default")
+        return both.select([field.split()[0] for field in ANSWERS.split(", ")])
+
+    return count
+
+
+def _weigh_histories(table: pa.Table) -> pa.Table:
+    """For one part of the first words: log10 of what follows each, and of its back-off weight."""
+    at = (_joined(table["history"], np.uint32) & np.uint32((1 << PART_BITS) - 1)).astype(np.int64)
+    after, left, seen = (np.bincount(at, _joined(table[c], np.float32), 1 << PART_BITS) for c in ("total", "left_over", "seen"))
+    # Where no count was discounted, one more word than was seen makes room for the others.
+    full = left < 1e-6
+    after, left = after + full, np.where(full, 1.0, left)
+    weights = np.log10(np.stack([after, left / after / np.maximum(1 - seen, 1e-12)])).astype(np.float32)
+    return pa.table({"part": table["part"][:1], "weights": pa.array([weights.tobytes()], pa.binary())})
+
+
+def _score_pairs(chances, weights, buckets: int):
+    """The log10 probability of each document of a batch."""
+
     def score(table: pa.Table) -> pa.Table:
-        distinct, which, total, uses = _read(table)
-        first, word = distinct >> np.uint64(32), (distinct & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        chance = chances.value[word].astype(float)
-        begins = np.flatnonzero(np.r_[True, first[1:] != first[:-1]])[: len(first)]
-        history = np.cumsum(np.r_[True, first[1:] != first[:-1]])[: len(first)] - 1
-        factor = discounts(total)
-        after = np.add.reduceat(total, begins).astype(float) if len(begins) else np.zeros(0)
-        kept = total * factor[np.where(total <= LARGEST_DISCOUNTED, total, 0)]
-        left = after - (np.add.reduceat(kept, begins) if len(begins) else after)
-        # Where no count was discounted, one more word than was seen makes room for the others.
-        full = left < 1e-9
-        after, left = after + full, np.where(full, 1.0, left)
-        others = 1 - (np.add.reduceat(np.where(total > 0, chance, 0), begins) if len(begins) else after)
-        backed_off = chance * (left / after / np.maximum(others, 1e-12))[history]
-        found = np.log10(np.where(total > 0, kept / after[history], backed_off))
-        return _returned(table, uses, [found[which]], [None] * len(table))
+        table = table.sort_by("bucket")
+        docs, sizes, text = (
+            np.frombuffer(next(x.as_py() for x in table[c] if x.is_valid), kind) for c, kind in (("docs", np.int64), ("sizes", np.uint32), ("text", np.uint32))
+        )
+        order, begins, key, _ = _pairs(text, sizes, buckets)
+        kept = _joined(table["kept"], np.float32).astype(float)
+        first, word = (key >> np.uint64(32)).astype(np.int64), (key & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        after, backed_off = weights.value
+        found = np.where(kept > 0, np.log10(np.where(kept > 0, kept, 1)) - after[first], np.log10(chances.value[word].astype(float)) + backed_off[first])
+        doc = np.repeat(np.arange(len(docs)), sizes)[order]
+        sums = np.bincount(doc, np.repeat(found, np.diff(np.r_[begins, len(order)])), len(docs))
+        return pa.table({"row_key": docs, "sum_0": sums})
 
     return score
 
 
-def _per_document(n_sums: int):
-    def total(table: pa.Table) -> pa.Table:
-        docs = np.frombuffer(next(x.as_py() for x in table["docs"] if x.is_valid), np.int64)
-        sums = sum(np.frombuffer(x.as_py(), np.float64) for x in table["sums"]).reshape(n_sums, -1)
-        return pa.table({"row_key": docs, **{f"sum_{i}": sums[i] for i in range(n_sums)}})
-
-    return total
+def _per_document(table: pa.Table) -> pa.Table:
+    """What all owners of words returned for the documents of one batch."""
+    docs = np.frombuffer(next(x.as_py() for x in table["docs"] if x.is_valid), np.int64)
+    logs, known, tokens = sum(np.frombuffer(x.as_py(), np.float64) for x in table["sums"]).reshape(3, -1)
+    return pa.table({"row_key": docs, "logs": logs, "known": known, "tokens": tokens})
 
 
 def score_texts(docs: DataFrame, learn) -> DataFrame:
@@ -192,7 +248,7 @@ def score_texts(docs: DataFrame, learn) -> DataFrame:
     ``train_tokens``, ``base_score`` (single words with one added to each count) and ``score``
     (the back-off model). A-Z are read in lower case. A null or empty text is just an end.
     Repeated rows are scored alike, and each is learned from. Discounts are estimated by each
-    partition from all pairs that it owns; the number of partitions is
+    partition from the pairs that it owns; the number of partitions is
     ``spark.sql.shuffle.partitions``.
     """
     spark = docs.sparkSession
@@ -201,12 +257,7 @@ def score_texts(docs: DataFrame, learn) -> DataFrame:
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text", F.coalesce(learn, F.lit(False)).alias("learn"))
     sent = texts.select("row_key", "text", "learn")
 
-    def totals(scored: DataFrame, n: int) -> DataFrame:
-        columns = ", ".join(f"sum_{i} double" for i in range(n))
-        found = scored.groupBy("batch").applyInArrow(_per_document(n), f"row_key long, {columns}")
-        return found.groupBy("row_key").agg(*[F.first(f"sum_{i}").alias(f"sum_{i}") for i in range(n)])
-
-    single = stored(sent.mapInArrow(_messages(False, buckets), MESSAGE).groupBy("bucket").applyInArrow(_score_words, SUMS), folder, "words")
+    single = stored(sent.mapInArrow(_messages(_pack_words, buckets), WORDS).groupBy("bucket").applyInArrow(_score_words, SUMS), folder, "words")
     counts, n_words = np.zeros(1 << CELL_BITS, np.int64), 0
     for (facts,) in single.where("extra is not null").select("extra").toLocalIterator():  # fills a table of fixed size
         words, n, *_ = facts = np.frombuffer(facts, np.int64)
@@ -214,9 +265,18 @@ def score_texts(docs: DataFrame, learn) -> DataFrame:
         counts[facts[2 : 2 + n]] += facts[2 + n :]
     n_tokens = int(counts.sum())
     chances = spark.sparkContext.broadcast(word_chances(counts).astype(np.float32))
-    paired = sent.mapInArrow(_messages(True, buckets), MESSAGE).groupBy("bucket").applyInArrow(_score_pairs(chances), SUMS)
-    words = totals(single, 3).toDF("row_key", "logs", "known", "tokens")
-    scores = stored(words.join(totals(paired, 1), "row_key"), folder, "scores")
+    answers = stored(sent.mapInArrow(_messages(_pack_pairs, buckets), PAIRS).groupBy("bucket").applyInArrow(_count_pairs(chances), ANSWERS), folder, "pairs")
+    parts = answers.where("part is not null").select("part", "history", "total", "left_over", "seen")
+    weights = np.zeros((2, (START >> PART_BITS) + 1, 1 << PART_BITS), np.float32)
+    for part, found in parts.groupBy("part").applyInArrow(_weigh_histories, "part int, weights binary").toLocalIterator():
+        weights[:, part] = np.frombuffer(found, np.float32).reshape(2, -1)  # a table of fixed size
+    weights = spark.sparkContext.broadcast(weights.reshape(2, -1))
+    asked = answers.where("part is null").select("bucket", "batch", "kept", "docs", "sizes", "text")
+    paired = asked.groupBy("batch").applyInArrow(_score_pairs(chances, weights, buckets), "row_key long, sum_0 double")
+    words = single.groupBy("batch").applyInArrow(_per_document, "row_key long, logs double, known double, tokens double")
+    # Repeated rows share a key and have equal sums.
+    words, paired = (x.groupBy("row_key").agg(*[F.first(c).alias(c) for c in x.columns[1:]]) for x in (words, paired))
+    scores = stored(words.join(paired, "row_key"), folder, "scores")
     return texts.select("doc_id", "row_key").join(scores, "row_key").select(
         "doc_id",
         F.round("tokens").cast("long").alias("n_tokens"),

@@ -241,6 +241,38 @@ def test_back_off_scores(spark, docs, rows):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_back_off_scores_equal_those_of_a_small_model(spark, docs, rows):
+    """One partition owns all pairs, so its discounts are those of the whole corpus."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        found = {r.doc_id: r.score for r in backoff.score_texts(docs, F.col("doc_id") % 3 != 0).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    sentences = {i: [*words_of(text, lower=True), None] for i, text in rows}
+    pairs = Counter(p for i, words in sentences.items() if i % 3 for p in zip(["<start>", *words], words))
+    words = Counter(w for i, words in sentences.items() if i % 3 for w in words)
+    chances = backoff.word_chances(np.r_[list(words.values()), np.zeros((1 << backoff.CELL_BITS) - len(words), np.int64)])
+    chance = dict(zip(words, chances))
+    factor = backoff.discounts(np.array(list(pairs.values())))
+    kept = {p: n * (factor[n] if n <= backoff.LARGEST_DISCOUNTED else 1) for p, n in pairs.items()}
+    after, left, seen = Counter(), Counter(), Counter()
+    for (first, word), n in pairs.items():
+        after[first] += n
+        left[first] += n - kept[first, word]
+        seen[first] += chance[word]
+
+    def probability(first, word):
+        full = left[first] < 1e-6
+        total, rest = after[first] + full, 1 if full else left[first]
+        if (first, word) in pairs:
+            return kept[first, word] / total
+        return chance.get(word, chances[-1]) * rest / total / (1 - seen[first])
+
+    for i, sentence in sentences.items():
+        assert found[i] == pytest.approx(sum(math.log10(probability(*p)) for p in zip(["<start>", *sentence], sentence)), rel=1e-4)
+
+
 def test_word_chances_add_up():
     for counts in ([0, 0, 0], [5, 0, 9, 1, 1, 2], [7, 8], [9, 9, 0], [1] * 50 + [2] * 20 + [3] * 9 + [0]):
         chances = backoff.word_chances(np.array(counts))
