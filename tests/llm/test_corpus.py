@@ -250,8 +250,9 @@ def test_back_off_scores_equal_those_of_a_small_model(spark, docs, rows):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
     sentences = {i: [*words_of(text, lower=True), None] for i, text in rows}
-    pairs = Counter(p for i, words in sentences.items() if i % 3 for p in zip(["<start>", *words], words))
-    words = Counter(w for i, words in sentences.items() if i % 3 for w in words)
+    learned = [sentences[i] for i, _ in rows if i % 3]
+    pairs = Counter(p for words in learned for p in zip(["<start>", *words], words))
+    words = Counter(w for words in learned for w in words)
     chances = backoff.word_chances(np.r_[list(words.values()), np.zeros((1 << backoff.CELL_BITS) - len(words), np.int64)])
     chance = dict(zip(words, chances))
     factor = backoff.discounts(np.array(list(pairs.values())))
