@@ -12,25 +12,28 @@ def _line_key(line):
     return F.when(F.trim(line) != "", F.xxhash64(F.trim(line)))
 
 
-def drop_site_lines(docs: DataFrame, site: str = "source", max_share: float = 0.02, least_docs: int = 5) -> DataFrame:
+def drop_site_lines(docs: DataFrame, site: str = "source", max_share: float = 0.05, least_docs: int = 5) -> DataFrame:
     """``docs`` with ``text`` rid of its site's boilerplate, plus ``n_lines`` and ``n_dropped``.
 
-    A line is boilerplate on a site if more than ``max_share`` of the site's documents contain
-    it, and at least ``least_docs`` do. Lines are compared without leading and trailing blanks;
+    A line is boilerplate on a site if more than ``max_share`` of the site's distinct texts
+    contain it, and at least ``least_docs`` do. Copies of a text count once, so that they cannot
+    make its own lines boilerplate. Lines are compared without leading and trailing blanks;
     blank lines stay. Documents without a site form one site together. A null text stays null
-    with zero lines; a text that is all boilerplate becomes empty. Repeated rows count as
-    documents of their own. The added columns replace input columns of the same names.
+    with zero lines; a text that is all boilerplate becomes empty. The added columns replace
+    input columns of the same names.
 
-    Boilerplate is found from one row for each distinct line of a document, added up per task
-    before it is shuffled. A site has at most its mean number of lines divided by ``max_share``
+    Boilerplate is found from the hashes of each distinct text and line; texts are not
+    shuffled. A site has at most its mean number of lines divided by ``max_share``
     boilerplate lines, so the list that documents are checked against stays short.
     """
     lines = F.split("row.text", "\n", -1)
     rows = docs.select(F.struct("*").alias("row")).withColumn("site", F.col(f"row.`{site}`"))
-    totals = rows.groupBy("site").agg(F.count("*").alias("docs"))
+    texts = rows.where("row.text is not null").withColumn("copy", F.xxhash64("row.text"))
+    totals = texts.select("site", "copy").distinct().groupBy("site").agg(F.count("*").alias("docs"))
     uses = (
-        rows.select("site", F.explode(F.array_distinct(F.transform(lines, _line_key))).alias("line"))
+        texts.select("site", "copy", F.explode(F.array_distinct(F.transform(lines, _line_key))).alias("line"))
         .where("line is not null")
+        .distinct()
         .groupBy("site", "line")
         .agg(F.count("*").alias("uses"))
         .where(F.col("uses") >= least_docs)

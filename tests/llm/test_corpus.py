@@ -119,6 +119,14 @@ def test_site_lines(spark):
     assert sitelines.drop_site_lines(docs.limit(0)).count() == 0
 
 
+def test_copies_of_a_text_do_not_make_it_boilerplate(spark):
+    """Thirty copies of one text and five that differ in a line, among a hundred others with a menu."""
+    texts = ["clean\nprose"] * 30 + [f"close\ncopy {i}" for i in range(5)] + [f"Menu\nown {i}" for i in range(100)]
+    docs = spark.createDataFrame([(i, "a", t) for i, t in enumerate(texts)], "doc_id long, source string, text string")
+    found = {r.doc_id: r.text for r in sitelines.drop_site_lines(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == [t.removeprefix("Menu\n") for t in texts]
+
+
 def test_token_pieces_join_to_the_ids_of_the_text():
     rng = random.Random(1)
     signs = [" ", "  ", "\n", "\t", "a", "B", "é", "×", "'", "'s", "'ll", ".", "1", "ß", "日", "“", "́", "\x1c", "\u0085", "　", "*", "я"]
