@@ -128,7 +128,7 @@ def _estimated_repeated(marks: np.ndarray, hashes: np.ndarray, filter_bits: int)
     return found
 
 
-WINDOW = np.dtype([("anchor", "u8"), ("words", "u4"), ("key", "i8"), ("start", "u4"), ("state", "u1")])
+WINDOW = np.dtype([("anchor", "u8"), ("words", "u8"), ("key", "i8"), ("start", "u4"), ("state", "u1")])
 # A task settles windows that repeat within what it has gathered. ALONE: seen once so far; TOLD:
 # sent once so that others learn of it; SETTLED: its further copies, which may go to any task.
 ALONE, TOLD, SETTLED = 0, 1, 2
@@ -172,7 +172,7 @@ def _candidates(window: int, filter_bits: int, sketch, buckets: int):
                 first = first[likely]
                 found = np.zeros(len(first), WINDOW)
                 found["anchor"] = hashes[likely]
-                found["words"] = span_hashes(block.word_hashes, first, first + window) >> np.uint64(32)
+                found["words"] = span_hashes(block.word_hashes, first, first + window)
                 doc = block.doc_of_word[first]
                 found["key"] = keys[rows][doc]
                 found["start"] = first - block.word_bounds[doc]

@@ -67,6 +67,15 @@ def test_passages(docs, rows):
     assert Counter(map(tuple, passages.remove_repeated_passages(docs).collect())) == want
 
 
+def test_different_windows_around_one_phrase_are_told_apart():
+    """Both halves of a window's hash count: these share the phrase and one half each."""
+    found = np.zeros(3, passages.WINDOW)
+    found["anchor"], found["key"] = 5, [1, 2, 3]
+    found["words"] = np.array([7 << 32 | 1, 7 << 32 | 2, 8 << 32 | 1], np.uint64)
+    sent = pa.Table.from_batches(passages._pack(found, 1))
+    assert len(passages._repeated_runs(sent)) == 0
+
+
 def test_near_duplicate_groups(spark, docs, rows):
     found = {r.doc_id: r for r in simhash.group_near_duplicates(docs).collect()}
     assert found[0].fingerprint == found[1].fingerprint == 0
