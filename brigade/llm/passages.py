@@ -143,14 +143,20 @@ def _order(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pack(found: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Rows for each bucket; column by column, since most columns then compress well."""
+    """Rows for each bucket; column by column, since most columns then compress well.
+
+    Equal windows meet in the bucket of their hash. Their anchor must not choose it: all windows
+    around a frequent run of words share that.
+    """
     order, new = _order(found)
     run = np.cumsum(new) - 1
     many = np.bincount(run)[run] > 1
     state = np.where(many, np.where(new, TOLD, SETTLED), ALONE)
     found["state"][order] = state
-    spread = np.where(found["state"] == SETTLED, found["key"].view("u8") + found["start"] // 64, found["anchor"] >> np.uint64(7))
+    spread = np.where(found["state"] == SETTLED, found["key"].view("u8") + found["start"] // 64, found["words"])
     bucket = (spread % np.uint64(buckets)).astype(np.int32)
+    for name in ("anchor", "words"):
+        found[name][found["state"] == SETTLED] = 0  # no longer compared
     order = np.lexsort((found["start"], found["key"], bucket))
     found, bucket = found[order], bucket[order]
     cuts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from brigade.llm import backoff, contamination, language, packing, passages, quality, records, simhash, sitelines, warc
-from brigade.llm.text import TextBlock, text_blocks
+from brigade.llm.text import TextBlock, mix, text_blocks
 from brigade.llm.tokens import Encoder, tokenizer_definition
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -76,6 +76,16 @@ def test_different_windows_around_one_phrase_are_told_apart():
     assert len(passages._repeated_runs(sent)) == 0
 
 
+def test_windows_around_one_phrase_spread_over_all_buckets():
+    found = np.zeros(8000, passages.WINDOW)
+    found["anchor"], found["key"], found["words"] = 5 << 7, np.arange(8000), mix(np.arange(1, 8001, dtype=np.uint64))
+    sent = [pa.Table.from_batches(passages._pack(part.copy(), 8)) for part in (found, found[::-1])]
+    sizes = [len(state.as_py()) for state in sent[0]["state"]]
+    assert len(sizes) == 8 and max(sizes) < 1200
+    # Each window was sent twice, and both of its places are repeats.
+    assert sum(len(passages._repeated_runs(pa.concat_tables(t.slice(b, 1) for t in sent))) for b in range(8)) == 16_000
+
+
 def test_near_duplicate_groups(spark, docs, rows):
     found = {r.doc_id: r for r in simhash.group_near_duplicates(docs).collect()}
     assert found[0].fingerprint == found[1].fingerprint == 0
