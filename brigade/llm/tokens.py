@@ -2,13 +2,16 @@
 
 A byte-level BPE tokenizer never merges across the places where its splitting pattern must begin
 anew: at white space after a visible character, and at punctuation after a letter. Texts are cut
-there, and the ids of the pieces, joined up, are those of the text. Since pieces repeat, each
+there, and the ids of the pieces, joined up, are those of the text. A token added to the
+vocabulary, such as an end-of-text mark, has one id wherever it stands and is a piece of its own. Since pieces repeat, each
 Python worker remembers the ids of those it has seen in a table of fixed size.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import re
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -26,7 +29,20 @@ _VISIBLE = (_ASCII >= 0x21) & (_ASCII <= 0x7E)
 _POINT = _VISIBLE & ~_LETTER & ~_DIGIT
 
 
-def piece_starts(block: TextBlock) -> np.ndarray:
+def _added_spans(block: TextBlock, added: re.Pattern[bytes]) -> list[tuple[int, int]]:
+    """Where added tokens stand inside the block's texts."""
+    data, spans, at = block.data.tobytes(), [], 0
+    while found := added.search(data, at):
+        start = found.start()
+        end_of_text = int(block.bounds[np.searchsorted(block.bounds, start, "right")])
+        found = added.match(data, start, end_of_text)
+        at = found.end() if found else start + 1
+        if found:
+            spans.append(found.span())
+    return spans
+
+
+def piece_starts(block: TextBlock, added: re.Pattern[bytes] | None = None) -> np.ndarray:
     """Where the block's texts can be cut without changing their ids."""
     data = block.data
     before, lead = np.zeros_like(data), np.zeros_like(data)
@@ -38,6 +54,10 @@ def piece_starts(block: TextBlock) -> np.ndarray:
     cut = (WHITE[data] & visible) | (_POINT[data] & (_LETTER[before] | latin))
     some = np.diff(block.bounds) > 0
     cut[block.bounds[:-1][some]] = True
+    for start, end in _added_spans(block, added) if added else ():
+        cut[start:end] = False
+        cut[start] = True
+        cut[end : end + 1] = True
     return np.flatnonzero(cut)
 
 
@@ -47,7 +67,8 @@ class Encoder:
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already fills the cores
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        added = sorted((t["content"].encode() for t in json.loads(definition).get("added_tokens") or ()), key=len, reverse=True)
+        self._added = re.compile(b"|".join(map(re.escape, added))) if added else None
         self._forget()
 
     def _forget(self) -> None:
@@ -66,7 +87,7 @@ class Encoder:
         """Ids of all texts, each followed by ``end``, and where each text's ids begin."""
         if self._used > REMEMBERED:
             self._forget()
-        starts = piece_starts(block)
+        starts = piece_starts(block, self._added)
         ends = np.r_[starts[1:], len(block.data)] if len(starts) else starts
         hashes = span_hashes(block.data, starts, ends)
         slot = (hashes & np.uint64(SLOTS - 1)).astype(np.int64)

@@ -148,10 +148,9 @@ def test_copies_of_a_text_do_not_make_it_boilerplate(spark):
 
 def test_token_pieces_join_to_the_ids_of_the_text():
     rng = random.Random(1)
-    signs = [" ", "  ", "\n", "\t", "a", "B", "é", "×", "'", "'s", "'ll", ".", "1", "ß", "日", "“", "́", "\x1c", "\u0085", "　", "*", "я"]
+    signs = [" ", "  ", "\n", "\t", "a", "B", "é", "×", "'", "'s", "'ll", ".", "1", "ß", "日", "“", "́", "\x1c", "\u0085", "　", "*", "я", "<|endoftext|>", "<|endof", "text|>"]
     texts = ["".join(rng.choices(signs, k=rng.randint(0, 25))) for _ in range(3000)] + ["<|endoftext|>", None]
     tokenizer = Tokenizer.from_str(tokenizer_definition())
-    tokenizer.encode_special_tokens = True
     want = [e.ids + [2] for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
     encoder = Encoder(tokenizer_definition())
     for _ in range(2):
