@@ -8,8 +8,8 @@ probability, so that the chances after each word add up to one.
 Counts are never gathered in one place. Each task sends the distinct words and word pairs of some
 thousand documents to the partitions that own them. A pair's owner depends on both of its words,
 so a word that begins a third of all pairs is spread like any other, and a frequent pair is sent
-once for each batch of documents. Owners of pairs answer with discounted counts, from which each
-batch then scores its documents. What every task needs to know about single words and about the
+once for each batch of documents, as is a frequent word. Owners answer with counts, those of pairs
+discounted, from which each batch then scores its documents. What every task needs to know about single words and about the
 weight left after each of them are tables of a fixed size.
 """
 
@@ -34,8 +34,8 @@ GATHERED, MOST_DOCS = 1_500_000, 60_000
 END = mix(np.array([7], np.uint64))[0]
 START = 1 << CELL_BITS
 
-WORDS = "bucket int, batch string, docs binary, n_docs int, word binary, counts binary, uses binary, of_doc binary"
-SUMS = "batch string, docs binary, sums binary, extra binary"
+WORDS = "bucket int, batch string, word binary, counts binary, docs binary, uses binary, of_doc binary"
+TOTALS = "bucket int, batch string, total binary, docs binary, uses binary, of_doc binary, extra binary"
 PAIRS = "bucket int, batch string, first binary, word binary, counts binary, docs binary, sizes binary, text binary"
 ANSWERS = "bucket int, batch string, kept binary, docs binary, sizes binary, text binary, part int, history binary, total binary, left_over binary, seen binary"
 # The tables of histories are added up in parts of this many bits.
@@ -68,24 +68,40 @@ def word_chances(counts: np.ndarray) -> np.ndarray:
     return kept / kept.sum()
 
 
+def _steps(doc: np.ndarray) -> np.ndarray:
+    """Steps between neighbouring values, modulo 2**16, low bytes before high ones: these compress well."""
+    return np.diff(doc, prepend=np.uint16(0)).view(np.uint8).reshape(-1, 2).T
+
+
+def _from_steps(steps: np.ndarray) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(steps.reshape(2, -1).T).view(np.uint16), dtype=np.uint16)
+
+
 def _pack_words(docs: np.ndarray, trained: np.ndarray, words: np.ndarray, sizes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Distinct words of a batch of documents for their owners, with the documents that hold them."""
+    """Distinct words of a batch of documents for their owners; one of them also passes on which
+    documents hold each word."""
     doc = np.repeat(np.arange(len(docs)), sizes).astype(np.uint16)
     order = np.argsort(words, kind="stable")  # owners hold ranges of hashes
     words, doc = words[order], doc[order]
-    owner = (words >> np.uint64(64 - CELL_BITS)).astype(np.int64) * buckets >> CELL_BITS
     begins = np.flatnonzero(np.r_[True, words[1:] != words[:-1]])
     uses = np.diff(np.r_[begins, len(words)]).astype(np.uint32)
     counts = np.add.reduceat(trained[doc].astype(np.uint32), begins, dtype=np.uint32)
-    kinds, tokens = (np.searchsorted(x, np.arange(buckets + 1)) for x in (owner[begins], owner))
-    columns = {"word": words[begins], "counts": counts, "uses": uses}
+    words = words[begins]
+    owner = (words >> np.uint64(64 - CELL_BITS)).astype(np.int64) * buckets >> CELL_BITS
+    return _addressed(owner, {"word": words, "counts": counts}, {"docs": docs, "uses": uses, "of_doc": _steps(doc)}, buckets)
+
+
+def _addressed(owner: np.ndarray, columns: dict[str, np.ndarray], kept: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:
+    """A row for each owner with its part of ``columns``, and ``kept`` whole in a row chosen at random."""
+    cuts = np.searchsorted(owner, np.arange(buckets + 1))
+    name = uuid.uuid4()
+    keeper = name.int % buckets
+    to = [b for b in range(buckets) if cuts[b] < cuts[b + 1] or b == keeper]
     return pa.record_batch({
-        "bucket": pa.array(range(buckets), pa.int32()),
-        "batch": pa.array([uuid.uuid4().hex] * buckets),
-        "docs": pa.array([docs.tobytes()] + [None] * (buckets - 1), pa.binary()),  # one owner passes them on
-        "n_docs": pa.array([len(docs)] * buckets, pa.int32()),
-        **{c: pa.array([v[a:b].tobytes() for a, b in zip(kinds, kinds[1:])], pa.binary()) for c, v in columns.items()},
-        "of_doc": pa.array([doc[a:b].tobytes() for a, b in zip(tokens, tokens[1:])], pa.binary()),
+        "bucket": pa.array(to, pa.int32()),
+        "batch": pa.array([name.hex] * len(to)),
+        **{c: pa.array([v[cuts[b] : cuts[b + 1]].tobytes() for b in to], pa.binary()) for c, v in columns.items()},
+        **{c: pa.array([v.tobytes() if b == keeper else None for b in to], pa.binary()) for c, v in kept.items()},
     })
 
 
@@ -108,18 +124,8 @@ def _pack_pairs(docs: np.ndarray, trained: np.ndarray, words: np.ndarray, sizes:
     text = (words >> np.uint64(64 - CELL_BITS)).astype(np.uint32)
     order, begins, key, owner = _pairs(text, sizes, buckets)
     counts = np.add.reduceat(np.repeat(trained, sizes)[order].astype(np.uint32), begins, dtype=np.uint32)
-    cuts = np.searchsorted(owner, np.arange(buckets + 1))
-    name = uuid.uuid4()
-    keeper = name.int % buckets
-    to = [b for b in range(buckets) if cuts[b] < cuts[b + 1] or b == keeper]
     columns = {"first": (key >> np.uint64(32)).astype(np.uint32), "word": key.astype(np.uint32), "counts": counts}
-    kept = {"docs": docs, "sizes": sizes.astype(np.uint32), "text": text}
-    return pa.record_batch({
-        "bucket": pa.array(to, pa.int32()),
-        "batch": pa.array([name.hex] * len(to)),
-        **{c: pa.array([v[cuts[b] : cuts[b + 1]].tobytes() for b in to], pa.binary()) for c, v in columns.items()},
-        **{c: pa.array([v.tobytes() if b == keeper else None for b in to], pa.binary()) for c, v in kept.items()},
-    })
+    return _addressed(owner, columns, {"docs": docs, "sizes": sizes.astype(np.uint32), "text": text}, buckets)
 
 
 def _messages(pack, buckets: int):
@@ -157,22 +163,19 @@ def _totals(key: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return distinct, which, np.bincount(which, counts, len(distinct)).astype(np.int64)
 
 
-def _score_words(table: pa.Table) -> pa.Table:
-    """Exact counts of single words: for each batch and document, sums of log10(count + 1), of known
-    words and of words; and once, how many words were seen and the counts of their numbers."""
+def _count_words(table: pa.Table) -> pa.Table:
+    """Exact counts of single words for each batch that asked; and once, how many words were seen
+    and the counts of their numbers."""
     distinct, which, total = _totals(_joined(table["word"], np.uint64), _joined(table["counts"], np.uint32))
     seen = total > 0
     cells, places = np.unique((distinct[seen] >> np.uint64(64 - CELL_BITS)).astype(np.int64), return_inverse=True)
     facts = np.r_[int(seen.sum()), len(cells), cells, np.bincount(places, total[seen]).astype(np.int64)].astype(np.int64)
-    values = [np.log10(total + 1.0)[which], seen.astype(float)[which], np.ones(len(which))]
-    sums, at = [], 0
-    for n, uses, of_doc in zip(table["n_docs"].to_pylist(), table["uses"], table["of_doc"]):
-        uses, doc = np.frombuffer(uses.as_py(), np.uint32), np.frombuffer(of_doc.as_py(), np.uint16)
-        each = np.repeat(np.arange(at, at + len(uses)), uses)
-        sums.append(np.stack([np.bincount(doc, value[each], n) for value in values]).tobytes())
-        at += len(uses)
-    extra = [facts.tobytes()] + [None] * (len(table) - 1)
-    return pa.table({"batch": table["batch"], "docs": table["docs"], "sums": pa.array(sums, pa.binary()), "extra": pa.array(extra, pa.binary())})
+    found = total[which]
+    sizes = [len(x.as_py()) // 8 for x in table["word"]]
+    answers = pa.array([found[b - n : b].tobytes() for n, b in zip(sizes, np.cumsum(sizes))], pa.binary())
+    extra = pa.array([facts.tobytes()] + [None] * (len(table) - 1), pa.binary())
+    found = table.append_column("total", answers).append_column("extra", extra)
+    return found.select([field.split()[0] for field in TOTALS.split(", ")])
 
 
 def _count_pairs(chances):
@@ -234,11 +237,16 @@ def _score_pairs(chances, weights, buckets: int):
     return score
 
 
-def _per_document(table: pa.Table) -> pa.Table:
-    """What all owners of words returned for the documents of one batch."""
-    docs = np.frombuffer(next(x.as_py() for x in table["docs"] if x.is_valid), np.int64)
-    logs, known, tokens = sum(np.frombuffer(x.as_py(), np.float64) for x in table["sums"]).reshape(3, -1)
-    return pa.table({"row_key": docs, "logs": logs, "known": known, "tokens": tokens})
+def _score_words(table: pa.Table) -> pa.Table:
+    """For each document of a batch, sums of log10(count + 1), of known words and of words."""
+    table = table.sort_by("bucket")
+    docs, uses, of_doc = (
+        np.frombuffer(next(x.as_py() for x in table[c] if x.is_valid), kind) for c, kind in (("docs", np.int64), ("uses", np.uint32), ("of_doc", np.uint8))
+    )
+    of_doc = _from_steps(of_doc)
+    total = np.repeat(_joined(table["total"], np.int64), uses)
+    logs, known = (np.bincount(of_doc, value, len(docs)) for value in (np.log10(total + 1.0), total > 0))
+    return pa.table({"row_key": docs, "logs": logs, "known": known, "tokens": np.bincount(of_doc, minlength=len(docs)).astype(float)})
 
 
 def score_texts(docs: DataFrame, learn) -> DataFrame:
@@ -257,7 +265,7 @@ def score_texts(docs: DataFrame, learn) -> DataFrame:
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text", F.coalesce(learn, F.lit(False)).alias("learn"))
     sent = texts.select("row_key", "text", "learn")
 
-    single = stored(sent.mapInArrow(_messages(_pack_words, buckets), WORDS).groupBy("bucket").applyInArrow(_score_words, SUMS), folder, "words")
+    single = stored(sent.mapInArrow(_messages(_pack_words, buckets), WORDS).groupBy("bucket").applyInArrow(_count_words, TOTALS), folder, "words")
     counts, n_words = np.zeros(1 << CELL_BITS, np.int64), 0
     for (facts,) in single.where("extra is not null").select("extra").toLocalIterator():  # fills a table of fixed size
         words, n, *_ = facts = np.frombuffer(facts, np.int64)
@@ -273,7 +281,8 @@ def score_texts(docs: DataFrame, learn) -> DataFrame:
     weights = spark.sparkContext.broadcast(weights.reshape(2, -1))
     asked = answers.where("part is null").select("bucket", "batch", "kept", "docs", "sizes", "text")
     paired = asked.groupBy("batch").applyInArrow(_score_pairs(chances, weights, buckets), "row_key long, sum_0 double")
-    words = single.groupBy("batch").applyInArrow(_per_document, "row_key long, logs double, known double, tokens double")
+    counted = single.select("bucket", "batch", "total", "docs", "uses", "of_doc")
+    words = counted.groupBy("batch").applyInArrow(_score_words, "row_key long, logs double, known double, tokens double")
     # Repeated rows share a key and have equal sums.
     words, paired = (x.groupBy("row_key").agg(*[F.first(c).alias(c) for c in x.columns[1:]]) for x in (words, paired))
     scores = stored(words.join(paired, "row_key"), folder, "scores")

@@ -300,6 +300,15 @@ def test_back_off_scores_equal_those_of_a_small_model(spark, docs, rows):
         assert found[i] == pytest.approx(sum(math.log10(probability(*p)) for p in zip(["<start>", *sentence], sentence)), rel=1e-4)
 
 
+def test_places_of_one_word_spread_over_all_owners():
+    received = Counter()
+    for _ in range(64):
+        sent = backoff._pack_words(np.arange(10), np.ones(10, bool), np.full(1000, 77, np.uint64), np.full(10, 100), 8)
+        for row in sent.to_pylist():
+            received[row["bucket"]] += sum(len(value) for value in row.values() if isinstance(value, bytes))
+    assert max(received.values()) < sum(received.values()) / 2
+
+
 def test_word_chances_add_up():
     for counts in ([0, 0, 0], [5, 0, 9, 1, 1, 2], [7, 8], [9, 9, 0], [1] * 50 + [2] * 20 + [3] * 9 + [0]):
         chances = backoff.word_chances(np.array(counts))
