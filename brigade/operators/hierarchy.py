@@ -174,3 +174,38 @@ def subtree_totals(walked: DataFrame, node: str, amount: str) -> DataFrame:
         F.coalesce(F.sum(amount), F.lit(0)).cast(T.LongType()).alias("subtree_salary"),
     )
     return totals.withColumnRenamed("_ancestor", node)
+
+
+def chain_ends(nodes: DataFrame, node: str, parent: str) -> DataFrame:
+    """Where the chain of parents above each node ends: ``top``, ``steps`` and ``ends``.
+
+    ``ends`` is 'root' if the chain ends at a node without a parent, 'missing' if it ends at one whose
+    parent is not in the table, and 'cycle' if it never ends; ``top`` is that last node, ``steps`` away,
+    and both are NULL for a cycle.
+
+    Every node points to a node above it, at first its parent. Each round it takes over the pointer of
+    the node it points to, which doubles its reach, so rounds grow with the logarithm of the depth: a
+    chain of 10,000 takes 14. A round in which no chain ends leaves only cycles. Rows that repeat a node
+    count as one, with the smallest of its parents; rows without a node are left out.
+    """
+    checkpoint_dir(nodes.sparkSession)
+    links = nodes.where(F.col(node).isNotNull()).groupBy(F.col(node).alias("id")).agg(F.min(parent).alias("up"))
+    ids = links.select(F.col("id").alias("known"))
+    ends = F.when(F.col("up").isNull(), "root").when(F.col("known").isNull(), "missing")
+    links = links.join(ids, F.col("up") == F.col("known"), "left").select("id", "up", ends.alias("ends"))
+    over = F.col("ends").isNotNull()
+    # ``up`` is the node pointed to, and the last one of the chain once its end is known.
+    links = links.select("id", F.when(over, F.col("id")).otherwise(F.col("up")).alias("up"), F.when(over, 0).otherwise(1).alias("steps"), "ends")
+    links = links.checkpoint()
+    left, before = links.where("ends IS NULL").count(), None
+    while left and left != before:
+        above = links.select(F.col("id").alias("_id"), F.col("up").alias("_up"), F.col("steps").alias("_steps"), F.col("ends").alias("_ends"))
+        moved = links.where("ends IS NULL").join(above, F.col("up") == F.col("_id"))
+        moved = moved.select("id", F.col("_up").alias("up"), (F.col("steps") + F.col("_steps")).alias("steps"), F.col("_ends").alias("ends"))
+        links = links.where("ends IS NOT NULL").unionByName(moved).checkpoint()
+        left, before = links.where("ends IS NULL").count(), left
+    over = F.col("ends").isNotNull()
+    return links.select(
+        F.col("id").alias(node), F.when(over, F.col("up")).alias("top"), F.when(over, F.col("steps")).alias("steps"),
+        F.coalesce("ends", F.lit("cycle")).alias("ends"),
+    )

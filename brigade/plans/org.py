@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brigade.functions.text import full_name
-from brigade.operators.hierarchy import subtree_totals, unreachable_nodes, walk_forest
+from brigade.operators.hierarchy import chain_ends, subtree_totals, unreachable_nodes, walk_forest
 from brigade.sources.catalog import open_source
 
 
@@ -140,6 +140,27 @@ SELECT employee_id, manager_id,
 FROM lost"""
 
 
+def hr_reporting_lines(spark: SparkSession, source) -> DataFrame:
+    """Who stands at the top of each employee's line of managers, and how many levels up.
+
+    ``ends`` tells lines that reach a root from those that break off at an unknown manager or go round
+    in circles. However deep the tree is, this takes few rounds.
+    """
+    lines = chain_ends(_org_nodes(spark, source).select("employee_id", "manager_id"), "employee_id", "manager_id")
+    return lines.select("employee_id", F.col("top").alias("top_id"), F.col("steps").alias("levels_up"), "ends")
+
+
+REPORTING_LINES_SQL = """WITH RECURSIVE t AS (
+    SELECT employee_id, employee_id AS top_id, 0 AS levels_up,
+        CASE WHEN manager_id IS NULL THEN 'root' ELSE 'missing' END AS ends
+    FROM employees WHERE manager_id IS NULL OR manager_id NOT IN (SELECT employee_id FROM employees)
+    UNION ALL
+    SELECT e.employee_id, t.top_id, t.levels_up + 1, t.ends
+    FROM employees e JOIN t ON e.manager_id = t.employee_id)
+SELECT * FROM t UNION ALL SELECT employee_id, NULL, NULL, 'cycle' FROM employees
+WHERE employee_id NOT IN (SELECT employee_id FROM t)"""
+
+
 def hr_geography_tree(spark: SparkSession, source) -> DataFrame:
     """Regions (level 0), their countries (1) and those countries' locations (2) as one tree."""
     src = open_source(spark, source)

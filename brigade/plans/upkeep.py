@@ -16,6 +16,7 @@ from brigade.operators.constraints import constraint_violations
 from brigade.plans.jobs import with_declared_limits, write_tables
 from brigade.plans.sqltext import CLEAN_ORDERS_CTE
 from brigade.sources.catalog import conform, open_source
+from brigade.sources.parts import change_type, create_parts
 from brigade.sources.schemas import DELIVERY_TABLES, WORKFORCE_TABLES, TableSchema
 from brigade.sources.storage import output_dir, read_table, write_table
 
@@ -188,3 +189,45 @@ o AS (SELECT * FROM r WHERE n = 1 OR runner_id IS DISTINCT FROM r0 OR pickup_tim
 SELECT order_id, CAST(row_number() OVER w AS INTEGER) AS version, reported_at AS valid_from,
     lead(reported_at) OVER w AS valid_to, runner_id, pickup_time, distance, duration, cancellation
 FROM o WINDOW w AS (PARTITION BY order_id ORDER BY reported_at, status_id)"""
+
+
+# Types that the tables outgrew, by table and column.
+NEW_TYPES = (
+    ("employees", "employee_id", "int"),
+    ("employees", "salary", "decimal(12,2)"),
+    ("employees", "hire_date", "date"),
+    ("locations", "postal_code", "int"),
+    ("runners", "registration_date", "timestamp_ntz"),
+    ("runner_orders", "duration", "varchar(20)"),
+)
+
+
+def change_column_types(spark: SparkSession, source, output: str | None = None, changes=NEW_TYPES) -> DataFrame:
+    """Store tables and change the types of some columns, refusing every change that would lose a value.
+
+    One row per change tells how many values it would lose and whether it was applied. Stored files are
+    not rewritten; they are converted on reading (see :mod:`brigade.sources.parts`).
+    """
+    out = _out(spark, "change_column_types", source, output)
+    src = open_source(spark, source)
+    for name in dict.fromkeys(table for table, *_ in changes):
+        create_parts(src.table(name), f"{out}/{name}")
+    rows = []
+    for table, column, to in changes:
+        lost = change_type(spark, f"{out}/{table}", column, to)
+        rows.append((table, column, to, lost, lost == 0))
+    columns = "table_name string, column_name string, new_type string, lost_values long, applied boolean"
+    write_table(spark.createDataFrame(rows, columns).coalesce(1), f"{out}/_changes")
+    return read_table(spark, f"{out}/_changes")
+
+
+def _lost_sql(table: str, column: str, to: str) -> str:
+    survives = f"length({column}) <= {to[8:-1]}" if to.startswith("varchar") else (
+        f"CAST(TRY_CAST({column} AS {to.replace('timestamp_ntz', 'timestamp')}) AS VARCHAR) = {column}"
+        if column == "postal_code" else f"TRY_CAST({column} AS {to.replace('timestamp_ntz', 'timestamp')}) = {column}"
+    )
+    lost = f"COUNT(*) FILTER ({column} IS NOT NULL AND NOT coalesce({survives}, false))"
+    return f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{to}' AS new_type, {lost} AS lost_values, {lost} = 0 AS applied FROM {table}"
+
+
+CHANGE_COLUMN_TYPES_SQL = "\nUNION ALL\n".join(_lost_sql(*change) for change in NEW_TYPES)

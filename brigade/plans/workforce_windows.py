@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from brigade.functions.numbers import as_wide, int_div, mean_rounded, rounded_ratio
 from brigade.functions.text import full_name
+from brigade.operators.neighbours import best_of_each, next_lower
 from brigade.operators.ranking import (
     count_at_least,
     dense_rank_by_value,
@@ -401,3 +402,33 @@ COUNTRY_SALARY_GAPS_SQL = f"""WITH g AS (SELECT c.country_name, COUNT(*) AS head
     JOIN countries c ON l.country_id = c.country_id GROUP BY c.country_name)
 SELECT *, CAST(abs(LEAD(avg_salary) OVER (ORDER BY avg_salary DESC NULLS FIRST,
     country_name ASC NULLS LAST) - avg_salary) AS DECIMAL(16,2)) AS gap FROM g"""
+
+
+def hr_department_top_earners(spark: SparkSession, source, k: int = 5) -> DataFrame:
+    """The ``k`` best-paid employees of every department; the smaller id comes first among equals."""
+    src = open_source(spark, source)
+    staff = src.table("employees").where("department_id IS NOT NULL AND salary IS NOT NULL")
+    staff = staff.select("department_id", "employee_id", "first_name", "last_name", "salary")
+    best = best_of_each(staff, "department_id", [F.desc("salary"), F.asc("employee_id")], k, "place")
+    names = src.table("departments").select("department_id", "department_name")
+    return best.join(names, "department_id", "left").select(
+        "department_id", "department_name", "place", "employee_id", "first_name", "last_name", "salary"
+    )
+
+
+DEPARTMENT_TOP_EARNERS_SQL = """SELECT e.department_id, d.department_name, CAST(e.place AS INTEGER) AS place,
+    e.employee_id, e.first_name, e.last_name, e.salary
+FROM (SELECT *, row_number() OVER (PARTITION BY department_id ORDER BY salary DESC, employee_id) AS place
+    FROM employees WHERE department_id IS NOT NULL AND salary IS NOT NULL) e
+LEFT JOIN departments d ON e.department_id = d.department_id WHERE e.place <= 5"""
+
+
+def hr_salary_steps(spark: SparkSession, source) -> DataFrame:
+    """Each employee's gap to the next lower salary that anyone in the company earns."""
+    staff = open_source(spark, source).table("employees").where("salary IS NOT NULL").select("employee_id", "salary")
+    return next_lower(staff, "salary", "next_salary").select("*", (F.col("salary") - F.col("next_salary")).alias("gap"))
+
+
+SALARY_STEPS_SQL = """SELECT e.employee_id, e.salary, s.next_salary, e.salary - s.next_salary AS gap
+FROM employees e JOIN (SELECT salary, lag(salary) OVER (ORDER BY salary) AS next_salary
+    FROM (SELECT DISTINCT salary FROM employees WHERE salary IS NOT NULL)) s ON e.salary = s.salary"""
