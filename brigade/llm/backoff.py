@@ -1,298 +1,318 @@
 """A Katz back-off word model that is counted and evaluated where its tables lie.
 
-Words are numbered by a hash with :data:`CELL_BITS` bits; words that share a number count as one.
-A pair of words seen in training gets its Good-Turing discounted share of what followed the first
-word. What the discounts leave over goes to all other words in proportion to their own
-probability, so that the chances after each word add up to one.
-
-Counts are never gathered in one place. Each task sends the distinct words and word pairs of some
-thousand documents to the partitions that own them. A pair's owner depends on both of its words,
-so a word that begins a third of all pairs is spread like any other, and a frequent pair is sent
-once for each batch of documents, as is a frequent word. Owners answer with counts, those of pairs
-discounted, from which each batch then scores its documents. What every task needs to know about single words and about the
-weight left after each of them are tables of a fixed size.
+A run of words seen in training gets its Good-Turing discounted share of what followed the words
+before its last one. What the discounts leave over goes to all other words in proportion to their
+probability after one word less, and so on down to single words, so the chances after any words add up
+to one. All words that training never saw count as one more word.
+
+Counts are never gathered in one place, and no table goes to every task. Each task numbers the words of
+some thousand documents, writes them to a file of its own, and sends their distinct runs, as 64-bit
+hashes in order, to the partitions that own these ranges of hashes. So a frequent word or run is sent
+once for each batch of documents. Owners answer with totals over the corpus. In the same way each batch
+then learns what was left over after the words it holds, one length of run after the other, and scores
+its documents. The discounts alone, a few numbers made from all partitions, are known everywhere.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brigade.llm.shared import new_folder, stored
+from brigade.llm.shared import create_file, new_folder, open_file, stored
 from brigade.llm.text import mix, text_blocks
 
-CELL_BITS = 23
 # Counts above this are trusted as they are.
 LARGEST_DISCOUNTED = 5
-# Words and documents that a task gathers before it sends them.
-GATHERED, MOST_DOCS = 1_500_000, 60_000
-END = mix(np.array([7], np.uint64))[0]
-START = 1 << CELL_BITS
-
-WORDS = "bucket int, batch string, word binary, counts binary, docs binary, uses binary, of_doc binary"
-TOTALS = "bucket int, batch string, total binary, docs binary, uses binary, of_doc binary, extra binary"
-PAIRS = "bucket int, batch string, first binary, word binary, counts binary, docs binary, sizes binary, text binary"
-ANSWERS = "bucket int, batch string, kept binary, docs binary, sizes binary, text binary, part int, history binary, total binary, left_over binary, seen binary"
-# The tables of histories are added up in parts of this many bits.
-PART_BITS = 18
-
-
-def discounts(counts: np.ndarray) -> np.ndarray:
-    """The factor for each count from 0 to :data:`LARGEST_DISCOUNTED`, from how many words have it."""
-    k = LARGEST_DISCOUNTED
-    n = np.bincount(np.minimum(counts[counts > 0], k + 2).astype(np.int64), minlength=k + 3).astype(float)
-    found = np.ones(k + 1)
-    excess = (k + 1) * n[k + 1] / max(n[1], 1)
-    for r in range(1, k + 1):
-        if n[r] and excess < 1:
-            ratio = ((r + 1) * n[r + 1] / (r * n[r]) - excess) / (1 - excess)
-            if 0 < ratio < 1:
-                found[r] = ratio
-    return found
-
-
-def word_chances(counts: np.ndarray) -> np.ndarray:
-    """The probability of each word number, seen or not; they add up to one."""
-    total, factor = counts.sum(), discounts(counts)
-    kept = counts * factor[np.where(counts <= LARGEST_DISCOUNTED, counts, 0)]
-    unseen = counts == 0
-    if unseen.any():
-        if total - kept.sum() < 0.5:  # leave at least as much as one more word would have
-            kept, total = kept * (total / (total + 1)), total
-        kept = np.where(unseen, (total - kept.sum() if total else 1.0) / unseen.sum(), kept)
-    return kept / kept.sum()
-
-
-def _steps(doc: np.ndarray) -> np.ndarray:
-    """Steps between neighbouring values, modulo 2**16, low bytes before high ones: these compress well."""
-    return np.diff(doc, prepend=np.uint16(0)).view(np.uint8).reshape(-1, 2).T
-
-
-def _from_steps(steps: np.ndarray) -> np.ndarray:
-    return np.cumsum(np.ascontiguousarray(steps.reshape(2, -1).T).view(np.uint16), dtype=np.uint16)
-
-
-def _pack_words(docs: np.ndarray, trained: np.ndarray, words: np.ndarray, sizes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Distinct words of a batch of documents for their owners; one of them also passes on which
-    documents hold each word."""
-    doc = np.repeat(np.arange(len(docs)), sizes).astype(np.uint16)
-    order = np.argsort(words, kind="stable")  # owners hold ranges of hashes
-    words, doc = words[order], doc[order]
-    begins = np.flatnonzero(np.r_[True, words[1:] != words[:-1]])
-    uses = np.diff(np.r_[begins, len(words)]).astype(np.uint32)
-    counts = np.add.reduceat(trained[doc].astype(np.uint32), begins, dtype=np.uint32)
-    words = words[begins]
-    owner = (words >> np.uint64(64 - CELL_BITS)).astype(np.int64) * buckets >> CELL_BITS
-    return _addressed(owner, {"word": words, "counts": counts}, {"docs": docs, "uses": uses, "of_doc": _steps(doc)}, buckets)
-
-
-def _addressed(owner: np.ndarray, columns: dict[str, np.ndarray], kept: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:
-    """A row for each owner with its part of ``columns``, and ``kept`` whole in a row chosen at random."""
-    cuts = np.searchsorted(owner, np.arange(buckets + 1))
-    name = uuid.uuid4()
-    keeper = name.int % buckets
-    to = [b for b in range(buckets) if cuts[b] < cuts[b + 1] or b == keeper]
-    return pa.record_batch({
-        "bucket": pa.array(to, pa.int32()),
-        "batch": pa.array([name.hex] * len(to)),
-        **{c: pa.array([v[cuts[b] : cuts[b + 1]].tobytes() for b in to], pa.binary()) for c, v in columns.items()},
-        **{c: pa.array([v.tobytes() if b == keeper else None for b in to], pa.binary()) for c, v in kept.items()},
-    })
+# Words that a task gathers before it sends them.
+GATHERED = 1_500_000
+END, START = mix(np.array([7, 11], np.uint64))
+
+# ``part`` is the length of the runs that a message is about, or minus that length if it is about what
+# follows the words before the last one.
+MESSAGES = "part int, bucket int, batch string, keys binary, counts binary, left_over binary, seen binary"
+ANSWERS = "part int, bucket int, batch string, counts binary, left_over binary, seen binary, facts array<long>"
+
 
+def _to_bytes(values: np.ndarray) -> bytes:
+    """Numbers with their first bytes together, then their second ones: these compress well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
 
-def _pairs(text: np.ndarray, sizes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs of word numbers, by owner: an order of the tokens that groups them, where
-    each pair begins in that order, the pairs, and their owners."""
-    word = text.astype(np.uint64)
-    first = np.r_[np.uint64(START), word[:-1]]
-    first[np.r_[0, np.cumsum(sizes)[:-1]]] = START
-    key = first << np.uint64(32) | word
-    owner = (mix(key) % np.uint64(buckets)).astype(np.int32)
-    order = np.lexsort((key, owner))
-    key = key[order]
-    begins = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-    return order, begins, key[begins], owner[order][begins]
 
+def _from_bytes(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
 
-def _pack_pairs(docs: np.ndarray, trained: np.ndarray, words: np.ndarray, sizes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Distinct pairs of a batch of documents for their owners; one of them also passes on the text."""
-    text = (words >> np.uint64(64 - CELL_BITS)).astype(np.uint32)
-    order, begins, key, owner = _pairs(text, sizes, buckets)
-    counts = np.add.reduceat(np.repeat(trained, sizes)[order].astype(np.uint32), begins, dtype=np.uint32)
-    columns = {"first": (key >> np.uint64(32)).astype(np.uint32), "word": key.astype(np.uint32), "counts": counts}
-    return _addressed(owner, columns, {"docs": docs, "sizes": sizes.astype(np.uint32), "text": text}, buckets)
 
+@dataclass(frozen=True)
+class Discounts:
+    """Good-Turing discounts for counts of runs of one length, from how many runs have which count.
 
-def _messages(pack, buckets: int):
-    """What ``pack`` makes of each batch of documents."""
+    ``facts`` are how many runs occur once, twice and so on up to one more than the largest discounted
+    count, then how many different runs there are, and how many in all.
+    """
+
+    facts: tuple[int, ...]
+
+    @property
+    def factors(self) -> np.ndarray:
+        """What to multiply a count from 0 to :data:`LARGEST_DISCOUNTED` by."""
+        k, n = LARGEST_DISCOUNTED, [0, *self.facts]
+        found = np.ones(k + 1)
+        excess = (k + 1) * n[k + 1] / max(n[1], 1)
+        for r in range(1, k + 1):
+            if n[r] and excess < 1:
+                ratio = ((r + 1) * n[r + 1] / (r * n[r]) - excess) / (1 - excess)
+                if 0 < ratio < 1:
+                    found[r] = ratio
+        return found
+
+    def kept(self, counts: np.ndarray) -> np.ndarray:
+        return counts * self.factors[np.where(counts <= LARGEST_DISCOUNTED, counts, 0)]
+
+    def chances(self, counts: np.ndarray) -> np.ndarray:
+        """The probability of single words with these counts; those never seen share one."""
+        total = self.facts[-1]
+        left = sum(n * (r - self.kept(np.array([r]))[0]) for r, n in enumerate(self.facts[:LARGEST_DISCOUNTED], 1))
+        if left < 0.5:  # leave at least as much as one more word would have
+            total, left = total + 1, left + 1
+        return np.where(counts > 0, self.kept(counts), left) / total
+
+
+@dataclass
+class Batch:
+    """Documents whose words are numbered; ``words`` are the distinct ones, in order of their hashes."""
+
+    docs: np.ndarray
+    learn: np.ndarray
+    sizes: np.ndarray
+    words: np.ndarray
+    tokens: np.ndarray
+
+    def save(self, folder: str) -> str:
+        name, out = create_file(folder, ".words")
+        table = pa.table({c: pa.array([_to_bytes(v)], pa.large_binary()) for c, v in vars(self).items()})
+        with out, pa.ipc.new_file(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_table(table)
+        return name
+
+    @classmethod
+    def load(cls, path: str) -> Batch:
+        with open_file(path) as source:
+            table = pa.ipc.open_file(source).read_all()
+        kinds = {"docs": np.int64, "learn": np.bool_, "sizes": np.uint32, "words": np.uint64, "tokens": np.uint32}
+        return cls(**{c: _from_bytes(table[c][0].as_py(), kind) for c, kind in kinds.items()})
+
+    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each token a hash of the run of words that ends there, and of that run without it.
+
+        A run that would begin before its document begins with a mark instead.
+        """
+        word = self.words[self.tokens]
+        run, before = word, np.zeros(0, np.uint64)
+        begins = np.r_[0, np.cumsum(self.sizes)[:-1]].astype(np.int64)
+        for _ in range(length - 1):
+            before = np.r_[START, run[:-1]]
+            before[begins] = START
+            run = mix(mix(before) + word)
+        return run, before
+
+
+def _messages(part: int, batch: str, keys: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """A row for each owner of some of ``keys``, which are distinct and in order."""
+    owner = ((keys >> np.uint64(40)) * np.uint64(buckets) >> np.uint64(24)).astype(np.int64)
+    cuts = np.searchsorted(owner, np.arange(buckets + 1))
+    to = np.flatnonzero(np.diff(cuts))
+    columns = {"keys": keys, **columns}
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, n, n_docs = [], 0, 0
+    def part_of(name: str, b: int) -> bytes | None:
+        if name not in columns:
+            return None
+        values = columns[name][cuts[b] : cuts[b + 1]]
+        return _to_bytes(np.diff(values, prepend=np.uint64(0)) if name == "keys" else values)
+
+    names = [field.split()[0] for field in MESSAGES.split(", ")][3:]
+    return pa.record_batch({
+        "part": pa.array(np.full(len(to), part, np.int32)), "bucket": pa.array(to.astype(np.int32)), "batch": pa.array([batch] * len(to), pa.string()),
+        **{name: pa.array([part_of(name, b) for b in to], pa.binary()) for name in names},
+    })
+
+
+def _number_words(folder: str, order: int, buckets: int):
+    """Write each batch of documents to a file, and ask for the totals of its runs of up to ``order`` words."""
+
+    def send(texts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        docs, learn, words, sizes = map(np.concatenate, zip(*texts))
+        distinct, tokens = np.unique(words, return_inverse=True)
+        batch = Batch(docs, learn, sizes.astype(np.uint32), distinct, tokens.astype(np.uint32))
+        name, trained = batch.save(folder), np.repeat(learn, sizes)
+        for length in range(1, order + 1):
+            keys, which = (distinct, tokens) if length == 1 else np.unique(batch.runs(length)[0], return_inverse=True)
+            yield _messages(length, name, keys, buckets, counts=np.bincount(which[trained], minlength=len(keys)).astype(np.uint32))
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, n = [], 0
         for batch in batches:
             for rows, block in text_blocks(batch.column("text")):
                 block = block.lowered()
                 words = np.insert(block.word_hashes, block.word_bounds[1:], END)
-                size = np.diff(block.word_bounds) + 1
                 keys, learn = (batch.column(c)[rows].to_numpy(zero_copy_only=False) for c in ("row_key", "learn"))
-                for a in range(0, len(size), MOST_DOCS):
-                    b = min(a + MOST_DOCS, len(size))
-                    if texts and (n >= GATHERED or n_docs + b - a > MOST_DOCS):
-                        yield pack(*map(np.concatenate, zip(*texts)), buckets)
-                        texts, n, n_docs = [], 0, 0
-                    before, after = size[:a].sum(), size[:b].sum()
-                    texts.append((keys[a:b], learn[a:b].astype(bool), words[before:after], size[a:b]))
-                    n, n_docs = n + after - before, n_docs + b - a
+                texts.append((keys, learn.astype(bool), words, np.diff(block.word_bounds) + 1))
+                n += len(words)
+                if n >= GATHERED:
+                    yield from send(texts)
+                    texts, n = [], 0
         if texts:
-            yield pack(*map(np.concatenate, zip(*texts)), buckets)
-
-    return send
-
-
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(x.as_py() for x in column), kind)
-
-
-def _totals(key: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys, the place of each key among them, and their added counts."""
-    distinct, which = np.unique(key, return_inverse=True)
-    return distinct, which, np.bincount(which, counts, len(distinct)).astype(np.int64)
-
-
-def _count_words(table: pa.Table) -> pa.Table:
-    """Exact counts of single words for each batch that asked; and once, how many words were seen
-    and the counts of their numbers."""
-    distinct, which, total = _totals(_joined(table["word"], np.uint64), _joined(table["counts"], np.uint32))
-    seen = total > 0
-    cells, places = np.unique((distinct[seen] >> np.uint64(64 - CELL_BITS)).astype(np.int64), return_inverse=True)
-    facts = np.r_[int(seen.sum()), len(cells), cells, np.bincount(places, total[seen]).astype(np.int64)].astype(np.int64)
-    found = total[which]
-    sizes = [len(x.as_py()) // 8 for x in table["word"]]
-    answers = pa.array([found[b - n : b].tobytes() for n, b in zip(sizes, np.cumsum(sizes))], pa.binary())
-    extra = pa.array([facts.tobytes()] + [None] * (len(table) - 1), pa.binary())
-    found = table.append_column("total", answers).append_column("extra", extra)
-    return found.select([field.split()[0] for field in TOTALS.split(", ")])
-
-
-def _count_pairs(chances):
-    """Discounted counts for each batch that asked, and what they add up to after each first word."""
-
-    def count(table: pa.Table) -> pa.Table:
-        first, word = _joined(table["first"], np.uint32), _joined(table["word"], np.uint32)
-        distinct, which, total = _totals(first.astype(np.uint64) << np.uint64(32) | word, _joined(table["counts"], np.uint32))
-        kept = total * discounts(total)[np.where(total <= LARGEST_DISCOUNTED, total, 0)]
-        sizes = [len(x.as_py()) // 4 for x in table["first"]]
-        ends = np.cumsum(sizes)
-        found = kept.astype(np.float32)[which]
-        answers = table.select(["bucket", "batch", "docs", "sizes", "text"]).append_column(
-            "kept", pa.array([found[b - n : b].tobytes() for n, b in zip(sizes, ends)], pa.binary())
-        )
-        seen = total > 0
-        history, words = (distinct[seen] >> np.uint64(32)).astype(np.uint32), (distinct[seen] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        begins = np.flatnonzero(np.r_[True, history[1:] != history[:-1]][: len(history)])
-        facts = {"history": history[begins]}
-        for name, values in (("total", total[seen]), ("left_over", (total - kept)[seen]), ("seen", chances.value[words])):
-            facts[name] = np.add.reduceat(values.astype(float), begins).astype(np.float32) if len(begins) else np.zeros(0, np.float32)
-        parts, cuts = np.unique(facts["history"] >> np.uint32(PART_BITS), return_index=True)
-        cuts = np.r_[cuts, len(begins)]
-        added = {c: pa.array([v[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for c, v in facts.items()}
-        both = pa.concat_tables([answers, pa.table({"part": pa.array(parts.astype(np.int32)), **added})], promote_options="default")
-        return both.select([field.split()[0] for field in ANSWERS.split(", ")])
-
-    return count
-
-
-def _weigh_histories(table: pa.Table) -> pa.Table:
-    """For one part of the first words: log10 of what follows each, and of its back-off weight."""
-    at = (_joined(table["history"], np.uint32) & np.uint32((1 << PART_BITS) - 1)).astype(np.int64)
-    after, left, seen = (np.bincount(at, _joined(table[c], np.float32), 1 << PART_BITS) for c in ("total", "left_over", "seen"))
-    # Where no count was discounted, one more word than was seen makes room for the others.
-    full = left < 1e-6
-    after, left = after + full, np.where(full, 1.0, left)
-    weights = np.log10(np.stack([after, left / after / np.maximum(1 - seen, 1e-12)])).astype(np.float32)
-    return pa.table({"part": table["part"][:1], "weights": pa.array([weights.tobytes()], pa.binary())})
-
-
-def _score_pairs(chances, weights, buckets: int):
-    """The log10 probability of each document of a batch."""
+            yield from send(texts)
 
-    def score(table: pa.Table) -> pa.Table:
-        table = table.sort_by("bucket")
-        docs, sizes, text = (
-            np.frombuffer(next(x.as_py() for x in table[c] if x.is_valid), kind) for c, kind in (("docs", np.int64), ("sizes", np.uint32), ("text", np.uint32))
-        )
-        order, begins, key, _ = _pairs(text, sizes, buckets)
-        kept = _joined(table["kept"], np.float32).astype(float)
-        first, word = (key >> np.uint64(32)).astype(np.int64), (key & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        after, backed_off = weights.value
-        found = np.where(kept > 0, np.log10(np.where(kept > 0, kept, 1)) - after[first], np.log10(chances.value[word].astype(float)) + backed_off[first])
-        doc = np.repeat(np.arange(len(docs)), sizes)[order]
-        sums = np.bincount(doc, np.repeat(found, np.diff(np.r_[begins, len(order)])), len(docs))
-        return pa.table({"row_key": docs, "sum_0": sums})
-
-    return score
-
-
-def _score_words(table: pa.Table) -> pa.Table:
-    """For each document of a batch, sums of log10(count + 1), of known words and of words."""
-    table = table.sort_by("bucket")
-    docs, uses, of_doc = (
-        np.frombuffer(next(x.as_py() for x in table[c] if x.is_valid), kind) for c, kind in (("docs", np.int64), ("uses", np.uint32), ("of_doc", np.uint8))
-    )
-    of_doc = _from_steps(of_doc)
-    total = np.repeat(_joined(table["total"], np.int64), uses)
-    logs, known = (np.bincount(of_doc, value, len(docs)) for value in (np.log10(total + 1.0), total > 0))
-    return pa.table({"row_key": docs, "logs": logs, "known": known, "tokens": np.bincount(of_doc, minlength=len(docs)).astype(float)})
+    return number
 
 
-def score_texts(docs: DataFrame, learn) -> DataFrame:
+def _add_up(table: pa.Table) -> pa.Table:
+    """Totals of the keys that one partition owns, for each batch that asked.
+
+    Of the batches that hold a run, the first is told so by an odd number: it speaks for that run when
+    what follows other words is added up.
+    """
+    keys = [np.cumsum(_from_bytes(data.as_py(), np.uint64)) for data in table["keys"]]
+    ends = np.cumsum([len(k) for k in keys])
+    distinct, first, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+
+    def answers(name: str, kind: type, change=lambda total: total) -> tuple[np.ndarray | None, pa.Array]:
+        if table[name].null_count:
+            return None, pa.nulls(len(table), pa.binary())
+        total = np.bincount(which, np.concatenate([_from_bytes(data.as_py(), kind) for data in table[name]]), len(distinct))
+        found = change(total)
+        return total, pa.array([_to_bytes(found[end - len(k) : end]) for k, end in zip(keys, ends)], pa.binary())
+
+    def with_speaker(total: np.ndarray) -> np.ndarray:
+        found = total.astype(np.uint64)[which] * np.uint64(2)
+        found[first] += np.uint64(1)
+        return found
+
+    total, counts = answers("counts", np.uint32, with_speaker)
+    facts = None
+    if total is not None:
+        seen = total[total > 0].astype(np.int64)
+        often = np.bincount(np.minimum(seen, LARGEST_DISCOUNTED + 2), minlength=LARGEST_DISCOUNTED + 3)
+        facts = [*often[1 : LARGEST_DISCOUNTED + 2].tolist(), len(seen), int(seen.sum())]
+    sums = {name: answers(name, np.float64, lambda total: total[which])[1] for name in ("left_over", "seen")}
+    return pa.table({
+        **{name: table[name] for name in ("part", "bucket", "batch")}, "counts": counts, **sums,
+        "facts": pa.array([facts] + [None] * (len(table) - 1), pa.list_(pa.int64())),
+    })
+
+
+class Answers:
+    """What the owners told one batch, in order of the keys that it asked about."""
+
+    def __init__(self, table: pa.Table):
+        self._rows = table.sort_by([("part", "ascending"), ("bucket", "ascending")])
+        self._parts = self._rows["part"].to_numpy()
+
+    def __contains__(self, part: int) -> bool:
+        return part in self._parts
+
+    def get(self, part: int, name: str, kind: type) -> np.ndarray:
+        rows = np.flatnonzero(self._parts == part)
+        return np.concatenate([_from_bytes(data.as_py(), kind) for data in self._rows[name].take(rows)] or [np.zeros(0, kind)])
+
+
+def _chances(batch: Batch, answers: Answers, model: dict[int, Discounts], ask: int | None = None):
+    """Each token's probability after the words before it.
+
+    With ``ask``, what the batch has to say and ask about runs of that length instead: the distinct
+    words before the last one, what their discounts leave over, and how probable the words seen after
+    them would be after one word less.
+    """
+    counts = (answers.get(1, "counts", np.uint64) >> np.uint64(1)).astype(np.int64)[batch.tokens]
+    chance = model[1].chances(counts)
+    begins = np.r_[0, np.cumsum(batch.sizes)[:-1]].astype(np.int64)
+    documents = int((answers.get(1, "counts", np.uint64) >> np.uint64(1))[np.searchsorted(batch.words, END)])
+    for length in range(2, max(model) + 1):
+        run, before = batch.runs(length)
+        # How often the words before the last one were seen, with anything after them.
+        after = np.r_[0, counts[:-1]]
+        after[begins] = documents
+        _, example, which = np.unique(run, return_index=True, return_inverse=True)
+        told = answers.get(length, "counts", np.uint64)
+        total = (told >> np.uint64(1)).astype(np.int64)
+        known = np.flatnonzero(after > 0)
+        asked, place = np.unique(before[known], return_inverse=True)
+        if length == ask:
+            speaks = (told & np.uint64(1) == 1) & (total > 0)
+            at = np.searchsorted(asked, before[example[speaks]])
+            left = np.bincount(at, (total - model[length].kept(total))[speaks], len(asked))
+            return asked, left, np.bincount(at, chance[example[speaks]], len(asked))
+        counts, lower = total[which], chance
+        left, seen = (answers.get(-length, name, np.float64)[place] for name in ("left_over", "seen"))
+        # Where no count was discounted, one more word than was seen makes room for the others.
+        full = left < 1e-6
+        room = after[known] + full
+        rest = np.where(full, 1.0, left) / room / np.maximum(1 - seen, 1e-12)
+        chance = lower.copy()
+        chance[known] = np.where(counts[known] > 0, model[length].kept(counts[known]) / room, lower[known] * rest)
+    return chance
+
+
+def score_texts(docs: DataFrame, learn, order: int = 2) -> DataFrame:
     """The log10 probability of each document, learned from those for which ``learn`` holds.
 
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (tokens seen in training),
-    ``train_tokens``, ``base_score`` (single words with one added to each count) and ``score``
-    (the back-off model). A-Z are read in lower case. A null or empty text is just an end.
-    Repeated rows are scored alike, and each is learned from. Discounts are estimated by each
-    partition from the pairs that it owns; the number of partitions is
-    ``spark.sql.shuffle.partitions``.
+    ``train_tokens``, ``base_score`` (single words with one added to each count) and ``score`` (the
+    back-off model over runs of up to ``order`` words). A-Z are read in lower case. A null or empty
+    text is just an end. Repeated rows are scored alike, and each is learned from. Tables are dealt to
+    ``spark.sql.shuffle.partitions`` owners, whose number does not change the scores; raise it with the
+    size of the corpus.
     """
     spark = docs.sparkSession
     folder = new_folder(spark, "backoff")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text", F.coalesce(learn, F.lit(False)).alias("learn"))
-    sent = texts.select("row_key", "text", "learn")
-
-    single = stored(sent.mapInArrow(_messages(_pack_words, buckets), WORDS).groupBy("bucket").applyInArrow(_count_words, TOTALS), folder, "words")
-    counts, n_words = np.zeros(1 << CELL_BITS, np.int64), 0
-    for (facts,) in single.where("extra is not null").select("extra").toLocalIterator():  # fills a table of fixed size
-        words, n, *_ = facts = np.frombuffer(facts, np.int64)
-        n_words += int(words)
-        counts[facts[2 : 2 + n]] += facts[2 + n :]
-    n_tokens = int(counts.sum())
-    chances = spark.sparkContext.broadcast(word_chances(counts).astype(np.float32))
-    answers = stored(sent.mapInArrow(_messages(_pack_pairs, buckets), PAIRS).groupBy("bucket").applyInArrow(_count_pairs(chances), ANSWERS), folder, "pairs")
-    parts = answers.where("part is not null").select("part", "history", "total", "left_over", "seen")
-    weights = np.zeros((2, (START >> PART_BITS) + 1, 1 << PART_BITS), np.float32)
-    for part, found in parts.groupBy("part").applyInArrow(_weigh_histories, "part int, weights binary").toLocalIterator():
-        weights[:, part] = np.frombuffer(found, np.float32).reshape(2, -1)  # a table of fixed size
-    weights = spark.sparkContext.broadcast(weights.reshape(2, -1))
-    asked = answers.where("part is null").select("bucket", "batch", "kept", "docs", "sizes", "text")
-    paired = asked.groupBy("batch").applyInArrow(_score_pairs(chances, weights, buckets), "row_key long, sum_0 double")
-    counted = single.select("bucket", "batch", "total", "docs", "uses", "of_doc")
-    words = counted.groupBy("batch").applyInArrow(_score_words, "row_key long, logs double, known double, tokens double")
+
+    def exchange(messages: DataFrame, name: str) -> DataFrame:
+        return stored(messages.groupBy("part", "bucket").applyInArrow(_add_up, ANSWERS), folder, name)
+
+    answers = exchange(texts.select("row_key", "text", "learn").mapInArrow(_number_words(folder, order, buckets), MESSAGES), "runs")
+    sums = [F.sum(F.col("facts")[i]).alias(f"n{i}") for i in range(LARGEST_DISCOUNTED + 3)]
+    facts = answers.where("facts is not null").groupBy("part").agg(*sums)
+    model = {part: Discounts(tuple(found)) for part, *found in facts.collect()}  # a few numbers for each length
+
+    def ask(length: int):
+        def send(table: pa.Table) -> pa.Table:
+            name = table["batch"][0].as_py()
+            keys, left, seen = _chances(Batch.load(f"{folder}/{name}"), Answers(table), model, length)
+            return pa.Table.from_batches([_messages(-length, name, keys, buckets, left_over=left, seen=seen)])
+
+        return send
+
+    for length in range(2, order + 1):
+        if model:
+            messages = answers.drop("facts").groupBy("batch").applyInArrow(ask(length), MESSAGES)
+            answers = answers.unionByName(exchange(messages, f"before-{length}"))
+
+    def score(table: pa.Table) -> pa.Table:
+        batch, told = Batch.load(f"{folder}/{table['batch'][0].as_py()}"), Answers(table)
+        counts = (told.get(1, "counts", np.uint64) >> np.uint64(1)).astype(np.int64)[batch.tokens]
+        doc = np.repeat(np.arange(len(batch.docs)), batch.sizes)
+        values = {"logs": np.log10(counts + 1.0), "known": counts > 0, "tokens": np.ones(len(doc)), "score": np.log10(_chances(batch, told, model))}
+        return pa.table({"row_key": batch.docs, **{name: np.bincount(doc, value, len(batch.docs)) for name, value in values.items()}})
+
+    found = answers.drop("facts").groupBy("batch").applyInArrow(score, "row_key long, logs double, known double, tokens double, score double")
     # Repeated rows share a key and have equal sums.
-    words, paired = (x.groupBy("row_key").agg(*[F.first(c).alias(c) for c in x.columns[1:]]) for x in (words, paired))
-    scores = stored(words.join(paired, "row_key"), folder, "scores")
-    return texts.select("doc_id", "row_key").join(scores, "row_key").select(
+    found = stored(found.groupBy("row_key").agg(*[F.first(c).alias(c) for c in found.columns[1:]]), folder, "scores")
+    *_, n_words, n_tokens = model[1].facts if model else (0, 0)
+    return texts.select("doc_id", "row_key").join(found, "row_key").select(
         "doc_id",
         F.round("tokens").cast("long").alias("n_tokens"),
         F.round("known").cast("long").alias("n_known"),
         F.lit(n_tokens).cast("long").alias("train_tokens"),
         (F.col("logs") - F.col("tokens") * float(np.log10(n_tokens + n_words + 1))).alias("base_score"),
-        F.col("sum_0").alias("score"),
+        "score",
     )
 
 

@@ -267,51 +267,76 @@ def test_back_off_scores(spark, docs, rows):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
-def test_back_off_scores_equal_those_of_a_small_model(spark, docs, rows):
-    """One partition owns all pairs, so its discounts are those of the whole corpus."""
-    partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "1")
+@pytest.mark.parametrize("order, partitions", [(2, 1), (2, 8), (3, 5)])
+def test_back_off_scores_equal_those_of_a_small_model(spark, docs, rows, order, partitions):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
     try:
-        found = {r.doc_id: r.score for r in backoff.score_texts(docs, F.col("doc_id") % 3 != 0).collect()}
+        found = {r.doc_id: r.score for r in backoff.score_texts(docs, F.col("doc_id") % 3 != 0, order).collect()}
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", partitions)
-    sentences = {i: [*words_of(text, lower=True), None] for i, text in rows}
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    sentences = {i: ["<start>"] * (order - 1) + [*words_of(text, lower=True), None] for i, text in rows}
     learned = [sentences[i] for i, _ in rows if i % 3]
-    pairs = Counter(p for words in learned for p in zip(["<start>", *words], words))
-    words = Counter(w for words in learned for w in words)
-    chances = backoff.word_chances(np.r_[list(words.values()), np.zeros((1 << backoff.CELL_BITS) - len(words), np.int64)])
-    chance = dict(zip(words, chances))
-    factor = backoff.discounts(np.array(list(pairs.values())))
-    kept = {p: n * (factor[n] if n <= backoff.LARGEST_DISCOUNTED else 1) for p, n in pairs.items()}
-    after, left, seen = Counter(), Counter(), Counter()
-    for (first, word), n in pairs.items():
-        after[first] += n
-        left[first] += n - kept[first, word]
-        seen[first] += chance[word]
-
-    def probability(first, word):
-        full = left[first] < 1e-6
-        total, rest = after[first] + full, 1 if full else left[first]
-        if (first, word) in pairs:
-            return kept[first, word] / total
-        return chance.get(word, chances[-1]) * rest / total / (1 - seen[first])
+
+    def runs(sentence, length):
+        return [tuple(sentence[i - length + 1 : i + 1]) for i in range(order - 1, len(sentence))]
+
+    counts = {length: Counter(run for s in learned for run in runs(s, length)) for length in range(1, order + 1)}
+    factor, following = {}, defaultdict(set)
+    for length, seen in counts.items():
+        n = Counter(seen.values())
+        spare = 6 * n[6] / n[1]
+        ratio = {r: ((r + 1) * n[r + 1] / (r * n[r]) - spare) / (1 - spare) for r in range(1, 6) if n[r] and spare < 1}
+        factor[length] = {r: x for r, x in ratio.items() if 0 < x < 1}
+        for run in seen:
+            following[run[:-1]].add(run)
+
+    def kept(run):
+        n = counts[len(run)][run]
+        return n * factor[len(run)].get(n, 1)
+
+    def room(before):
+        """What was seen after some words, and what discounts leave of it for words not seen there."""
+        total = sum(counts[len(before) + 1][run] for run in following[before])
+        left = total - sum(map(kept, following[before]))
+        return (total + 1, left + 1) if left < (1e-6 if before else 0.5) else (total, left)
+
+    rooms, others = {}, {}
+
+    def probability(run):
+        before = run[:-1]
+        if before not in following:
+            return probability(run[1:])
+        if before not in rooms:
+            rooms[before] = room(before)
+            others[before] = 1 - sum(probability(other[1:]) for other in following[before]) if before else 1
+        total, left = rooms[before]
+        if run in following[before]:
+            return kept(run) / total
+        return left / total * (probability(run[1:]) / others[before] if before else 1)
 
     for i, sentence in sentences.items():
-        assert found[i] == pytest.approx(sum(math.log10(probability(*p)) for p in zip(["<start>", *sentence], sentence)), rel=1e-4)
+        assert found[i] == pytest.approx(sum(math.log10(probability(run)) for run in runs(sentence, order)), rel=1e-6)
 
 
-def test_places_of_one_word_spread_over_all_owners():
-    received = Counter()
-    for _ in range(64):
-        sent = backoff._pack_words(np.arange(10), np.ones(10, bool), np.full(1000, 77, np.uint64), np.full(10, 100), 8)
-        for row in sent.to_pylist():
-            received[row["bucket"]] += sum(len(value) for value in row.values() if isinstance(value, bytes))
-    assert max(received.values()) < sum(received.values()) / 2
+def test_words_with_like_hashes_are_told_apart():
+    """Words count as one only if all 64 bits of their hashes are equal."""
+    keys = np.array([1 << 41, (1 << 41) + 1, 1 << 63], np.uint64)
+    sent = backoff._messages(1, "a", keys, 2, counts=np.array([3, 0, 1], np.uint32))
+    again = backoff._messages(1, "b", keys[1:], 2, counts=np.array([2, 2], np.uint32))
+    found = {}
+    for bucket in (0, 1):
+        rows = [b.slice(i, 1) for b in (sent, again) for i in range(len(b)) if b["bucket"][i].as_py() == bucket]
+        for row in backoff._add_up(pa.Table.from_batches(rows)).to_pylist():
+            found[row["batch"], bucket] = (backoff._from_bytes(row["counts"], np.uint64) >> np.uint64(1)).tolist()
+    assert found == {("a", 0): [3, 2], ("b", 0): [2], ("a", 1): [3], ("b", 1): [3]}
 
 
 def test_word_chances_add_up():
-    for counts in ([0, 0, 0], [5, 0, 9, 1, 1, 2], [7, 8], [9, 9, 0], [1] * 50 + [2] * 20 + [3] * 9 + [0]):
-        chances = backoff.word_chances(np.array(counts))
+    for counts in ([], [5, 9, 1, 1, 2], [7, 8], [9, 9], [1] * 50 + [2] * 20 + [3] * 9):
+        often = Counter(counts)
+        model = backoff.Discounts((*(often[r] for r in range(1, 7)), len(counts), sum(counts)))
+        chances = model.chances(np.array([*counts, 0]))
         assert chances.sum() == pytest.approx(1) and (chances > 0).all()
 
 
