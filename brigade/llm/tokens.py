@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -20,7 +21,9 @@ from brigade.llm.text import WHITE, TextBlock, span_hashes
 
 SLOTS = 1 << 21
 # Ids kept before a worker starts its memory afresh.
-REMEMBERED = 1 << 24
+REMEMBERED = 1 << 23
+# Pieces encoded by one call; each takes about a kilobyte meanwhile.
+TOGETHER = 1 << 13
 
 _ASCII = np.arange(256)
 _LETTER = ((_ASCII >= 65) & (_ASCII <= 90)) | ((_ASCII >= 97) & (_ASCII <= 122))
@@ -71,37 +74,43 @@ class Encoder:
         self._added = re.compile(b"|".join(map(re.escape, added))) if added else None
         self._forget()
 
-    def _forget(self) -> None:
+    def _forget(self, room: int = REMEMBERED) -> None:
         self._known = np.zeros(SLOTS, np.uint64)
-        self._first = np.zeros(SLOTS, np.int64)
-        self._size = np.zeros(SLOTS, np.int64)
-        self._ids, self._used = np.zeros(1 << 20, np.uint32), 0
-
-    def _remember(self, ids: np.ndarray) -> None:
-        while self._used + len(ids) > len(self._ids):
-            self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
-        self._ids[self._used : self._used + len(ids)] = ids
-        self._used += len(ids)
+        self._first = np.zeros(SLOTS, np.uint32)
+        self._size = np.zeros(SLOTS, np.uint32)
+        self._ids, self._used = np.zeros(room, np.uint32), 0
+
+    def _learn(self, pieces: list[str]) -> np.ndarray:
+        """Encode pieces and keep their ids; returns how many each has."""
+        sizes = []
+        for at in range(0, len(pieces), TOGETHER):
+            found = [e.ids for e in self._tokenizer.encode_batch_fast(pieces[at : at + TOGETHER], add_special_tokens=False)]
+            size = np.fromiter(map(len, found), np.int64, len(found))
+            total = int(size.sum())
+            self._ids[self._used : self._used + total] = np.fromiter(chain.from_iterable(found), np.uint32, total)
+            self._used += total
+            sizes.append(size)
+        return np.concatenate(sizes)
 
     def encode(self, block: TextBlock, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end``, and where each text's ids begin."""
-        if self._used > REMEMBERED:
-            self._forget()
+        # A text has no more ids than bytes.
+        if self._used + len(block.data) > len(self._ids):
+            self._forget(max(REMEMBERED, len(block.data)))
         starts = piece_starts(block, self._added)
         ends = np.r_[starts[1:], len(block.data)] if len(starts) else starts
         hashes = span_hashes(block.data, starts, ends)
         slot = (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
-        first, size = self._first[slot], self._size[slot]
+        first, size = self._first[slot].astype(np.int64), self._size[slot].astype(np.int64)
         new = np.flatnonzero(self._known[slot] != hashes)
         if len(new):
             _, example, which = np.unique(hashes[new], return_index=True, return_inverse=True)
             example = new[example]
             data = block.data.tobytes()
             pieces = [data[a:b].decode() for a, b in zip(starts[example].tolist(), ends[example].tolist())]
-            found = [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            firsts = self._used + np.cumsum(sizes) - sizes
-            self._remember(np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum())))
+            begin = self._used
+            sizes = self._learn(pieces)
+            firsts = begin + np.cumsum(sizes) - sizes
             first[new], size[new] = firsts[which], sizes[which]
             # Of several pieces with one slot, the last written stays in all three arrays.
             last = np.unique(slot[example][::-1], return_index=True)[1]
