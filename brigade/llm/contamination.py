@@ -64,10 +64,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     ``contaminated``. A window is ``window`` consecutive words of an item; a shorter item is one
     window. A-Z are compared in lower case. Null or empty texts and items have no words and
     nothing in common with any other. Repeated rows are reported each by itself; items that
-    repeat an ``item_id`` count once. Other columns are ignored.
+    repeat an ``item_id`` count once. The words of an item without an id are hit like any others, but
+    it is not named in ``items``. Other columns are ignored.
     """
     folder = new_folder(docs.sparkSession, "contamination")
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("item_id is not null")
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
     n_words = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), BETWEEN_WORDS), ""))
     lengths = stored(items.select(n_words.alias("n")).distinct(), folder, "lengths")
     short = sorted(n for (n,) in lengths.where(F.col("n").between(1, window - 1)).collect())  # below ``window`` values
