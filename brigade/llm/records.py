@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from brigade.llm.shared import create_file, new_folder, read_ranges, stored
 from brigade.llm.text import text_blocks
@@ -37,7 +38,9 @@ def masked(data: bytes) -> int:
 
 
 def frame(doc_id: int | None, ids: np.ndarray, width: int) -> bytes:
-    """One record."""
+    """One record; an id that does not fit into ``width`` bytes raises ValueError."""
+    if len(ids) and int(ids.max()) >> 8 * width:
+        raise ValueError(f"id {ids.max()} does not fit into {width} bytes")
     body = struct.pack("<qI", NO_ID if doc_id is None else doc_id, width) + ids.astype(f"<u{width}").tobytes()
     length = struct.pack("<Q", len(body))
     return b"".join([length, struct.pack("<I", masked(length)), body, struct.pack("<I", masked(body))])
@@ -54,13 +57,14 @@ def unframe(record: bytes) -> tuple[int | None, np.ndarray]:
     return None if doc_id == NO_ID else doc_id, np.frombuffer(body, f"<u{width}", offset=12)
 
 
-def write_sequences(docs: DataFrame, definition: str, folder: str, end: int = 2, width: int = 2) -> DataFrame:
+def write_sequences(docs: DataFrame, definition: str, folder: str, end: int = 2) -> DataFrame:
     """Encode and write every text in ascending ``doc_id`` order; returns the stored index.
 
     Each text's ids are followed by ``end``. A null text has no ids of its own; a null ``doc_id``
-    comes first; rows that share one are written next to each other. ``width`` is 2 for up to
-    65,536 different ids, else 4. Each task writes one file, in the order of its documents.
+    comes first; rows that share one are written next to each other. An id takes two bytes if all
+    ids of the tokenizer fit, else four. Each task writes one file, in the order of its documents.
     """
+    width = 2 if max(end, *Tokenizer.from_str(definition).get_vocab(with_added_tokens=True).values()) < 1 << 16 else 4
     held = docs.sparkSession.sparkContext.broadcast(definition)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

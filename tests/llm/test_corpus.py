@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -146,6 +147,17 @@ def test_copies_of_a_text_do_not_make_it_boilerplate(spark):
     assert [found[i] for i in range(len(texts))] == [t.removeprefix("Menu\n") for t in texts]
 
 
+def test_near_copies_of_a_text_keep_their_lines(spark):
+    """Ten copies of a text of twenty lines that differ in one line each, among ninety others; all have a menu."""
+    prose = [f"line {i} of a text that was copied" for i in range(20)]
+    copies = [[f"changed by copy {n}" if i == n else line for i, line in enumerate(prose)] for n in range(10)]
+    others = [[f"line {i} of text {n} alone" for i in range(5)] for n in range(90)]
+    texts = ["\n".join(lines) for lines in copies + others]
+    docs = spark.createDataFrame([(i, "a", f"Home | News\n{t}\nAll rights reserved") for i, t in enumerate(texts)], "doc_id long, source string, text string")
+    found = {r.doc_id: (r.text, r.n_dropped) for r in sitelines.drop_site_lines(docs).collect()}
+    assert found == {i: (t, 2) for i, t in enumerate(texts)}
+
+
 def test_token_pieces_join_to_the_ids_of_the_text():
     rng = random.Random(1)
     signs = [" ", "  ", "\n", "\t", "a", "B", "é", "×", "'", "'s", "'ll", ".", "1", "ß", "日", "“", "́", "\x1c", "\u0085", "　", "*", "я", "<|endoftext|>", "<|endof", "text|>"]
@@ -182,6 +194,31 @@ def test_a_damaged_record_is_refused():
             records.unframe(record[:at] + bytes([record[at] ^ 1]) + record[at + 1 :])
 
 
+def test_ids_that_do_not_fit_are_refused():
+    with pytest.raises(ValueError):
+        records.frame(5, np.array([1, 70_000]), 2)
+    assert records.unframe(records.frame(5, np.array([1, 70_000]), 4))[1].tolist() == [1, 70_000]
+
+
+def test_packed_pieces_hold_the_ids_of_their_texts(docs, rows):
+    tokenizer = Tokenizer.from_str(tokenizer_definition())
+    want = Counter()
+    for i, text in rows:
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
+        cuts = [0, *range(len(ids) % 64 or 64, len(ids) + 1, 64)]
+        want.update((i, n, a, tuple(ids[a:b])) for n, (a, b) in enumerate(zip(cuts, cuts[1:])))
+    found = packing.pack(docs, tokenizer_definition(), length=64).collect()
+    assert Counter((r.doc_id, r.piece, r.start, tuple(np.frombuffer(r.ids, "<u4").tolist())) for r in found) == want
+
+
+def test_fingerprints(docs, rows):
+    found = {r.doc_id: r.fingerprint & (1 << 64) - 1 for r in simhash.group_near_duplicates(docs).collect()}
+    for i, text in rows:
+        words = words_of(text, lower=True)
+        hashes = [xxhash.xxh64_intdigest(b" ".join(words[at : at + 3]), 42) for at in range(max(1, len(words) - 2) if words else 0)]
+        assert found[i] == sum((2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) << bit for bit in range(64))
+
+
 def test_packing_plan_uses_every_piece_once():
     for seed in range(200):
         rng = random.Random(seed)
@@ -235,8 +272,8 @@ def test_contamination(spark):
     windows = defaultdict(set)
     for item_id, text in items:
         found = words.findall((text or "").encode().translate(LOWER).decode())
-        for i in range(max(1, len(found) - 9) if found and item_id else 0):
-            windows[tuple(found[i : i + 10])].add(str(item_id))
+        for i in range(max(1, len(found) - 9) if found else 0):
+            windows[tuple(found[i : i + 10])].update([str(item_id)] if item_id else [])
     sizes = {len(w) for w in windows}
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(5, texts[5], "x")], "doc_id long, text string, prints string")
     found = contamination.find_contamination(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
@@ -245,7 +282,7 @@ def test_contamination(spark):
         own, hit, of = words.findall((texts[r.doc_id] or "").encode().translate(LOWER).decode()), set(), set()
         for size in sizes:
             for i in range(len(own) - size + 1):
-                if names := windows.get(tuple(own[i : i + size])):
+                if (names := windows.get(tuple(own[i : i + size]))) is not None:
                     hit.update(range(i, i + size))
                     of |= names
         assert (r.n_words, r.n_hit, r["items"], r.contaminated) == (len(own), len(hit), sorted(of), bool(hit))
@@ -407,3 +444,17 @@ def test_stages_keep_the_columns_of_documents(spark, sf001):
     assert 0 < packed.select("doc_id").distinct().count() <= docs.count()
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, sf001).columns == docs.columns
+
+
+def test_a_document_that_goes_takes_no_other_along(spark, sf001):
+    """Rows without an id, or with one id for several texts, are judged each by itself."""
+    import corpus_pipeline
+
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("text is not null")
+    leaked = spark.read.parquet(f"{sf001}/benchmark.parquet").where("length(text) > 80").first().text
+    some = docs.withColumn("doc_id", F.when(F.col("doc_id") % 2 == 0, 7).cast("long")).withColumn("text", F.when(F.col("n_chars") % 5 == 0, leaked).otherwise(F.col("text")))
+    kept = corpus_pipeline.drop_contaminated(spark, some, sf001)
+    assert kept.where(F.col("text") == leaked).count() == 0
+    assert kept.count() == corpus_pipeline.drop_contaminated(spark, some.withColumn("doc_id", F.xxhash64("text")), sf001).count() > 0
+    with_junk = docs.withColumn("doc_id", F.lit(None).cast("long")).unionByName(docs.limit(1).withColumns({"doc_id": F.lit(None).cast("long"), "text": F.lit("123")}))
+    assert corpus_pipeline.keep_known_languages(spark, with_junk.unionByName(docs), sf001).where("doc_id is null").count() > docs.count() / 2
