@@ -21,10 +21,8 @@ from brigade.llm.tokens import tokenizer_definition
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is clear; null texts and those without letters go."""
-    found = identify(docs.select("doc_id", "text"), train(docs.where(~held_out())))
-    unclear = found.where((F.col("lang_pred") == UNDETERMINED) | F.col("ambiguous")).select("doc_id")
-    unclear = stored(unclear, new_folder(spark, "languages"), "unclear")
-    return docs.join(unclear, docs.doc_id.eqNullSafe(unclear.doc_id), "left_anti")
+    found = identify(docs.select(F.struct("*").alias("row"), "text"), train(docs.where(~held_out())))
+    return found.where((F.col("lang_pred") != UNDETERMINED) & ~F.col("ambiguous")).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,10 +44,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that share no window of words with the benchmark."""
-    found = find_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    hit = stored(found.where("contaminated").select("doc_id"), new_folder(spark, "contaminated"), "hit")
-    return docs.join(hit, docs.doc_id.eqNullSafe(hit.doc_id), "left_anti")
+    """Documents that share no window of words with the benchmark.
+
+    Documents are told apart by id and text, so one that goes takes no other with the same id along.
+    """
+    key = F.xxhash64("doc_id", "text")
+    found = find_contamination(docs.select(key.alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    hit = stored(found.where("contaminated").select(F.col("doc_id").alias("hit")), new_folder(spark, "contaminated"), "hit")
+    return docs.join(hit, key == F.col("hit"), "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
