@@ -21,8 +21,11 @@ from brigade.llm.tokens import tokenizer_definition
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is clear; null texts and those without letters go."""
-    found = identify(docs.select(F.struct("*").alias("row"), "text"), train(docs.where(~held_out())))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & ~F.col("ambiguous")).select("row.*")
+    # Columns that have the names of the answers are kept under others meanwhile.
+    taken = {c: f"_{c}" for c in docs.columns if c in ("lang_pred", "score", "ambiguous")}
+    found = identify(docs.withColumnsRenamed(taken), train(docs.where(~held_out())))
+    kept = found.where((F.col("lang_pred") != UNDETERMINED) & ~F.col("ambiguous")).drop("lang_pred", "score", "ambiguous")
+    return kept.withColumnsRenamed({new: old for old, new in taken.items()}).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
