@@ -1 +1 @@
-"""Distributed building blocks: checks, ranks, tree walks, joins, updates and merges."""
+"""Ranking, tree walks, neighbouring rows, constraint checks and updates as DataFrame operators."""
