@@ -8,7 +8,7 @@ smallest hash among its word 8-grams, so neighbouring windows mostly share one r
 and some seven in a hundred positions are counted. Two equal windows have equal representatives
 at different positions, so a representative's count is never below the count of its windows.
 Each task sends its sketch as the cells it touched, and tasks that each own a range of cells
-merge them. The second pass groups exactly those windows whose cells were all hit twice; the
+merge them; the ranges get smaller as ``spark.sql.shuffle.partitions`` grows. The second pass groups exactly those windows whose cells were all hit twice; the
 sketch can let a unique window through but never holds back a repeated one.
 """
 
@@ -108,7 +108,8 @@ def _merge_sketches(parts_bits: int, filter_bits: int):
 
 def repeated_cells(texts: DataFrame, window: int, filter_bits: int) -> np.ndarray:
     """The merged sketch: for both rows, a bit for each group of cells with one hit twice."""
-    parts_bits = min(5, filter_bits - 3)
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts_bits = min(max(5, partitions.bit_length()), filter_bits - 3)
     merged = (
         texts.mapInArrow(_partition_sketch(window, parts_bits), "part int, cells binary")
         .groupBy("part")
@@ -205,6 +206,8 @@ def _repeated_runs(table: pa.Table) -> pa.Table:
     repeated = (np.bincount(run) > 1) | (np.bincount(run, open_ones["state"][order] == TOLD) > 0)
     hits = np.concatenate([found[settled], open_ones[order][repeated[run]]]) if len(run) else found[settled]
     hits = hits[np.lexsort((hits["start"], hits["key"]))]
+    # Rows that repeat each other share a key, and so their windows.
+    hits = hits[np.r_[True, (hits["key"][1:] != hits["key"][:-1]) | (hits["start"][1:] != hits["start"][:-1])][: len(hits)]]
     key, start = hits["key"], hits["start"].astype(np.int64)
     begins = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (start[1:] != start[:-1] + 1)][: len(key)])
     return pa.table({

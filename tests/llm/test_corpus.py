@@ -80,13 +80,23 @@ def test_different_windows_around_one_phrase_are_told_apart():
 def test_windows_around_one_phrase_spread_over_all_buckets():
     found = np.zeros(8000, passages.WINDOW)
     found["anchor"], found["key"], found["words"] = 5 << 7, np.arange(8000), mix(np.arange(1, 8001, dtype=np.uint64))
-    sent = [pa.Table.from_batches(passages._pack(part.copy(), 8)) for part in (found, found[::-1])]
+    again = found[::-1].copy()
+    again["key"] += 8000  # the same windows in other documents
+    sent = [pa.Table.from_batches(passages._pack(part, 8)) for part in (found, again)]
     sizes = [len(state.as_py()) for state in sent[0]["state"]]
     assert len(sizes) == 8 and max(sizes) < 1200
     # Each window was sent twice, and both of its places are repeats.
     assert sum(len(passages._repeated_runs(pa.concat_tables(t.slice(b, 1) for t in sent))) for b in range(8)) == 16_000
 
 
+def test_windows_of_repeated_rows_form_one_run():
+    found = np.zeros(300, passages.WINDOW)
+    found["key"], found["start"] = 9, np.tile(np.arange(100), 3)
+    found["words"] = found["start"]
+    runs = passages._repeated_runs(pa.Table.from_batches(passages._pack(found, 1)))
+    assert runs.to_pylist() == [{"row_key": 9, "start": 0, "windows": 100}]
+
+
 def test_near_duplicate_groups(spark, docs, rows):
     found = {r.doc_id: r for r in simhash.group_near_duplicates(docs).collect()}
     assert found[0].fingerprint == found[1].fingerprint == 0
