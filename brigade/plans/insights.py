@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brigade.functions.cleaning import CANCELLATION_REASONS
+from brigade.functions.cleaning import CANCELLATION_REASONS, NULL_SENTINELS
 from brigade.functions.lists import list_length, parse_id_list
+from brigade.operators.matching import nearest_known
 from brigade.plans.delivery import clean_orders, item_price
 from brigade.plans.sqltext import CLEAN_ORDERS_CTE, parse_list
 from brigade.sources.catalog import open_source
@@ -114,6 +115,32 @@ WHERE lower(o.cancellation) LIKE '%cancellation%'
 GROUP BY o.order_id"""
 
 
+def dl_cancellation_spellings(spark: SparkSession, source, max_edits: int = 3) -> DataFrame:
+    """Every misspelled cancellation with the reason it stands for, to repair it rather than lose it.
+
+    Case and spare spaces do not count; beyond them a text may be ``max_edits`` edits away from its
+    reason. ``reason`` is NULL if no reason is that near, or if several are equally near.
+    """
+    raw = F.col("cancellation")
+    plain = F.lower(F.trim(F.regexp_replace(raw, " +", " ")))
+    written = open_source(spark, source).table("runner_orders").groupBy("cancellation").agg(F.count(F.lit(1)).alias("orders"))
+    written = written.where(~raw.isin(*CANCELLATION_REASONS) & ~plain.isin("", *NULL_SENTINELS)).withColumn("value", plain)
+    reasons = spark.createDataFrame([(r.lower(), r) for r in CANCELLATION_REASONS], "match string, reason string")
+    near = nearest_known(written.select("value"), reasons.select("match"), max_edits).join(reasons, "match", "left")
+    return written.join(near, "value").select("cancellation", "reason", "edits", "candidates", "orders")
+
+
+CANCELLATION_SPELLINGS_SQL = """WITH written AS (SELECT cancellation, COUNT(*) AS orders,
+    lower(trim(regexp_replace(cancellation, ' +', ' ', 'g'), ' ')) AS plain
+    FROM runner_orders WHERE cancellation NOT IN ('Restaurant Cancellation', 'Customer Cancellation') GROUP BY cancellation),
+far AS (SELECT w.*, r.reason, levenshtein(w.plain, lower(r.reason)) AS edits FROM written w
+    CROSS JOIN (VALUES ('Restaurant Cancellation'), ('Customer Cancellation')) r(reason) WHERE w.plain NOT IN ('', 'null')),
+best AS (SELECT *, edits = min(edits) OVER (PARTITION BY cancellation) AND edits <= 3 AS nearest FROM far)
+SELECT cancellation, CASE WHEN count_if(nearest) = 1 THEN min(reason) FILTER (nearest) END AS reason,
+    min(edits) FILTER (nearest) AS edits, count_if(nearest) AS candidates, any_value(orders) AS orders
+FROM best GROUP BY cancellation"""
+
+
 def dl_monthly_statement(
     spark: SparkSession, source, per_extra: int = 1, per_km: Decimal = Decimal("0.30")
 ) -> DataFrame:
