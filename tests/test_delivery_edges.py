@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from brigade.plans import checks, delivery
 from brigade.sources.catalog import TableSource
+from oracle import normalized_rows
 
 
 def ts(s):
@@ -135,3 +136,25 @@ def test_items_reports(spark, book):
     assert rows(checks.dl_customers_two_products(spark, book)) == [(103,)]
     signups = rows(delivery.dl_weekly_signups(spark, book))
     assert signups == [("1", 2), ("2", 1), ("3", 1), ("4", 1)]
+
+
+DAY = dt.date(2021, 1, 1)
+
+
+@pytest.mark.parametrize("report, want", [
+    (delivery.dl_weekday_volume, [("Friday   ", 3), ("Saturday ", 2), ("Sunday   ", 1)]),
+    (delivery.dl_weekly_signups_anchored, [(1, 2), (2, 1), (3, 1), (9, 1)]),
+    (delivery.dl_customer_summary, [
+        (101, 2, 3, 3, 36, ts("2021-01-01 18:05:02"), ts("2021-01-01 19:00:52")),
+        (102, 1, 1, 0, 0, ts("2021-01-02 10:00:00"), ts("2021-01-02 10:00:00")),
+        (103, 1, 2, 2, 22, ts("2021-01-02 00:00:00"), ts("2021-01-02 00:00:00")),
+        (104, 1, 1, 1, 12, ts("2021-01-01 19:30:00"), ts("2021-01-01 19:30:00")),
+        (105, 1, 1, 0, 0, ts("2021-01-03 12:00:00"), ts("2021-01-03 12:00:00"))]),
+    (delivery.dl_daily_volume, [
+        (DAY, 3, 4, 3, 48), (DAY + dt.timedelta(1), 2, 3, 1, 22), (DAY + dt.timedelta(2), 1, 1, 0, 0)]),
+    (delivery.dl_runner_scorecard, [
+        (1, 2, 2, 100, 40, 10.28, (20 / 32 + 20 / 27) / 2), (2, 2, 1, 50, 13.4, 12.62, 0.67),
+        (3, 1, 0, 0, None, None, None), (4, 0, 0, None, None, None, None), (5, 1, 1, 100, 10, 75.5, 10 / 15)]),
+], ids=lambda x: getattr(x, "__name__", ""))
+def test_reports_by_hand(spark, book, report, want):
+    assert normalized_rows(report(spark, book).collect()) == normalized_rows(want)

@@ -10,8 +10,9 @@ from decimal import Decimal
 
 import pytest
 
-from brigade.plans import org, workforce, workforce_windows
+from brigade.plans import checks, org, workforce, workforce_windows
 from brigade.sources.catalog import TableSource
+from oracle import normalized_rows
 
 
 @pytest.fixture(scope="module")
@@ -119,3 +120,40 @@ def test_shares_and_tree(spark, company):
                     4: (None, None, 2), 5: ("Fay Gu", None, 2), 6: ("Gil Ho", "Cy Dee", 2)}
     outside = rows(workforce.hr_salary_outside_job_range(spark, company))
     assert outside == [(3, 2, 17500, 9000, 17000), (6, 4, 4801, 5000, 6000)]
+
+
+@pytest.mark.parametrize("report, want", [
+    (workforce.hr_job_list, [(1, "Chief"), (2, "Data Wrangler"), (3, "Route Dispatcher"), (4, "data wrangler ")]),
+    (workforce.hr_salary_range, [(19200,)]),
+    (workforce.hr_costly_departments, [(10, "IT", 41000)]),
+    (workforce.hr_large_departments, []),
+    (workforce.hr_job_avg_salary, [("Chief", 24000), ("Data Wrangler", 17250), ("Route Dispatcher", 4800), ("data wrangler ", 4801)]),
+    (workforce.hr_manager_locations, [
+        (1, "AnnLee", "IT", "Port Averly"), (2, "Bo", "IT", "Port Averly"), (3, "CyDee", "Data Services", "PORT AVERLY ")]),
+    (workforce.hr_gap_to_lowest, [(1, "Chief", "Ann Lee", 19200), (3, "Data Wrangler", "Cy Dee", 12700), (2, "Data Wrangler", "Bo ", 12200)]),
+    (workforce.hr_regional_payroll, [(10, "IT", "Port Averly", 2, 41000)]),
+    (workforce.hr_top_paid_managers, [(1, "Ann", 24000, "Chief"), (2, "Bo", 17000, "Data Wrangler"), (3, "Cy", 17500, "Data Wrangler")]),
+    (org.hr_geography_tree, [
+        (1, "Northreach", None, None, 0), (1, "Northreach", "ZU", None, 1), (1, "Northreach", "ZU", "Port Averly", 2)]),
+    (workforce_windows.hr_job_context, [
+        (1, "Chief", 1, 24000), (2, "Data Wrangler", 2, 17250), (3, "Data Wrangler", 2, 17250),
+        (4, "Route Dispatcher", 2, 4800), (5, "Route Dispatcher", 2, 4800), (6, "data wrangler ", 1, 4801)]),
+    (workforce_windows.hr_payroll_context, [
+        (1, "Ann", "Lee", 24000, 68101), (2, "Bo", None, 17000, 68101), (3, "Cy", "Dee", 17500, 68101),
+        (4, None, "Eve", 4800, 68101), (5, "Fay", "Gu", None, 68101), (6, "Gil", "Ho", 4801, 68101)]),
+    (workforce_windows.hr_company_deviation, [
+        (1, "Ann", "Lee", 24000, 13620.2, 10379.8), (2, "Bo", None, 17000, 13620.2, 3379.8), (3, "Cy", "Dee", 17500, 13620.2, 3879.8),
+        (4, None, "Eve", 4800, 13620.2, -8820.2), (5, "Fay", "Gu", None, 13620.2, None), (6, "Gil", "Ho", 4801, 13620.2, -8819.2)]),
+    (workforce_windows.hr_cohort_top_earner, [
+        (1, "Ann", "Lee", 6, 24000, None, None), (2, "Bo", None, 6, 17000, 1, "AnnLee"), (3, "Cy", "Dee", 1, 17500, 1, "AnnLee"),
+        (4, None, "Eve", 6, 4800, 2, "Bo"), (5, "Fay", "Gu", None, None, 2, "Bo"), (6, "Gil", "Ho", 3, 4801, 3, "CyDee")]),
+    (workforce_windows.hr_peer_counts, [
+        (1, "Chief", "IT", 1, 2), (2, "Data Wrangler", "IT", 1, 2), (3, "Data Wrangler", "Data Services", 1, 3),
+        (4, "Route Dispatcher", "Data Services", 2, 3), (5, "Route Dispatcher", "Data Services", 2, 3),
+        (6, "data wrangler ", "Data Services", 1, 1)]),
+    (workforce.hr_department_rankings, [("Northreach", 10, "IT", 2, 41000, 1), ("Northreach", 40, "Empty", 0, None, 2)]),
+    (checks.hr_countries_without_locations, []),
+    (checks.geo_country_codes_union, [("ZU",), ("zu",)]),
+], ids=lambda x: getattr(x, "__name__", ""))
+def test_reports_by_hand(spark, company, report, want):
+    assert normalized_rows(report(spark, company).collect()) == normalized_rows(want)
