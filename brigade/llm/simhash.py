@@ -32,6 +32,8 @@ PIVOTS = mix(np.arange(1, 17, dtype=np.uint64))
 AGREEING = 3
 # Fingerprints that are compared with each other in one go; more under one key are dealt out.
 TOGETHER = 4096
+# Rows that a task takes up at a time. Their distance tables take some 800 bytes for each.
+GATHERED = 1 << 17
 
 
 def fingerprints(block: TextBlock, shingle: int) -> np.ndarray:
@@ -99,42 +101,58 @@ def _meeting_keys(max_bits: int):
     return keys
 
 
+def whole_keys(batches: Iterator[pa.RecordBatch], least: int = GATHERED) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys and fingerprints of rows sorted by key, about ``least`` at a time, no key in two parts."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    n = 0
+    for batch in batches:
+        held.append((batch.column("key").to_numpy(), batch.column("fingerprint").to_numpy().view(np.uint64)))
+        n += batch.num_rows
+        if n >= least:
+            key, prints = (np.concatenate(x) for x in zip(*held))
+            cut = int(np.searchsorted(key, key[-1]))  # the last key may go on in the next batch
+            if cut:
+                yield key[:cut], prints[:cut]
+            held, n = [(key[cut:], prints[cut:])], len(key) - cut
+    if n:
+        key, prints = (np.concatenate(x) for x in zip(*held))
+        yield key, prints
+
+
 def _linked(max_bits: int):
     masks = _segments(max_bits)
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links that join the fingerprints of each key as all of their links would."""
-        tables = [(b.column("key").to_numpy(), b.column("fingerprint").to_numpy().view(np.uint64)) for b in batches]
-        if not tables:
-            return
-        key, prints = (np.concatenate(x) for x in zip(*tables))
-        order = np.argsort(key, kind="stable")
-        key, prints = key[order], prints[order]
-        shared = np.r_[False, key[1:] == key[:-1]]
-        shared[:-1] |= shared[1:]
-        key, prints = key[shared], prints[shared]
-        distances = pivot_table(prints, masks).sum(axis=1, dtype=np.int8)
-        root = np.arange(len(key))
-        lag, at = 1, np.arange(len(key))
-        while len(at := at[at + lag < len(key)]) and len(at := at[key[at] == key[at + lag]]):
-            near = at[root[at] != root[at + lag]]
-            near = near[(np.abs(distances[near] - distances[near + lag]) <= max_bits).all(axis=1)]
-            near = near[np.bitwise_count(prints[near] ^ prints[near + lag]) <= max_bits]
-            if len(near):
-                yield pa.record_batch({"a": pa.array(prints[near].view(np.int64)), "b": pa.array(prints[near + lag].view(np.int64))})
-                for x, y in zip(near.tolist(), (near + lag).tolist()):
-                    while root[x] != x:
-                        x = root[x]
-                    while root[y] != y:
-                        y = root[y]
-                    root[max(x, y)] = min(x, y)
-                while not np.array_equal(further := root[root], root):
-                    root = further
-            lag += 1
+        for key, prints in whole_keys(batches):
+            shared = np.r_[False, key[1:] == key[:-1]]
+            shared[:-1] |= shared[1:]
+            yield from _links(key[shared], prints[shared], masks, max_bits)
 
     return linked
 
 
+def _links(key: np.ndarray, prints: np.ndarray, masks: np.ndarray, max_bits: int) -> Iterator[pa.RecordBatch]:
+    distances = pivot_table(prints, masks).sum(axis=1, dtype=np.int8)
+    root = np.arange(len(key))
+    lag, at = 1, np.arange(len(key))
+    while len(at := at[at + lag < len(key)]) and len(at := at[key[at] == key[at + lag]]):
+        near = at[root[at] != root[at + lag]]
+        near = near[(np.abs(distances[near] - distances[near + lag]) <= max_bits).all(axis=1)]
+        near = near[np.bitwise_count(prints[near] ^ prints[near + lag]) <= max_bits]
+        if len(near):
+            yield pa.record_batch({"a": pa.array(prints[near].view(np.int64)), "b": pa.array(prints[near + lag].view(np.int64))})
+            for x, y in zip(near.tolist(), (near + lag).tolist()):
+                while root[x] != x:
+                    x = root[x]
+                while root[y] != y:
+                    y = root[y]
+                root[max(x, y)] = min(x, y)
+            while not np.array_equal(further := root[root], root):
+                root = further
+        lag += 1
+
+
 def link_fingerprints(prints: DataFrame, folder: str, max_bits: int) -> DataFrame:
     """Links between distinct fingerprints that connect all those within ``max_bits`` bits."""
     keys = prints.select("fingerprint").mapInArrow(_meeting_keys(max_bits), "key long, fingerprint long")
@@ -153,7 +171,7 @@ def link_fingerprints(prints: DataFrame, folder: str, max_bits: int) -> DataFram
             "fingerprint",
         )
     )
-    return dealt.repartition("key").mapInArrow(_linked(max_bits), "a long, b long")
+    return dealt.repartition("key").sortWithinPartitions("key").mapInArrow(_linked(max_bits), "a long, b long")
 
 
 def group_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:

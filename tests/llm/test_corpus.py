@@ -140,6 +140,17 @@ def test_links_between_near_fingerprints(spark, scratch_dir, monkeypatch, togeth
     assert_components({p: p & (1 << 64) - 1 for p in signed}, {p: roots.get(p, p) for p in signed})
 
 
+def test_rows_of_one_key_stay_together():
+    key = np.sort(np.random.default_rng(3).integers(-20, 20, 500))
+    rows = pa.table({"key": key, "fingerprint": np.arange(500)})
+    for size, least in [(7, 1), (7, 60), (500, 10), (1, 1000)]:
+        found = list(simhash.whole_keys(iter(rows.to_batches(max_chunksize=size)), least))
+        assert np.array_equal(np.concatenate([k for k, _ in found]), key)
+        assert np.array_equal(np.concatenate([p for _, p in found]), np.arange(500))
+        assert all(a[-1] != b[0] for (a, _), (b, _) in zip(found, found[1:]))
+    assert list(simhash.whole_keys(iter([]))) == []
+
+
 def test_site_lines(spark):
     texts = [("a", f"Menu\nown {i}\n\n Menu ") for i in range(9)] + [("b", "Menu\nother"), (None, "x"), ("b", None), ("b", "")]
     docs = spark.createDataFrame([(i, *t, "x") for i, t in enumerate(texts)], "doc_id long, source string, text string, line string")
