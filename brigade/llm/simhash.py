@@ -13,7 +13,7 @@ by more than ``max_bits`` (the triangle inequality), and the rest are verified b
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -29,8 +29,9 @@ from brigade.llm.text import TextBlock, mix, text_blocks
 
 SHINGLE_SEED = 42
 PIVOTS = mix(np.arange(1, 17, dtype=np.uint64))
+WEIGHTS = mix(np.arange(101, 101 + len(PIVOTS), dtype=np.uint64)) | np.uint64(1)
 AGREEING = 3
-# Fingerprints that are compared with each other in one go; more under one key are dealt out.
+# Fingerprints that are compared with each other in one go; a key with more is split.
 TOGETHER = 4096
 # Rows that a task takes up at a time. Their distance tables take some 800 bytes for each.
 GATHERED = 1 << 17
@@ -73,10 +74,9 @@ def with_fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(compute, "doc_id long, fingerprint long")
 
 
-def _segments(max_bits: int) -> np.ndarray:
-    """Masks that deal the 64 bits to ``AGREEING + max_bits`` segments."""
-    n = AGREEING + max_bits
-    return np.array([sum(1 << bit for bit in range(64) if bit * n // 64 == s) for s in range(n)], np.uint64)
+def _segments(bits: Sequence[int], n: int) -> np.ndarray:
+    """Masks that deal some bits of a fingerprint to ``n`` segments."""
+    return np.array([sum(1 << bit for i, bit in enumerate(bits) if i * n // len(bits) == s) for s in range(n)], np.uint64)
 
 
 def pivot_table(prints: np.ndarray, masks: np.ndarray) -> np.ndarray:
@@ -84,19 +84,48 @@ def pivot_table(prints: np.ndarray, masks: np.ndarray) -> np.ndarray:
     return np.bitwise_count((prints[:, None, None] ^ PIVOTS) & masks[:, None])
 
 
+def _keys(prints: np.ndarray, masks: np.ndarray, agreeing: int) -> Iterator[np.ndarray]:
+    """For each choice of segments, keys that are equal where all distances on them are."""
+    rows = mix((pivot_table(prints, masks) * WEIGHTS).sum(axis=2, dtype=np.uint64))
+    for number, chosen in enumerate(combinations(range(len(masks)), agreeing)):
+        key = np.full(len(prints), number, np.uint64)
+        for segment in chosen:
+            key = mix(key + rows[:, segment])
+        yield key
+
+
 def _meeting_keys(max_bits: int):
-    masks = _segments(max_bits)
-    weights = mix(np.arange(101, 101 + len(PIVOTS), dtype=np.uint64)) | np.uint64(1)
+    masks = _segments(range(64), AGREEING + max_bits)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column("fingerprint")
-            rows = mix((pivot_table(column.to_numpy().view(np.uint64), masks) * weights).sum(axis=2, dtype=np.uint64))
-            for number, chosen in enumerate(combinations(range(len(masks)), AGREEING)):
-                key = np.full(len(column), number, np.uint64)
-                for segment in chosen:
-                    key = mix(key + rows[:, segment])
-                yield pa.record_batch({"key": pa.array(key.view(np.int64)), "fingerprint": column})
+            for choice, key in enumerate(_keys(column.to_numpy().view(np.uint64), masks, AGREEING)):
+                number = pa.array(np.full(len(key), choice, np.int32))
+                yield pa.record_batch({"key": pa.array(key.view(np.int64)), "choice": number, "fingerprint": column})
+
+    return keys
+
+
+def _finer_keys(max_bits: int):
+    """Keys that also tell apart the bits outside the segments on which a crowded key's rows agree.
+
+    Those bits make twice ``max_bits`` segments, of which near fingerprints share at least half.
+    """
+    masks = _segments(range(64), AGREEING + max_bits)
+    finer = []
+    for chosen in combinations(range(len(masks)), AGREEING):
+        rest = sum(int(mask) for i, mask in enumerate(masks) if i not in chosen)
+        finer.append(_segments([bit for bit in range(64) if rest >> bit & 1], 2 * max_bits))
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key, choice, prints = (batch.column(name).to_numpy() for name in ("key", "choice", "fingerprint"))
+            for number in np.unique(choice):
+                own = np.flatnonzero(choice == number)
+                for found in _keys(prints[own].view(np.uint64), finer[number], max_bits):
+                    found = mix(found + key[own].view(np.uint64))
+                    yield pa.record_batch({"key": pa.array(found.view(np.int64)), "fingerprint": pa.array(prints[own])})
 
     return keys
 
@@ -120,7 +149,7 @@ def whole_keys(batches: Iterator[pa.RecordBatch], least: int = GATHERED) -> Iter
 
 
 def _linked(max_bits: int):
-    masks = _segments(max_bits)
+    masks = _segments(range(64), AGREEING + max_bits)
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links that join the fingerprints of each key as all of their links would."""
@@ -153,25 +182,39 @@ def _links(key: np.ndarray, prints: np.ndarray, masks: np.ndarray, max_bits: int
         lag += 1
 
 
+def _crowded(keys: DataFrame) -> DataFrame:
+    """Keys with more fingerprints than are compared in one go, and how many blocks those make."""
+    counts = keys.groupBy("key").count().where(F.col("count") > TOGETHER)
+    return counts.select("key", F.ceil(F.col("count") / TOGETHER).cast("int").alias("blocks"))
+
+
 def link_fingerprints(prints: DataFrame, folder: str, max_bits: int) -> DataFrame:
-    """Links between distinct fingerprints that connect all those within ``max_bits`` bits."""
-    keys = prints.select("fingerprint").mapInArrow(_meeting_keys(max_bits), "key long, fingerprint long")
+    """Links between distinct fingerprints that connect all those within ``max_bits`` bits.
+
+    A crowded key is split by the bits that its fingerprints need not share. What is still crowded
+    then differs in some 18 bits at most, so the blocks it is dealt out in are few at any size.
+    """
+    keys = prints.select("fingerprint").mapInArrow(_meeting_keys(max_bits), "key long, choice int, fingerprint long")
     keys = stored(keys, folder, "keys")
-    crowded = keys.groupBy("key").count().where(F.col("count") > TOGETHER)
-    crowded = stored(crowded.select("key", F.ceil(F.col("count") / TOGETHER).cast("int").alias("blocks")), folder, "crowded")
-    # A crowded key's fingerprints fall into blocks, and every two blocks meet under their own key.
-    own = F.pmod(F.xxhash64("fingerprint"), "blocks").cast("int")
-    dealt = (
-        keys.join(crowded, "key", "left")
-        .withColumn("other", F.explode(F.expr("sequence(0, coalesce(blocks, 1) - 1)")))
-        .select(
-            F.when(F.col("blocks").isNull(), F.col("key"))
-            .otherwise(F.xxhash64("key", F.least(own, "other"), F.greatest(own, "other")))
-            .alias("key"),
-            "fingerprint",
+    crowded = stored(_crowded(keys), folder, "crowded")
+    meeting = keys.select("key", "fingerprint")
+    if not crowded.isEmpty():
+        finer = keys.join(crowded, "key", "left_semi").mapInArrow(_finer_keys(max_bits), "key long, fingerprint long")
+        finer = stored(finer, folder, "finer")
+        # Every two blocks of a key meet under a key of their own.
+        own = F.pmod(F.xxhash64("fingerprint"), "blocks").cast("int")
+        dealt = (
+            finer.join(stored(_crowded(finer), folder, "still-crowded"), "key", "left")
+            .withColumn("other", F.explode(F.expr("sequence(0, coalesce(blocks, 1) - 1)")))
+            .select(
+                F.when(F.col("blocks").isNull(), F.col("key"))
+                .otherwise(F.xxhash64("key", F.least(own, "other"), F.greatest(own, "other")))
+                .alias("key"),
+                "fingerprint",
+            )
         )
-    )
-    return dealt.repartition("key").sortWithinPartitions("key").mapInArrow(_linked(max_bits), "a long, b long")
+        meeting = meeting.join(crowded, "key", "left_anti").unionByName(dealt)
+    return meeting.repartition("key").sortWithinPartitions("key").mapInArrow(_linked(max_bits), "a long, b long")
 
 
 def group_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:

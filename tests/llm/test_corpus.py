@@ -120,7 +120,7 @@ def assert_components(prints, groups, most=3):
 
 @pytest.mark.parametrize("together", [4096, 8])
 def test_links_between_near_fingerprints(spark, scratch_dir, monkeypatch, together):
-    """Chains, clouds and lone fingerprints; a low limit deals crowded keys out in blocks."""
+    """Chains, clouds and lone fingerprints; a low limit splits crowded keys and deals out the rest in blocks."""
     from brigade.llm.components import component_roots
     from brigade.llm.shared import new_folder
 
@@ -133,6 +133,9 @@ def test_links_between_near_fingerprints(spark, scratch_dir, monkeypatch, togeth
             prints.add(at)
             for bit in rng.sample(range(64), rng.randint(1, 4)):
                 at ^= 1 << bit
+    dense, sparse = rng.getrandbits(64), rng.getrandbits(64)
+    prints |= {dense ^ rng.getrandbits(7) for _ in range(90)}
+    prints |= {sparse ^ rng.getrandbits(20) << 30 for _ in range(60)}
     signed = [p - (1 << 64) if p >> 63 else p for p in prints]
     table = spark.createDataFrame([(p,) for p in signed], "fingerprint long")
     folder = new_folder(spark, "test")
