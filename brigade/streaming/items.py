@@ -10,13 +10,13 @@ Two jobs read ``customer_orders`` with Structured Streaming and survive restarts
   kept as streaming state without holding every order id forever, so each micro-batch writes
   its (hour, order) partial counts to its own folders under each month — rewritten whole if
   the batch is replayed — and then reads back and recomputes only the months it touched, so
-  a batch's work does not grow with the stream's history. Late items, however late,
-  land in their own hour; nothing is dropped by a watermark.
+  a batch's work does not grow with the stream's history. A month's batches are merged once
+  there are many. Late items, however late, land in their own hour; nothing is dropped by a
+  watermark.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +25,7 @@ from brigade.functions.lists import parse_id_list
 from brigade.sources.catalog import TableSource
 from brigade.sources.schemas import CUSTOMER_ORDERS
 from brigade.sources.storage import output_dir, read_table
+from brigade.streaming.partials import add_batch, store_folders
 
 
 def _items_path(source) -> str:
@@ -95,10 +96,6 @@ ITEMS_STREAM_INGEST_SQL = """SELECT order_id, customer_id, pizza_id,
     order_time FROM customer_orders"""
 
 
-# Folder name Spark gives a NULL partition value.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
 def _hour_partials(batch: DataFrame) -> DataFrame:
     hour = hour_start(F.col("order_time"))
     return batch.groupBy(
@@ -106,6 +103,11 @@ def _hour_partials(batch: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("items"))
 
 
+def _merged(partials: DataFrame) -> DataFrame:
+    """One row per hour and order from the rows of several batches."""
+    return partials.groupBy("hour_start", "month", "order_id").agg(F.sum("items").alias("items"))
+
+
 def hour_counts(partials: DataFrame) -> DataFrame:
     """Per hour: items and distinct orders from (hour, order) partial counts."""
     return partials.groupBy("hour_start", "month").agg(
@@ -122,34 +124,9 @@ def apply_hour_batch(
     Applying the same batch id again (a replay after a failure) rewrites that batch's own
     partials and leaves the counts as they were.
     """
-    partials = _hour_partials(batch).withColumn("batch_id", F.lit(batch_id)).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    try:
-        # A replayed batch rewrites exactly its own (month, batch_id) folders.
-        (
-            partials.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month", "batch_id")
-            .parquet(partial_root)
-        )
-        touched = [r["month"] for r in partials.select("month").distinct().collect()]
-    finally:
-        partials.unpersist()
-    if not touched:
-        return
-    folders = [
-        f"{partial_root}/month={m.isoformat() if m is not None else NULL_PARTITION}"
-        for m in touched
-    ]
-    every = spark.read.option("basePath", partial_root).parquet(*folders)
-    (
-        hour_counts(every)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(counts_path)
-    )
+    every = add_batch(_hour_partials(batch), partial_root, "month", "batch_id", batch_id, _merged)
+    if every is not None:
+        store_folders(hour_counts(every), counts_path, "month")
 
 
 def hourly_volume(

@@ -3,7 +3,7 @@
 Both feeds are read by one streaming query, so a batch is a fixed piece of each. A batch is
 reduced to one row per order (its latest status and the totals of its items), stored under the
 batch's number and the order's range of ids. The facts of the ranges it touched are then worked
-out anew from those rows. A batch that is repeated after a failure overwrites its own rows, so
+out anew from those rows, which are merged once a range has many batches. A batch that is repeated after a failure overwrites its own rows, so
 nothing counts twice, and items wait in storage until their order has a status.
 """
 
@@ -18,6 +18,7 @@ from brigade.plans.jobs import ORDER_FACTS_SQL, fact_columns
 from brigade.sources.catalog import open_source
 from brigade.sources.schemas import ITEM_FEED, RUNNER_ORDERS, STATUS_FEED
 from brigade.sources.storage import output_dir, read_table
+from brigade.streaming.partials import add_batch, store_folders
 
 STATUS = [c for c, _ in RUNNER_ORDERS.columns if c != "order_id"]
 ITEM = ["customer_id", "pizza_id", "order_time"]
@@ -50,16 +51,20 @@ def _per_order(changes: DataFrame, orders_per_range: int) -> DataFrame:
     )
 
 
-def _facts(parts: DataFrame) -> DataFrame:
-    """One fact row per order that has a status, from the rows of all batches."""
-    orders = parts.groupBy("order_id", "id_range").agg(
+def _merged(parts: DataFrame) -> DataFrame:
+    """One row per order from the rows of several batches."""
+    return parts.groupBy("order_id", "id_range").agg(
         F.max("status").alias("status"),
         F.sum("_items").alias("_items"),
         F.min("customer_id").alias("customer_id"),
         F.min("order_time").alias("order_time"),
         F.sum("_value").alias("_value"),
     )
-    known = orders.where("status IS NOT NULL").select("*", *[f"status.{c}" for c in STATUS])
+
+
+def _facts(parts: DataFrame) -> DataFrame:
+    """One fact row per order that has a status, from the rows of all batches."""
+    known = _merged(parts).where("status IS NOT NULL").select("*", *[f"status.{c}" for c in STATUS])
     return fact_columns(known, keep=[F.col("id_range")])
 
 
@@ -83,18 +88,14 @@ def keep_order_facts(
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(f"{src.path}/{{{schema.name}.parquet}}")
 
-    def store(rows: DataFrame, path: str, *folders: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*folders).parquet(path)
-
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id == 0:
             batch = batch.unionByName(_changes(src.table("runner_orders"), src.table("customer_orders")))
-        store(_per_order(batch, orders_per_range).withColumn("batch", F.lit(batch_id)), parts_path, "id_range", "batch")
-        parts = read_table(spark, parts_path)
-        touched = [r[0] for r in parts.where(F.col("batch") == batch_id).select("id_range").distinct().collect()]
-        if touched:
-            store(_facts(parts.where(F.col("id_range").isin(touched))), facts_path, "id_range")
+        # A range holds a limited number of orders, so one task writes it as one file.
+        changes = _per_order(batch, orders_per_range).repartition("id_range")
+        parts = add_batch(changes, parts_path, "id_range", "batch", batch_id, _merged)
+        if parts is not None:
+            store_folders(_facts(parts).repartition("id_range"), facts_path, "id_range")
 
     query = (
         _changes(stream(STATUS_FEED), stream(ITEM_FEED))

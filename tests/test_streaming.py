@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from brigade.streaming import items
+from brigade.streaming import items, partials
 from oracle import assert_same, duckdb_over
 
 
@@ -32,7 +32,8 @@ def test_item_ingest_resumes_after_restart(spark, sf001):
     assert again == final.count()
 
 
-def test_hourly_counts_match_counts_at_rest(spark, sf001):
+def test_hourly_counts_match_counts_at_rest(spark, sf001, monkeypatch):
+    monkeypatch.setattr(partials, "MERGE_AFTER", 2)
     source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     split_items(spark, sf001, source, [0])
@@ -47,11 +48,11 @@ def test_replayed_batch_leaves_counts_unchanged(spark, sf001):
     df = spark.read.parquet(f"{sf001}/customer_orders.parquet")
     first = df.where(F.col("pizza_id") == 1)
     second = df.where((F.col("pizza_id") != 1) | F.col("pizza_id").isNull())
-    partials, counts = f"{out}/partials", f"{out}/hourly"
-    items.apply_hour_batch(spark, first, 0, partials, counts)
-    items.apply_hour_batch(spark, second, 1, partials, counts)
+    parts, counts = f"{out}/partials", f"{out}/hourly"
+    items.apply_hour_batch(spark, first, 0, parts, counts)
+    items.apply_hour_batch(spark, second, 1, parts, counts)
     once = sorted(spark.read.parquet(counts).select("hour_start", "items", "orders").collect())
-    items.apply_hour_batch(spark, second, 1, partials, counts)  # the same batch, replayed
+    items.apply_hour_batch(spark, second, 1, parts, counts)  # the same batch, replayed
     again = sorted(spark.read.parquet(counts).select("hour_start", "items", "orders").collect())
     assert once == again
     assert_same(spark.read.parquet(counts).select("hour_start", "items", "orders"),

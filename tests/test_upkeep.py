@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from brigade.plans import insights, upkeep
 from brigade.sources.catalog import TableSource
 from brigade.sources.schemas import CUSTOMER_ORDERS, RUNNER_ORDERS, STATUS_FEED
-from brigade.streaming import orders
+from brigade.streaming import orders, partials
 from oracle import assert_same, duckdb_over, normalized_rows
 
 
@@ -88,8 +88,9 @@ def test_history_ignores_respelled_statuses_and_keeps_returns(spark):
     ]
 
 
-def test_order_facts_do_not_depend_on_batches_or_restarts(spark, odd_dir):
+def test_order_facts_do_not_depend_on_batches_or_restarts(spark, odd_dir, monkeypatch):
     """Feeds cut into files, one of which arrives only after the first run has ended."""
+    monkeypatch.setattr(partials, "MERGE_AFTER", 2)
     folder, out = fresh(), fresh()
     for name in ("runner_orders", "customer_orders"):
         spark.read.parquet(f"{odd_dir}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
