@@ -91,11 +91,11 @@ def keep_order_facts(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id == 0:
             batch = batch.unionByName(_changes(src.table("runner_orders"), src.table("customer_orders")))
-        # A range holds a limited number of orders, so one task writes it as one file.
-        changes = _per_order(batch, orders_per_range).repartition("id_range")
+        # Sorted among tasks, a range of orders lies in few of them, each of which writes one file for it.
+        changes = _per_order(batch, orders_per_range).repartitionByRange("order_id")
         parts = add_batch(changes, parts_path, "id_range", "batch", batch_id, _merged)
         if parts is not None:
-            store_folders(_facts(parts).repartition("id_range"), facts_path, "id_range")
+            store_folders(_facts(parts).repartitionByRange("order_id"), facts_path, "id_range")
 
     query = (
         _changes(stream(STATUS_FEED), stream(ITEM_FEED))
