@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brigade.operators import constraints
+from brigade.operators.grouping import group_rare_keys
 from brigade.sources.catalog import open_source
 
 
@@ -104,12 +105,8 @@ CUSTOMERS_TWO_PRODUCTS_SQL = """SELECT customer_id FROM customer_orders WHERE pi
 def dl_duplicate_items(spark: SparkSession, source) -> DataFrame:
     """Item rows that occur more than once, identical in every column, with their copies."""
     items = open_source(spark, source).table("customer_orders")
-    cols = items.columns
-    return (
-        items.groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
-    )
+    copies = group_rare_keys(items, items.columns, F.count(F.lit(1)).alias("copies"))
+    return copies.where(F.col("copies") > 1)
 
 
 DUPLICATE_ITEMS_SQL = """SELECT order_id, customer_id, pizza_id, exclusions, extras, order_time,
