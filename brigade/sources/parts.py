@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brigade.functions.numbers import int_div
+from brigade.operators.grouping import group_rare_keys
 from brigade.sources.storage import table_exists
 
 KEYS_PER_PART = 1_000_000
@@ -233,12 +234,12 @@ def change_type(spark: SparkSession, path: str, column: str, to: str) -> int:
 def compare_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     """Rows that do not occur equally often in two tables: ``copies_before`` and ``copies_after``.
 
-    Both tables have the same columns; nulls are equal to each other. Copies are counted before they
-    are shuffled, so a row that is repeated often costs one row for each task.
+    Both tables have the same columns; nulls are equal to each other. Copies of a row that is repeated
+    often are counted before they are shuffled, so it costs one row for each task.
     """
     before, after = F.lit(1).cast("long"), F.lit(0).cast("long")
     both = old.select("*", before.alias("_old"), after.alias("_new")).unionByName(new.select("*", after.alias("_old"), before.alias("_new")))
-    counts = both.groupBy(*old.columns).agg(F.sum("_old").alias("copies_before"), F.sum("_new").alias("copies_after"))
+    counts = group_rare_keys(both, old.columns, F.sum("_old").alias("copies_before"), F.sum("_new").alias("copies_after"))
     return counts.where("copies_before <> copies_after")
 
 

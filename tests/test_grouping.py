@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from brigade.operators import grouping
 from brigade.plans import checks
 from brigade.sources.catalog import TableSource
+from brigade.sources.parts import compare_rows
 from oracle import normalized_rows
 
 
@@ -41,3 +42,9 @@ def test_repeated_items_are_dealt_out_before_they_are_grouped(spark, items, smal
     found = checks.dl_duplicate_items(spark, TableSource.from_frames(spark, {"customer_orders": items}))
     assert dealt_by_key(found)
     assert {(r.order_id, r.copies) for r in found.collect()} == {(i, 2) for i in range(0, 3000, 10)} | {(None, 900)}
+
+
+def test_compared_rows_are_dealt_out_before_they_are_grouped(spark, items, small_tasks):
+    found = compare_rows(items, items.where("order_id <> 7"))
+    assert dealt_by_key(found)
+    assert {(r.order_id, r.copies_before, r.copies_after) for r in found.collect()} == {(7, 1, 0), (None, 900, 0)}
