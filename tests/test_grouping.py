@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brigade.operators import grouping
-from brigade.plans import checks
+from brigade.plans import checks, delivery
 from brigade.sources.catalog import TableSource
 from brigade.sources.parts import compare_rows
 from oracle import normalized_rows
@@ -48,3 +48,10 @@ def test_compared_rows_are_dealt_out_before_they_are_grouped(spark, items, small
     found = compare_rows(items, items.where("order_id <> 7"))
     assert dealt_by_key(found)
     assert {(r.order_id, r.copies_before, r.copies_after) for r in found.collect()} == {(7, 1, 0), (None, 900, 0)}
+
+
+def test_items_are_counted_by_order_before_the_join(spark, items, small_tasks):
+    clean = spark.range(5, 3000).select(F.col("id").alias("order_id"), F.when(F.col("id") == 10, "Customer Cancellation").alias("cancellation"))
+    found = delivery.dl_largest_order(spark, TableSource.from_frames(spark, {"customer_orders": items, "runner_orders_clean": clean}))
+    assert dealt_by_key(found)
+    assert [tuple(r) for r in found.collect()] == [(20, 2)]
