@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brigade.functions.text import trimmed_length
+from brigade.operators.grouping import group_rare_keys
 from brigade.sources.schemas import TableSchema
 
 
@@ -67,13 +68,8 @@ def table_violations(
     orphan_flags: list[Column] = []
     for i, fk in enumerate(schema.foreign_keys):
         tag = f"_fk{i}"
-        keys = (
-            parents[fk.parent]
-            .select(F.col(fk.parent_column).alias(tag))
-            .where(F.col(tag).isNotNull())
-            .distinct()
-            .withColumn(f"{tag}_hit", F.lit(True))
-        )
+        keys = parents[fk.parent].select(F.col(fk.parent_column).alias(tag)).where(F.col(tag).isNotNull())
+        keys = group_rare_keys(keys, [tag], F.count(F.lit(1)).alias(f"{tag}_hit"))
         flagged = flagged.join(keys, flagged[fk.column] == keys[tag], "left")
         orphan_flags.append(F.col(fk.column).isNotNull() & F.col(f"{tag}_hit").isNull())
 
@@ -87,7 +83,7 @@ def table_violations(
     if schema.key is None:
         key_violations = F.lit(None).cast("bigint")
     else:
-        per_key = df.groupBy(schema.key).agg(F.count(F.lit(1)).alias("n"))
+        per_key = group_rare_keys(df.select(schema.key), [schema.key], F.count(F.lit(1)).alias("n"))
         key_violations = per_key.agg(
             F.coalesce(
                 F.sum(F.when(F.col(schema.key).isNull() | (F.col("n") > 1), F.col("n"))),

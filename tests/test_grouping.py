@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from brigade.operators import grouping
+from brigade.operators.constraints import table_violations
 from brigade.plans import checks, delivery
 from brigade.sources.catalog import TableSource
 from brigade.sources.parts import compare_rows
+from brigade.sources.schemas import LONG, ForeignKey, TableSchema
 from oracle import normalized_rows
 
 
@@ -55,3 +57,14 @@ def test_items_are_counted_by_order_before_the_join(spark, items, small_tasks):
     found = delivery.dl_largest_order(spark, TableSource.from_frames(spark, {"customer_orders": items, "runner_orders_clean": clean}))
     assert dealt_by_key(found)
     assert [tuple(r) for r in found.collect()] == [(20, 2)]
+
+
+def test_keys_are_dealt_out_before_they_are_checked(spark, items, small_tasks):
+    orders = spark.range(1, 3000).select(F.col("id").alias("order_id")).unionByName(spark.createDataFrame([(5,), (None,)], "order_id long"))
+    parent = TableSchema("parent", (("order_id", LONG),), "order_id")
+    child = TableSchema("child", (("order_id", LONG),), None, {}, (ForeignKey("order_id", "parent", "order_id"),))
+    tables = {"parent": orders, "child": items}
+    for schema, want in ((parent, ("parent", 3001, 3, 0, 0)), (child, ("child", 4200, None, 2, 0))):
+        found = table_violations(tables[schema.name], schema, tables)
+        assert dealt_by_key(found)
+        assert tuple(found.first()) == want
