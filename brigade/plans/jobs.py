@@ -25,7 +25,7 @@ from brigade.functions.dates import seconds_between
 from brigade.operators.constraints import table_violations
 from brigade.operators.updates import merge_version, update_returning, update_where
 from brigade.plans import catalog
-from brigade.plans.delivery import CLEAN_TABLE, clean_orders, item_price
+from brigade.plans.delivery import CLEAN_TABLE, ITEM_STATUS_TABLE, clean_orders, item_price, item_status
 from brigade.plans.sqltext import CLEAN_ORDERS_CTE
 from brigade.sources.catalog import TableSource, conform, open_source
 from brigade.sources.schemas import (
@@ -334,15 +334,17 @@ def dl_case_study_run(
 ) -> DataFrame:
     """Load the delivery tables, clean orders once into a snapshot, then write every report.
 
-    The cleaned snapshot is written before any report runs, and every report reads it.
+    The cleaned snapshot is written before any report runs, and every report reads it. So are the
+    items with the status of their order, which saves most reports a join.
     """
     out = _out(spark, "dl_case_study_run", source, output)
     dl_load(spark, source, f"{out}/tables")
     loaded = TableSource.from_path(spark, f"{out}/tables")
     clean = write_clean_orders(spark, loaded.table("runner_orders"), f"{out}/{CLEAN_TABLE}")
-    return _write_reports(
-        spark, loaded.with_table(CLEAN_TABLE, clean), catalog.DELIVERY_RUN, out, parallel
-    )
+    cleaned = loaded.with_table(CLEAN_TABLE, clean)
+    write_table(item_status(cleaned), f"{out}/{ITEM_STATUS_TABLE}")
+    stored = cleaned.with_table(ITEM_STATUS_TABLE, read_table(spark, f"{out}/{ITEM_STATUS_TABLE}"))
+    return _write_reports(spark, stored, catalog.DELIVERY_RUN, out, parallel)
 
 
 def _manifest_sql(reports: Mapping[str, tuple]) -> str:
