@@ -25,7 +25,17 @@ from brigade.functions.dates import seconds_between
 from brigade.operators.constraints import table_violations
 from brigade.operators.updates import merge_version, update_returning, update_where
 from brigade.plans import catalog
-from brigade.plans.delivery import CLEAN_TABLE, ITEM_STATUS_TABLE, clean_orders, item_price, item_status
+from brigade.plans.delivery import (
+    CLEAN_TABLE,
+    ITEM_CHOICES_TABLE,
+    ITEM_STATUS_TABLE,
+    PLACED_ORDERS_TABLE,
+    clean_orders,
+    item_choices,
+    item_price,
+    item_status,
+    placed_orders,
+)
 from brigade.plans.sqltext import CLEAN_ORDERS_CTE
 from brigade.sources.catalog import TableSource, conform, open_source
 from brigade.sources.schemas import (
@@ -34,7 +44,7 @@ from brigade.sources.schemas import (
     WORKFORCE_TABLES,
     TableSchema,
 )
-from brigade.sources.storage import output_dir, read_table, write_table
+from brigade.sources.storage import output_dir, read_table, write_counted, write_table
 
 
 def _out(spark: SparkSession, job: str, source, output: str | None) -> str:
@@ -306,8 +316,7 @@ def _write_reports(
     def write_one(name: str) -> tuple[str, int]:
         report = reports[name][0]
         path = f"{out}/reports/{name}"
-        write_table(report(spark, src), path)
-        return name, read_table(spark, path).count()
+        return name, write_counted(report(spark, src), path)
 
     with ThreadPoolExecutor(max_workers=max(parallel, 1)) as pool:
         rows = list(pool.map(write_one, list(reports)))
@@ -316,6 +325,12 @@ def _write_reports(
     return read_table(spark, f"{out}/manifest")
 
 
+def _stored(spark: SparkSession, src: TableSource, name: str, rows: DataFrame, out: str) -> TableSource:
+    """Write ``rows`` to ``out/<name>`` and return a source that has them under that name."""
+    write_table(rows, f"{out}/{name}")
+    return src.with_table(name, read_table(spark, f"{out}/{name}"))
+
+
 def hr_lab_run(
     spark: SparkSession, source, output: str | None = None, parallel: int = 4
 ) -> DataFrame:
@@ -334,16 +349,18 @@ def dl_case_study_run(
 ) -> DataFrame:
     """Load the delivery tables, clean orders once into a snapshot, then write every report.
 
-    The cleaned snapshot is written before any report runs, and every report reads it. So are the
-    items with the status of their order, which saves most reports a join.
+    The cleaned snapshot is written before any report runs, and every report reads it. So are three
+    tables that save reports a join or a scan of all items: the items with the status of their
+    order, how often each choice of toppings was ordered, and the orders without their items.
     """
     out = _out(spark, "dl_case_study_run", source, output)
     dl_load(spark, source, f"{out}/tables")
     loaded = TableSource.from_path(spark, f"{out}/tables")
     clean = write_clean_orders(spark, loaded.table("runner_orders"), f"{out}/{CLEAN_TABLE}")
     cleaned = loaded.with_table(CLEAN_TABLE, clean)
-    write_table(item_status(cleaned), f"{out}/{ITEM_STATUS_TABLE}")
-    stored = cleaned.with_table(ITEM_STATUS_TABLE, read_table(spark, f"{out}/{ITEM_STATUS_TABLE}"))
+    stored = _stored(spark, cleaned, ITEM_STATUS_TABLE, item_status(cleaned), out)
+    stored = _stored(spark, stored, ITEM_CHOICES_TABLE, item_choices(stored.frames[ITEM_STATUS_TABLE]), out)
+    stored = _stored(spark, stored, PLACED_ORDERS_TABLE, placed_orders(stored), out)
     return _write_reports(spark, stored, catalog.DELIVERY_RUN, out, parallel)
 
 

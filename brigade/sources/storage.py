@@ -14,7 +14,7 @@ import re
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 OUTPUT_DIR_SETTING = "brigade.output.dir"
@@ -64,6 +64,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def write_counted(df: DataFrame, path: str) -> int:
+    """:func:`write_table`; returns the number of rows, counted as they are written."""
+    written = Observation()
+    write_table(df.observe(written, F.count(F.lit(1)).alias("rows")), path)
+    return written.get["rows"]
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
