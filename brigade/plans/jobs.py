@@ -37,6 +37,7 @@ from brigade.plans.delivery import (
     placed_orders,
 )
 from brigade.plans.sqltext import CLEAN_ORDERS_CTE
+from brigade.plans.workforce import MANAGERS_TABLE, PAYROLL_TABLE, all_managers, payroll_by_department
 from brigade.sources.catalog import TableSource, conform, open_source
 from brigade.sources.schemas import (
     DELIVERY_TABLES,
@@ -336,12 +337,16 @@ def hr_lab_run(
 ) -> DataFrame:
     """Load and check the workforce tables, then write every workforce report.
 
+    Each department's payroll and the list of managers, which many reports need, are worked out once
+    and stored before any report runs.
     Returns a manifest: one row per report with the number of rows it wrote.
     """
     out = _out(spark, "hr_lab_run", source, output)
     hr_load(spark, source, f"{out}/tables")
     loaded = TableSource.from_path(spark, f"{out}/tables")
-    return _write_reports(spark, loaded, catalog.WORKFORCE_RUN, out, parallel)
+    stored = _stored(spark, loaded, PAYROLL_TABLE, payroll_by_department(loaded), out)
+    stored = _stored(spark, stored, MANAGERS_TABLE, all_managers(loaded), out)
+    return _write_reports(spark, stored, catalog.WORKFORCE_RUN, out, parallel)
 
 
 def dl_case_study_run(

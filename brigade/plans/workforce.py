@@ -20,13 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brigade.functions.numbers import as_wide, mean_rounded, rounded_ratio
+from brigade.functions.numbers import mean_rounded, rounded_ratio
 from brigade.functions.text import full_name
 from brigade.operators.ranking import dense_rank_by_value
 from brigade.plans.sqltext import full_name as sql_name
 from brigade.plans.sqltext import round_ratio
 from brigade.sources.catalog import TableSource, open_source
 
+PAYROLL_TABLE = "department_payroll"
+MANAGERS_TABLE = "managers"
+
+
 def _src(spark: SparkSession, source) -> TableSource:
     return open_source(spark, source)
 
@@ -34,6 +38,7 @@ def _src(spark: SparkSession, source) -> TableSource:
 def department_payroll(employees: DataFrame) -> DataFrame:
     """Per department_id: staff, salary total, extremes and the count of known salaries."""
     return employees.groupBy("department_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
         F.count("employee_id").alias("headcount"),
         F.sum("salary").cast(T.LongType()).alias("total_salary"),
         F.max("salary").alias("max_salary"),
@@ -42,6 +47,42 @@ def department_payroll(employees: DataFrame) -> DataFrame:
     )
 
 
+def payroll_by_department(src: TableSource) -> DataFrame:
+    """:func:`department_payroll` of all employees (as stored when the source has it)."""
+    if PAYROLL_TABLE in src.frames:
+        return src.frames[PAYROLL_TABLE]
+    return department_payroll(src.table("employees"))
+
+
+def company_payroll(src: TableSource) -> DataFrame:
+    """The company's employees, salary total, extremes and count of known salaries in one row.
+
+    They are added up from the departments when the source has those stored.
+    """
+    if PAYROLL_TABLE in src.frames:
+        staff, rows, salaries = src.frames[PAYROLL_TABLE], F.sum("_rows"), F.sum("_salaries")
+        total = F.sum("total_salary")
+        highest, lowest = F.max("max_salary"), F.min("min_salary")
+    else:
+        staff, rows, salaries = src.table("employees"), F.count(F.lit(1)), F.count("salary")
+        total = F.sum("salary")
+        highest, lowest = F.max("salary"), F.min("salary")
+    return staff.agg(
+        F.coalesce(rows, F.lit(0)).alias("_rows"),
+        total.cast(T.LongType()).alias("total_salary"),
+        highest.alias("max_salary"),
+        lowest.alias("min_salary"),
+        F.coalesce(salaries, F.lit(0)).alias("_salaries"),
+    )
+
+
+def all_managers(src: TableSource) -> DataFrame:
+    """:func:`managers` among all employees (as stored when the source has them)."""
+    if MANAGERS_TABLE in src.frames:
+        return src.frames[MANAGERS_TABLE]
+    return managers(src.table("employees"))
+
+
 def managers(employees: DataFrame) -> DataFrame:
     """Employees whose id is some employee's manager_id (each once)."""
     bosses = employees.select(F.col("manager_id").alias("_boss")).where(F.col("_boss").isNotNull()).distinct()
@@ -75,8 +116,7 @@ BONUS_SQL = """SELECT employee_id, first_name, last_name, salary,
 
 def hr_payroll(spark: SparkSession, source) -> DataFrame:
     """Total salary paid across all employees."""
-    e = _src(spark, source).table("employees")
-    return e.agg(F.sum("salary").cast(T.LongType()).alias("total_salary"))
+    return company_payroll(_src(spark, source)).select("total_salary")
 
 
 PAYROLL_SQL = "SELECT CAST(SUM(salary) AS BIGINT) AS total_salary FROM employees"
@@ -84,14 +124,13 @@ PAYROLL_SQL = "SELECT CAST(SUM(salary) AS BIGINT) AS total_salary FROM employees
 
 def hr_salary_summary(spark: SparkSession, source) -> DataFrame:
     """Highest, lowest and exact mean salary (two places) and headcount."""
-    e = _src(spark, source).table("employees")
-    return e.agg(
-        F.max("salary").alias("max_salary"),
-        F.min("salary").alias("min_salary"),
-        mean_rounded(F.sum(as_wide(F.col("salary"))), F.count("salary"), 2)
+    return company_payroll(_src(spark, source)).select(
+        "max_salary",
+        "min_salary",
+        mean_rounded(F.col("total_salary"), F.col("_salaries"), 2)
         .cast(T.DecimalType(16, 2))
         .alias("avg_salary"),
-        F.count(F.lit(1)).alias("headcount"),
+        F.col("_rows").alias("headcount"),
     )
 
 
@@ -123,8 +162,8 @@ JOB_MAX_SALARY_SQL = """SELECT MAX(salary) AS max_salary FROM employees
 
 def hr_salary_range(spark: SparkSession, source) -> DataFrame:
     """Highest minus lowest salary."""
-    e = _src(spark, source).table("employees")
-    return e.agg((F.max("salary") - F.min("salary")).alias("salary_range"))
+    pay = company_payroll(_src(spark, source))
+    return pay.select((F.col("max_salary") - F.col("min_salary")).alias("salary_range"))
 
 
 SALARY_RANGE_SQL = "SELECT MAX(salary) - MIN(salary) AS salary_range FROM employees"
@@ -132,8 +171,7 @@ SALARY_RANGE_SQL = "SELECT MAX(salary) - MIN(salary) AS salary_range FROM employ
 
 def hr_managers(spark: SparkSession, source) -> DataFrame:
     """Every employee who manages at least one employee."""
-    e = _src(spark, source).table("employees")
-    return managers(e).select("employee_id", "first_name", "last_name")
+    return all_managers(_src(spark, source)).select("employee_id", "first_name", "last_name")
 
 
 MANAGERS_SQL = """SELECT employee_id, first_name, last_name FROM employees
@@ -157,7 +195,7 @@ TEAM_MIN_SALARY_SQL = """SELECT manager_id, MIN(salary) AS min_salary FROM emplo
 def hr_costly_departments(spark: SparkSession, source, over: int = 30000) -> DataFrame:
     """Departments whose salary total exceeds ``over``, by department id."""
     src = _src(spark, source)
-    pay = department_payroll(src.table("employees")).where(F.col("total_salary") > over)
+    pay = payroll_by_department(src).where(F.col("total_salary") > over)
     d = src.table("departments")
     return (
         d.join(pay, "department_id")
@@ -203,15 +241,10 @@ STAFF_EXCLUDING_SQL = f"""SELECT e.employee_id, {sql_name("e.first_name", "e.las
 def hr_large_departments(spark: SparkSession, source, over: int = 5) -> DataFrame:
     """Mean salary of each department with more than ``over`` employees."""
     src = _src(spark, source)
-    e = src.table("employees")
-    sizes = e.groupBy("department_id").agg(
-        F.count(F.lit(1)).alias("_rows"), F.avg("salary").alias("avg_salary")
-    )
+    pay = payroll_by_department(src).where(F.col("_rows") > over)
+    mean = (F.col("total_salary") / F.col("_salaries")).cast(T.DoubleType())
     d = src.table("departments")
-    return (
-        d.join(sizes.where(F.col("_rows") > over), "department_id")
-        .select("department_id", "department_name", "avg_salary")
-    )
+    return d.join(pay, "department_id").select("department_id", "department_name", mean.alias("avg_salary"))
 
 
 LARGE_DEPARTMENTS_SQL = """SELECT d.department_id, d.department_name,
@@ -241,7 +274,7 @@ JOB_AVG_SALARY_SQL = """SELECT j.job_title, CAST(AVG(e.salary) AS DOUBLE) AS avg
 def hr_manager_locations(spark: SparkSession, source, sep: str = "") -> DataFrame:
     """Name, department and city of each manager that has both."""
     src = _src(spark, source)
-    m = managers(src.table("employees"))
+    m = all_managers(src)
     d = src.table("departments").select("department_id", "department_name", "location_id")
     loc = src.table("locations").select("location_id", "city")
     return m.join(d, "department_id").join(loc, "location_id").select(
@@ -263,7 +296,7 @@ def hr_gap_to_lowest(spark: SparkSession, source, k: int = 3) -> DataFrame:
     """The ``k`` employees furthest above the lowest salary, with job title and name."""
     src = _src(spark, source)
     e = src.table("employees").where(F.col("salary").isNotNull())
-    lowest = e.agg(F.min("salary")).scalar()
+    lowest = company_payroll(src).select("min_salary").scalar()
     j = src.table("jobs").select("job_id", "job_title")
     rows = e.join(j, "job_id", "left").select(
         "employee_id",
@@ -289,7 +322,7 @@ def hr_department_profile(spark: SparkSession, source) -> DataFrame:
     src = _src(spark, source)
     d = src.table("departments")
     loc = src.table("locations").select("location_id", "city")
-    pay = department_payroll(src.table("employees"))
+    pay = payroll_by_department(src)
     return (
         d.join(loc, "location_id")
         .join(pay, "department_id", "left")
@@ -321,7 +354,7 @@ def hr_regional_payroll(
     """Departments of one region whose payroll exceeds ``over``, highest payroll first."""
     src = _src(spark, source)
     places = department_places(src).where(F.col("region_name") == region)
-    pay = department_payroll(src.table("employees")).where(F.col("total_salary") > over)
+    pay = payroll_by_department(src).where(F.col("total_salary") > over)
     return (
         places.join(pay, "department_id")
         .select("department_id", "department_name", "city", "headcount", "total_salary")
@@ -376,7 +409,7 @@ def hr_top_paid_managers(spark: SparkSession, source, k: int = 5) -> DataFrame:
     threshold = top.agg(F.min("salary")).scalar()
     j = src.table("jobs").select("job_id", "job_title")
     return (
-        managers(e)
+        all_managers(src)
         .where(F.col("salary") >= threshold)
         .join(j, "job_id")
         .select("employee_id", "first_name", "salary", "job_title")
@@ -453,7 +486,7 @@ def hr_above_team_average_by_manager(
     d = src.table("departments").select("department_id", "location_id")
     loc = src.table("locations").select("location_id", "country_id")
     local = (
-        managers(e)
+        all_managers(src)
         .join(d, "department_id")
         .join(loc.where(F.col("country_id") == country_id), "location_id")
         .select(F.col("employee_id").alias("manager_id"))
@@ -525,7 +558,7 @@ def hr_department_rankings(spark: SparkSession, source) -> DataFrame:
     """Departments ranked by payroll within their region (dense, NULL totals last)."""
     src = _src(spark, source)
     places = department_places(src)
-    pay = department_payroll(src.table("employees"))
+    pay = payroll_by_department(src)
     rows = places.join(pay, "department_id", "left").select(
         "region_name",
         "department_id",

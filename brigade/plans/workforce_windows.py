@@ -32,6 +32,7 @@ from brigade.operators.ranking import (
 )
 from brigade.plans.sqltext import full_name as sql_name
 from brigade.plans.sqltext import round_ratio
+from brigade.plans.workforce import company_payroll, payroll_by_department
 from brigade.sources.catalog import open_source
 
 DEC2 = T.DecimalType(16, 2)
@@ -74,8 +75,9 @@ FROM x JOIN t ON x.job_title = t.job_title ORDER BY x.job_title"""
 
 def hr_payroll_context(spark: SparkSession, source) -> DataFrame:
     """Each employee's salary beside the company's total salary."""
-    e = open_source(spark, source).table("employees")
-    total = e.agg(F.sum("salary").cast(T.LongType())).scalar()
+    src = open_source(spark, source)
+    e = src.table("employees")
+    total = company_payroll(src).select("total_salary").scalar()
     return e.select(
         "employee_id", "first_name", "last_name", "salary", total.alias("total_salary")
     )
@@ -94,10 +96,11 @@ def _deviation(total, count) -> F.Column:
 
 def hr_company_deviation(spark: SparkSession, source) -> DataFrame:
     """Each salary against the company mean, both to two places."""
-    e = open_source(spark, source).table("employees")
-    stats = e.agg(F.sum(as_wide(F.col("salary"))).alias("s"), F.count("salary").alias("n"))
-    total = stats.select("s").scalar()
-    count = stats.select("n").scalar()
+    src = open_source(spark, source)
+    e = src.table("employees")
+    pay = company_payroll(src)
+    total = pay.select(as_wide(F.col("total_salary"))).scalar()
+    count = pay.select("_salaries").scalar()
     return e.select(
         "employee_id",
         "first_name",
@@ -316,9 +319,7 @@ def hr_city_headcount_share(spark: SparkSession, source, city: str = "Port Averl
     src = open_source(spark, source)
     loc = src.table("locations").where(F.col("city") == city).select("location_id", "city")
     d = src.table("departments").select("department_id", "department_name", "location_id")
-    per_dept = src.table("employees").groupBy("department_id").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
+    per_dept = payroll_by_department(src).select("department_id", F.col("_rows").alias("_n"))
     groups = (
         per_dept.join(d, "department_id")
         .join(loc, "location_id")
@@ -368,24 +369,18 @@ SALARY_BANDS_SQL = """SELECT e.employee_id, e.first_name, e.last_name, d.departm
 def hr_country_salary_gaps(spark: SparkSession, source) -> DataFrame:
     """Per country: headcount, payroll, mean salary and the gap to the next country's mean."""
     src = open_source(spark, source)
-    e = src.table("employees")
     d = src.table("departments").select("department_id", "location_id")
     loc = src.table("locations").select("location_id", "country_id")
     c = src.table("countries").select("country_id", "country_name")
-    per_dept = e.groupBy("department_id").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.sum(as_wide(F.col("salary"))).alias("_sum"),
-        F.count("salary").alias("_n"),
-    )
     per_country = (
-        per_dept.join(d, "department_id")
+        payroll_by_department(src).join(d, "department_id")
         .join(loc, "location_id")
         .join(c, "country_id")
         .groupBy("country_name")
         .agg(
             F.sum("_rows").cast(T.LongType()).alias("headcount"),
-            F.sum("_sum").cast(T.LongType()).alias("total_salary"),
-            mean_rounded(F.sum("_sum"), F.sum("_n"), 2).cast(DEC2).alias("avg_salary"),
+            F.sum("total_salary").cast(T.LongType()).alias("total_salary"),
+            mean_rounded(F.sum("total_salary"), F.sum("_salaries"), 2).cast(DEC2).alias("avg_salary"),
         )
     )
     # One row per country name: bounded by the countries table, so one ordered window is fine.

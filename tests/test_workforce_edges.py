@@ -7,6 +7,7 @@ country code in the wrong case and two job titles that differ only by case and a
 
 import datetime as dt
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -157,3 +158,27 @@ def test_shares_and_tree(spark, company):
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_reports_by_hand(spark, company, report, want):
     assert normalized_rows(report(spark, company).collect()) == normalized_rows(want)
+
+
+ON_STORED_FIGURES = (
+    workforce.hr_payroll, workforce.hr_salary_summary, workforce.hr_salary_range, workforce.hr_costly_departments,
+    partial(workforce.hr_large_departments, over=1), workforce.hr_department_profile, partial(workforce.hr_regional_payroll, over=0),
+    workforce_windows.hr_city_headcount_share, workforce_windows.hr_country_salary_gaps,
+    workforce.hr_managers, workforce.hr_manager_locations,
+)
+
+
+@pytest.mark.parametrize("staff", ["all", "none"])
+def test_reports_answer_the_same_from_stored_payroll_without_the_employees(spark, company, staff):
+    employees = company.frames["employees"]
+    # Department 50 is unknown and pays nobody; the last two rows repeat an employee.
+    more = [(7, "Hal", "Io", None, 6, 50, 1, None), (8, "Ida", "Ja", 100, None, None, 1, None), (8, "Ida", "Ja", 100, None, None, 1, None)]
+    employees = employees.union(spark.createDataFrame(more, employees.schema)) if staff == "all" else employees.where("false")
+    src = company.with_table("employees", employees)
+    stored = {workforce.PAYROLL_TABLE: workforce.payroll_by_department(src), workforce.MANAGERS_TABLE: workforce.all_managers(src)}
+    rest = {name: table for name, table in company.frames.items() if name != "employees"}
+    without_employees = TableSource.from_frames(spark, rest | stored)
+    for report in ON_STORED_FIGURES:
+        found, want = report(spark, without_employees), report(spark, src)
+        assert found.dtypes == want.dtypes, report
+        assert rows(found) == rows(want), report
