@@ -6,9 +6,9 @@ wrote there and returns what it wrote, read back.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brigade.functions.cleaning import clean_runner_orders
@@ -65,6 +65,9 @@ LOAD_CHECKED_SQL = _violations_sql(WORKFORCE_TABLES)
 
 DATABASES = {"hr": WORKFORCE_TABLES, "delivery": DELIVERY_TABLES}
 
+# Different values, over all columns counted in one scan, that a task may have to hold.
+VALUES_AT_ONCE = 500_000
+
 
 def publish_databases(
     spark: SparkSession, source, output: str | None = None,
@@ -83,10 +86,12 @@ def publish_databases(
         for schema in schemas:
             name = f"`{database}`.`{schema.name}`"
             typed = with_declared_limits(conform(src.raw(schema.name), schema), schema)
-            typed.write.mode("overwrite").format("parquet").option(
+            estimates = Observation()
+            about = [F.approx_count_distinct(c).alias(c) for c in typed.columns]
+            typed.observe(estimates, *about).write.mode("overwrite").format("parquet").option(
                 "path", f"{out}/{database}/{schema.name}"
             ).saveAsTable(name)
-            columns = column_profile(spark.table(name)).select(
+            columns = column_profile(spark.table(name), estimates.get).select(
                 F.lit(database).alias("database_name"), F.lit(schema.name).alias("table_name"), "*"
             )
             profile = columns if profile is None else profile.unionByName(columns)
@@ -94,20 +99,45 @@ def publish_databases(
     return read_table(spark, f"{out}/_profile")
 
 
-def column_profile(table: DataFrame) -> DataFrame:
-    """One row per column: ``column_name``, ``position``, ``rows``, ``nulls``, ``distinct_values``."""
+def column_profile(table: DataFrame, estimates: Mapping[str, int] | None = None) -> DataFrame:
+    """One row per column: ``column_name``, ``position``, ``rows``, ``nulls``, ``distinct_values``.
+
+    ``estimates`` tells about how many different values each column has. A task that counts them holds
+    the values of every column in its scan, so columns with many are each counted in a scan of their
+    own, which reads nothing but that column. The counts are exact either way.
+    """
+    profile = None
+    for columns in counted_together(estimates or dict.fromkeys(table.columns, 0)):
+        counts = _count_values(table, columns)
+        profile = counts if profile is None else profile.unionByName(counts)
+    return profile
+
+
+def counted_together(estimates: Mapping[str, int]) -> list[list[str]]:
+    """Columns by scan: those with few values share one, each of the others has its own."""
+    shared, alone, total = [], [], 0
+    for column in sorted(estimates, key=estimates.get):
+        total += estimates[column]
+        if total <= VALUES_AT_ONCE:
+            shared.append(column)
+        else:
+            alone.append([column])
+    return [shared, *alone] if shared else alone
+
+
+def _count_values(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts = table.agg(
         F.count(F.lit(1)).alias("_rows"),
-        *[F.count(c).alias(f"filled_{c}") for c in table.columns],
-        *[F.count_distinct(c).alias(f"distinct_{c}") for c in table.columns],
+        *[F.count(c).alias(f"filled_{c}") for c in columns],
+        *[F.count_distinct(c).alias(f"distinct_{c}") for c in columns],
     )
     each = F.array(*[
         F.struct(
-            F.lit(c).alias("column_name"), F.lit(i).alias("position"), F.col("_rows").alias("rows"),
-            (F.col("_rows") - F.col(f"filled_{c}")).alias("nulls"),
+            F.lit(c).alias("column_name"), F.lit(table.columns.index(c) + 1).alias("position"),
+            F.col("_rows").alias("rows"), (F.col("_rows") - F.col(f"filled_{c}")).alias("nulls"),
             F.col(f"distinct_{c}").alias("distinct_values"),
         )
-        for i, c in enumerate(table.columns, 1)
+        for c in columns
     ])
     return counts.select(F.inline(each))
 

@@ -105,3 +105,22 @@ def test_order_facts_do_not_depend_on_batches_or_restarts(spark, odd_dir, monkey
     for _ in range(2):  # the second time there is nothing new
         found = orders.keep_order_facts(spark, folder, out, files_per_batch=1, orders_per_range=5000)
         assert_same(found, duckdb_over(odd_dir), orders.ORDER_FACTS_FROM_FEEDS_SQL)
+
+
+def test_columns_with_many_values_are_counted_in_scans_of_their_own():
+    half = upkeep.VALUES_AT_ONCE // 2
+    estimates = {"id": 3 * half, "kind": 8, "day": half, "email": half + 1, "note": 0}
+    assert upkeep.counted_together(estimates) == [["note", "kind", "day"], ["email"], ["id"]]
+    assert upkeep.counted_together({"id": 3 * half}) == [["id"]]
+
+
+def test_column_profile_is_exact_however_columns_are_counted(spark, monkeypatch):
+    # Made-up rows: one comes twice, and texts differ only by case or a space.
+    rows = [(1, "a", None), (1, "a", None), (2, "A", None), (3, "a ", None), (None, "", None), (None, None, None)]
+    table = spark.createDataFrame(rows, "id int, name string, note string")
+    want = [("id", 1, 6, 2, 3), ("name", 2, 6, 1, 4), ("note", 3, 6, 6, 0)]
+    for limit in (0, 3, 100):
+        monkeypatch.setattr(upkeep, "VALUES_AT_ONCE", limit)
+        found = upkeep.column_profile(table, {"id": 3, "name": 4, "note": 0})
+        assert sorted(map(tuple, found.collect())) == want
+    assert sorted(map(tuple, upkeep.column_profile(table.where("false")).collect())) == [(c, i, 0, 0, 0) for c, i, *_ in want]
